@@ -46,3 +46,72 @@ def asc(column: str) -> Column:
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     """The first ``k`` rows in ``order``; planned as a bounded per-partition top-k."""
     return df.orderBy(*order).limit(k)
+
+
+# ---- declarative reports: pre-aggregate the fact, join the masters, group again -----------
+
+MONEY, UNITS, COUNT, DISTINCT, MEAN = "money", "units", "count", "distinct", "mean"
+
+
+def measure(out: str, kind: str, column: str) -> tuple[str, str, str]:
+    """A report measure: ``out`` = ``kind`` of ``column``.
+
+    Kinds: ``money`` (decimal total), ``units`` (bigint total), ``count`` (non-NULL rows),
+    ``distinct`` (exact distinct non-NULL values) and ``mean`` (money mean, half up).
+    """
+    return (out, kind, column)
+
+
+def summarize_through(fact: DataFrame, joins: Sequence[tuple[str, DataFrame]],
+                      groups: Sequence[str], measures: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Group the fact, inner-joined to masters, by ``groups`` and compute ``measures``.
+
+    ``joins`` lists ``(fact_key, master)`` pairs; each master is joined on a column of the
+    same name.  The fact is first aggregated per combination of its join keys (plus any
+    fact column counted distinctly), so the joins see one row per key combination instead
+    of one per sale.  The result equals the row-level join and aggregation exactly, repeats
+    in the masters included, because sums and counts of partial totals add up.
+    """
+    from ..functions.measures import MONEY_MEAN, MONEY_TOTAL, mean_half_up
+
+    fact_cols = set(fact.columns)
+    join_keys = [k for k, _ in joins]
+    distinct_fact = [c for out, kind, c in measures if kind == DISTINCT and c in fact_cols and c not in join_keys]
+    fact_groups = [g for g in groups if g in fact_cols and g not in join_keys]
+    keys = list(dict.fromkeys(join_keys + distinct_fact + fact_groups))
+
+    partial: dict[str, Column] = {}
+    for out, kind, column in measures:
+        if kind in (MONEY, UNITS, MEAN):
+            partial[f"_sum_{column}"] = F.sum(column)
+        if kind in (COUNT, MEAN):
+            partial[f"_cnt_{column}"] = F.count(column)
+    aggs = [expr.alias(name) for name, expr in partial.items()]
+    combined = fact.groupBy(*keys).agg(*aggs) if aggs else fact.select(*keys).distinct()
+
+    for key, master in joins:
+        wanted = [c for c in master.columns if c == key or c in groups
+                  or any(kind == DISTINCT and c == col for _, kind, col in measures)]
+        combined = combined.join(master.select(*dict.fromkeys(wanted)), key)
+
+    final = []
+    for out, kind, column in measures:
+        if kind == MONEY:
+            final.append(F.sum(f"_sum_{column}").cast(MONEY_TOTAL).alias(out))
+        elif kind == UNITS:
+            final.append(F.sum(f"_sum_{column}").cast("bigint").alias(out))
+        elif kind == COUNT:
+            final.append(F.coalesce(F.sum(f"_cnt_{column}"), F.lit(0)).cast("bigint").alias(out))
+        elif kind == DISTINCT:
+            final.append(F.count_distinct(column).cast("bigint").alias(out))
+        elif kind == MEAN:
+            final.append(F.sum(f"_sum_{column}").alias(f"_mean_sum_{out}"))
+            final.append(F.sum(f"_cnt_{column}").alias(f"_mean_cnt_{out}"))
+        else:
+            raise ValueError(f"unknown measure kind {kind!r}")
+    result = combined.groupBy(*groups).agg(*final)
+    for out, kind, column in measures:
+        if kind == MEAN:
+            result = (result.withColumn(out, mean_half_up(f"_mean_sum_{out}", f"_mean_cnt_{out}").cast(MONEY_MEAN))
+                      .drop(f"_mean_sum_{out}", f"_mean_cnt_{out}"))
+    return result.select(*groups, *[out for out, _, _ in measures])
