@@ -57,6 +57,14 @@ def dense_ids(keys: DataFrame, order: Sequence[str], id_col: str, *, descending:
             .select(*order, (F.col("_offset") + F.row_number().over(inside)).cast("bigint").alias(id_col)))
 
 
+def small_dense_ids(keys: DataFrame, order: Sequence[str], id_col: str) -> DataFrame:
+    """``dense_ids`` for levels whose size is bounded by construction, not by data volume
+    (calendar years, quarters and months; regions).  One small window, no checkpoint."""
+    distinct = keys.select(*order).distinct()
+    window = Window.orderBy(*[_sort_expr(c, False) for c in order])
+    return distinct.select(*order, F.row_number().over(window).cast("bigint").alias(id_col))
+
+
 def dense_rank_desc(df: DataFrame, value: str, rank_col: str) -> DataFrame:
     """Add ``rank_col`` = 1 + number of distinct non-NULL ``value``s greater than this row's.
 
