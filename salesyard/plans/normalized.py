@@ -59,7 +59,7 @@ def conflicting_states(branches: DataFrame, fallback: str = FALLBACK_REGION) ->
             .where(F.col("regions") > 1))
 
 
-def customer_only_states(shoppers: DataFrame, branches: DataFrame) -> DataFrame:
+def states_without_branch(shoppers: DataFrame, branches: DataFrame) -> DataFrame:
     """Non-NULL customer states that no branch is in (exact names)."""
     branch_states = branches.where(F.col("state").isNotNull()).select("state").distinct()
     return (shoppers.where(F.col("state").isNotNull()).select("state").distinct()
@@ -86,7 +86,7 @@ class NormalizedModel:
     @cached_property
     def region(self) -> DataFrame:
         names = regions_by_state(self.branches, self.fallback_region).select("region_name")
-        fallback = (customer_only_states(self.shoppers, self.branches).limit(1)
+        fallback = (states_without_branch(self.shoppers, self.branches).limit(1)
                     .select(F.lit(self.fallback_region).alias("region_name")))
         return small_dense_ids(names.unionByName(fallback), ["region_name"], "region_id") \
             .select("region_id", "region_name")
@@ -94,7 +94,7 @@ class NormalizedModel:
     @cached_property
     def state(self) -> DataFrame:
         branch_states = regions_by_state(self.branches, self.fallback_region)
-        customer_states = (customer_only_states(self.shoppers, self.branches)
+        customer_states = (states_without_branch(self.shoppers, self.branches)
                            .select(F.col("state").alias("state_name"),
                                    F.lit(self.fallback_region).alias("region_name")))
         pairs = branch_states.unionByName(customer_states)
@@ -332,7 +332,7 @@ def surrogate_key_extend(spark: SparkSession, source_dir: str) -> DataFrame:
     return extended.select("city_id", "city_name", "state_name")
 
 
-def customer_only_states_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_only_states(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer states ``NOT IN`` the branch states, under SQL three-valued logic."""
     w = Warehouse(spark, source_dir)
     return customer_only_states_not_in(w.shoppers, w.branches)
