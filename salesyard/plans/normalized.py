@@ -8,9 +8,10 @@ Three hierarchies replace the flat member attributes of the star:
 
 Levels carry surrogate ids dense from 1 in the order of their natural key.  Natural keys
 are complete: a city is (city, state) and a brand is (brand, category), so a brand sold
-in two categories is two members and no product is counted twice.  A branch with no
-region falls under the fallback region ``Other``; so does a state that only customers
-live in.  A state listed under two regions fails the build instead of yielding two rows.
+in two categories is two members and no product is counted twice.  A state takes the
+region its branches name; a state whose branches name none falls under the fallback
+region ``Other``, and so does a state that only customers live in.  A state whose
+branches name two different regions fails the build instead of yielding two rows.
 
 Reports join each level chain first (a small table) and join the fact to it once, after
 pre-aggregating the fact per member key.
@@ -45,17 +46,22 @@ class ModelError(ValueError):
 
 
 def regions_by_state(branches: DataFrame, fallback: str = FALLBACK_REGION) -> DataFrame:
-    """Distinct (state, region) pairs of branches; a NULL region becomes ``fallback``."""
-    return (branches.where(F.col("state").isNotNull())
-            .select(F.col("state").alias("state_name"),
-                    F.coalesce(F.col("region"), F.lit(fallback)).alias("region_name"))
-            .distinct())
+    """Each branch state with its region: the region its branches name, or ``fallback``
+    when none of them names one (a NULL region is unknown, not a second region)."""
+    return (branches.where(F.col("state").isNotNull()).groupBy(F.col("state").alias("state_name"))
+            .agg(F.coalesce(F.max("region"), F.lit(fallback)).alias("region_name")))
 
 
-def conflicting_states(branches: DataFrame, fallback: str = FALLBACK_REGION) -> DataFrame:
+def region_names(branches: DataFrame, fallback: str = FALLBACK_REGION) -> DataFrame:
+    """Distinct branch regions, NULL read as ``fallback``."""
+    return branches.select(F.coalesce(F.col("region"), F.lit(fallback)).alias("region_name")).distinct()
+
+
+def conflicting_states(branches: DataFrame) -> DataFrame:
     """States whose branches name more than one region."""
-    return (regions_by_state(branches, fallback).groupBy("state_name")
-            .agg(F.count(F.lit(1)).alias("regions"), F.sort_array(F.collect_set("region_name")).alias("names"))
+    return (branches.where(F.col("state").isNotNull() & F.col("region").isNotNull())
+            .groupBy(F.col("state").alias("state_name"))
+            .agg(F.count_distinct("region").alias("regions"), F.sort_array(F.collect_set("region")).alias("names"))
             .where(F.col("regions") > 1))
 
 
@@ -85,7 +91,7 @@ class NormalizedModel:
     # ---- geography -------------------------------------------------------------------
     @cached_property
     def region(self) -> DataFrame:
-        names = regions_by_state(self.branches, self.fallback_region).select("region_name")
+        names = region_names(self.branches, self.fallback_region)
         fallback = (states_without_branch(self.shoppers, self.branches).limit(1)
                     .select(F.lit(self.fallback_region).alias("region_name")))
         return small_dense_ids(names.unionByName(fallback), ["region_name"], "region_id") \
@@ -223,7 +229,7 @@ def model_of(spark: SparkSession, source_dir: str) -> NormalizedModel:
 
 def require_single_region(model: NormalizedModel) -> None:
     """Fail when a state is listed under two regions; the message names the states."""
-    bad = conflicting_states(model.branches, model.fallback_region).limit(20).collect()
+    bad = conflicting_states(model.branches).limit(20).collect()
     if bad:
         detail = "; ".join(f"{r['state_name']}: {', '.join(r['names'])}" for r in bad)
         raise ModelError(f"states listed under more than one region: {detail}")
@@ -525,11 +531,11 @@ def norm_regional_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 MODEL_SQL = """
 WITH
-branch_regions AS (SELECT DISTINCT state AS state_name, COALESCE(region, 'Other') AS region_name
-                   FROM branches WHERE state IS NOT NULL),
+branch_regions AS (SELECT state AS state_name, COALESCE(MAX(region), 'Other') AS region_name
+                   FROM branches WHERE state IS NOT NULL GROUP BY state),
 cust_only AS (SELECT DISTINCT state AS state_name FROM shoppers
               WHERE state IS NOT NULL AND state NOT IN (SELECT state FROM branches WHERE state IS NOT NULL)),
-region_names AS (SELECT region_name FROM branch_regions UNION SELECT 'Other' FROM cust_only),
+region_names AS (SELECT COALESCE(region, 'Other') AS region_name FROM branches UNION SELECT 'Other' FROM cust_only),
 dim_region AS (SELECT CAST(DENSE_RANK() OVER (ORDER BY region_name) AS BIGINT) AS region_id, region_name
                FROM region_names),
 state_pairs AS (SELECT state_name, region_name FROM branch_regions
