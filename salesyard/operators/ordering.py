@@ -73,12 +73,12 @@ def dense_rank_desc(df: DataFrame, value: str, rank_col: str) -> DataFrame:
     """
     present = df.where(F.col(value).isNotNull())
     ranks = dense_ids(present.select(value), [value], rank_col, descending=True)
-    ranked = present.join(ranks, value)
+    ranked = present.join(ranks, value).select(*df.columns, rank_col)
     distinct_values = present.agg(F.count_distinct(value).alias("_n"))
     missing = (df.where(F.col(value).isNull())
                .crossJoin(F.broadcast(distinct_values))
                .withColumn(rank_col, (F.col("_n") + 1).cast("bigint")).drop("_n"))
-    return ranked.unionByName(missing)
+    return ranked.unionByName(missing.select(*df.columns, rank_col))
 
 
 def _big(value: int) -> Column:
