@@ -81,35 +81,29 @@ def dense_rank_desc(df: DataFrame, value: str, rank_col: str) -> DataFrame:
     return ranked.unionByName(missing.select(*df.columns, rank_col))
 
 
-def _big(value: int) -> Column:
-    """An exact integer literal beyond the 64-bit range."""
-    return F.lit(str(value)).cast("decimal(38,0)")
-
-
 def _order_number(order: Sequence[str], types: dict[str, str]) -> Column:
     """A double that never decreases along the ascending (NULLs first) order of ``order``.
 
-    Supports one or two keys of date or integer type; the second key must be an integer.
+    Supports one key of date or integer type, or a date then an integer.  The date's day
+    number is scaled by 2**65, which exceeds twice any 64-bit integer, so the exact sum
+    orders like the pair; IEEE rounding is monotone, so the double never decreases.
     Equal keys map to equal numbers, which is all the range split needs.
     """
     def scaled(column: str) -> Column:
         c = F.col(column)
         if types[column] == "date":
-            # Days since 1970; NULL sorts first, below the earliest representable date.
-            days = F.datediff(c, F.lit("1970-01-01").cast("date")).cast("decimal(38,0)")
-            return F.coalesce(days, _big(-10 ** 7))
-        # NULL sorts first: one below the smallest 64-bit integer.
-        return F.coalesce(c.cast("decimal(38,0)"), _big(-(2 ** 63) - 1))
+            # Day number; NULL sorts first, below the earliest representable date.
+            days = F.datediff(c, F.lit("1970-01-01").cast("date")).cast("double")
+            return F.coalesce(days, F.lit(-1.0e7))
+        # NULL sorts first: at the smallest 64-bit integer, which is as low as any key.
+        return F.coalesce(c.cast("double"), F.lit(-(2.0 ** 63)))
 
     if len(order) == 1:
-        return scaled(order[0]).cast("double")
+        return scaled(order[0])
     if (len(order) != 2 or types[order[0]] != "date"
             or types[order[1]] not in ("bigint", "int")):
         raise ValueError("running_total orders by one key, or by a date and an integer key")
-    first, second = scaled(order[0]), scaled(order[1])
-    span = _big(2 ** 65)
-    shifted = second + _big(2 ** 63 + 1)
-    return (first * span + shifted).cast("double")
+    return scaled(order[0]) * F.lit(2.0 ** 65) + scaled(order[1])
 
 
 def _bucket(number: Column, bounds: Sequence[float]) -> Column:
@@ -134,7 +128,7 @@ def running_total(df: DataFrame, value: str, order: Sequence[str], out: str,
     n = _range_count(df, ranges)
     probabilities = [i / n for i in range(1, n)]
     keyed = df.withColumn("_order_number", number)
-    bounds = keyed.approxQuantile("_order_number", probabilities, 0.001) if n > 1 else []
+    bounds = keyed.approxQuantile("_order_number", probabilities, 0.01) if n > 1 else []
     bounds = sorted(set(b for b in bounds if b is not None))
     keyed = keyed.withColumn(_PART, _bucket(F.col("_order_number"), bounds) if bounds else F.lit(0))
     totals = keyed.groupBy(_PART).agg(F.sum(value).alias("_range_total"))
