@@ -67,10 +67,12 @@ def summarize_through(fact: DataFrame, joins: Sequence[tuple[str, DataFrame]],
     """Group the fact, inner-joined to masters, by ``groups`` and compute ``measures``.
 
     ``joins`` lists ``(fact_key, master)`` pairs; each master is joined on a column of the
-    same name.  The fact is first aggregated per combination of its join keys (plus any
-    fact column counted distinctly), so the joins see one row per key combination instead
-    of one per sale.  The result equals the row-level join and aggregation exactly, repeats
-    in the masters included, because sums and counts of partial totals add up.
+    same name.  The fact is first aggregated per combination of its join keys, so the
+    joins see one row per key combination instead of one per sale.  The result equals
+    the row-level join and aggregation exactly, repeats in the masters included, because
+    sums and counts of partial totals add up.  When a measure counts a fact column that
+    is not a join key distinctly (distinct sale ids), that column would make the partial
+    aggregate about as large as the fact, so the fact joins row by row instead.
     """
     from ..functions.measures import MONEY_MEAN, MONEY_TOTAL, mean_half_up
 
@@ -78,35 +80,46 @@ def summarize_through(fact: DataFrame, joins: Sequence[tuple[str, DataFrame]],
     join_keys = [k for k, _ in joins]
     distinct_fact = [c for out, kind, c in measures if kind == DISTINCT and c in fact_cols and c not in join_keys]
     fact_groups = [g for g in groups if g in fact_cols and g not in join_keys]
-    keys = list(dict.fromkeys(join_keys + distinct_fact + fact_groups))
-
-    partial: dict[str, Column] = {}
-    for out, kind, column in measures:
-        if kind in (MONEY, UNITS, MEAN):
-            partial[f"_sum_{column}"] = F.sum(column)
-        if kind in (COUNT, MEAN):
-            partial[f"_cnt_{column}"] = F.count(column)
-    aggs = [expr.alias(name) for name, expr in partial.items()]
-    combined = fact.groupBy(*keys).agg(*aggs) if aggs else fact.select(*keys).distinct()
+    pre = not distinct_fact
+
+    if pre:
+        partial: dict[str, Column] = {}
+        for out, kind, column in measures:
+            if kind in (MONEY, UNITS, MEAN):
+                partial[f"_sum_{column}"] = F.sum(column)
+            if kind in (COUNT, MEAN):
+                partial[f"_cnt_{column}"] = F.count(column)
+        keys = list(dict.fromkeys(join_keys + fact_groups))
+        aggs = [expr.alias(name) for name, expr in partial.items()]
+        combined = fact.groupBy(*keys).agg(*aggs) if aggs else fact.select(*keys).distinct()
+    else:
+        used = [c for _, kind, c in measures if c in fact_cols]
+        combined = fact.select(*dict.fromkeys(join_keys + fact_groups + used))
 
     for key, master in joins:
         wanted = [c for c in master.columns if c == key or c in groups
                   or any(kind == DISTINCT and c == col for _, kind, col in measures)]
         combined = combined.join(master.select(*dict.fromkeys(wanted)), key)
 
+    def total(column: str) -> Column:
+        return F.sum(f"_sum_{column}" if pre else column)
+
+    def counted(column: str) -> Column:
+        return F.sum(f"_cnt_{column}") if pre else F.count(column)
+
     final = []
     for out, kind, column in measures:
         if kind == MONEY:
-            final.append(F.sum(f"_sum_{column}").cast(MONEY_TOTAL).alias(out))
+            final.append(total(column).cast(MONEY_TOTAL).alias(out))
         elif kind == UNITS:
-            final.append(F.sum(f"_sum_{column}").cast("bigint").alias(out))
+            final.append(total(column).cast("bigint").alias(out))
         elif kind == COUNT:
-            final.append(F.coalesce(F.sum(f"_cnt_{column}"), F.lit(0)).cast("bigint").alias(out))
+            final.append(F.coalesce(counted(column), F.lit(0)).cast("bigint").alias(out))
         elif kind == DISTINCT:
             final.append(F.count_distinct(column).cast("bigint").alias(out))
         elif kind == MEAN:
-            final.append(F.sum(f"_sum_{column}").alias(f"_mean_sum_{out}"))
-            final.append(F.sum(f"_cnt_{column}").alias(f"_mean_cnt_{out}"))
+            final.append(total(column).alias(f"_mean_sum_{out}"))
+            final.append(counted(column).alias(f"_mean_cnt_{out}"))
         else:
             raise ValueError(f"unknown measure kind {kind!r}")
     result = combined.groupBy(*groups).agg(*final)

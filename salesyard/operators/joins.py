@@ -11,17 +11,16 @@ def not_in(df: DataFrame, column: str, other: DataFrame, other_column: str) -> D
 
     Three-valued logic: one NULL among the other values makes the predicate unknown for
     every row, so nothing is returned; a NULL probe is returned only when ``other`` is
-    empty.  Written as an anti join plus two one-row facts about ``other`` (its row count
-    and whether it holds a NULL), so nothing is collected to the driver and the large side
-    is never broadcast.
+    empty.  Written as an anti join plus two scalar facts about ``other`` (its row count
+    and its NULL count), so nothing is collected to the driver and the large side is
+    never broadcast.
     """
-    facts = other.agg(F.count(F.lit(1)).alias("_rows"),
-                      F.count_if(F.col(other_column).isNull()).alias("_nulls"))
+    facts = other.agg(F.struct(F.count(F.lit(1)).alias("rows"),
+                               F.count_if(F.col(other_column).isNull()).alias("nulls"))).scalar()
     values = other.where(F.col(other_column).isNotNull()).select(F.col(other_column).alias("_v")).distinct()
     unmatched = df.join(values, df[column] == values["_v"], "left_anti")
-    return (unmatched.crossJoin(F.broadcast(facts))
-            .where((F.col("_rows") == 0) | ((F.col("_nulls") == 0) & F.col(column).isNotNull()))
-            .drop("_rows", "_nulls"))
+    return unmatched.where((facts.getField("rows") == 0)
+                           | ((facts.getField("nulls") == 0) & F.col(column).isNotNull()))
 
 
 def missing_from(df: DataFrame, column: str, other: DataFrame, other_column: str) -> DataFrame:

@@ -25,13 +25,12 @@ def extend_ids(existing: DataFrame, members: DataFrame, natural_key: Sequence[st
     """Keep ``existing`` ids and number members missing from it after the largest id.
 
     ``existing`` holds ``natural_key`` plus ``id_col``; ``members`` holds the natural key
-    of the new build.  New members are numbered in natural-key order; the largest existing
-    id is one aggregate row, broadcast to every task.
+    of the new build.  New members are numbered in natural-key order after the largest
+    existing id, read as a scalar subquery.
     """
     candidates = members.select(*natural_key).distinct()
     fresh = candidates.join(existing.select(*natural_key), list(natural_key), "left_anti")
     numbered = dense_ids(fresh, natural_key, "_new_id")
-    top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_top"))
-    added = (numbered.crossJoin(F.broadcast(top))
-             .select(*natural_key, (F.col("_top") + F.col("_new_id")).cast("bigint").alias(id_col)))
+    top = existing.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
+    added = numbered.select(*natural_key, (top + F.col("_new_id")).cast("bigint").alias(id_col))
     return existing.select(*natural_key, F.col(id_col).cast("bigint").alias(id_col)).unionByName(added)

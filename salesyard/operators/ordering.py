@@ -5,7 +5,8 @@ operators give the same results with bounded tasks:
 
 * ``dense_ids`` range-partitions the distinct keys, saves them once with ``checkpoint``
   (so the sampled boundaries cannot differ between evaluations), numbers rows inside each
-  range and adds the sizes of the earlier ranges.
+  range and adds the sizes of the earlier ranges.  A key set whose size is checked to be
+  small is numbered by one window instead.
 * ``running_total`` splits the rows into ranges of the order key at boundaries computed
   once with ``approxQuantile``; it totals each range, adds the totals of earlier ranges
   (a table of one row per range, broadcast) and takes the running sum inside each range.
@@ -35,17 +36,26 @@ def _sort_expr(column: str, descending: bool) -> Column:
     return F.col(column).desc_nulls_last() if descending else F.col(column).asc_nulls_first()
 
 
+# Up to this many distinct keys are numbered by one window in one task; the count is
+# checked first, and larger key sets take the range-partitioned path.
+SINGLE_TASK_KEYS = 100_000
+
+
 def dense_ids(keys: DataFrame, order: Sequence[str], id_col: str, *, descending: bool = False,
-              ranges: int | None = None) -> DataFrame:
+              ranges: int | None = None, single_task_keys: int = SINGLE_TASK_KEYS) -> DataFrame:
     """Number the distinct rows of ``keys`` 1, 2, ... in the order of ``order``.
 
     Ascending order puts NULLs first, descending order puts them last.  Equal rows get one
-    id.  Returns the distinct key columns plus ``id_col`` (bigint).
+    id.  Returns the distinct key columns plus ``id_col`` (bigint).  Key sets proven to
+    hold at most ``single_task_keys`` rows are numbered by one window; larger ones are
+    range-partitioned (pass ``single_task_keys=0`` to always do so).
     """
     spark = keys.sparkSession
-    ensure_checkpoint_dir(spark)
     sort = [_sort_expr(c, descending) for c in order]
     distinct = keys.select(*order).distinct()
+    if single_task_keys and distinct.limit(single_task_keys + 1).count() <= single_task_keys:
+        return distinct.select(*order, F.row_number().over(Window.orderBy(*sort)).cast("bigint").alias(id_col))
+    ensure_checkpoint_dir(spark)
     ranged = (distinct.repartitionByRange(_range_count(keys, ranges), *sort)
               .withColumn(_PART, F.spark_partition_id())
               .checkpoint(eager=True))
@@ -65,19 +75,19 @@ def small_dense_ids(keys: DataFrame, order: Sequence[str], id_col: str) -> DataF
     return distinct.select(*order, F.row_number().over(window).cast("bigint").alias(id_col))
 
 
-def dense_rank_desc(df: DataFrame, value: str, rank_col: str) -> DataFrame:
+def dense_rank_desc(df: DataFrame, value: str, rank_col: str,
+                    single_task_keys: int = SINGLE_TASK_KEYS) -> DataFrame:
     """Add ``rank_col`` = 1 + number of distinct non-NULL ``value``s greater than this row's.
 
     A NULL value ranks after every non-NULL value: 1 + the number of distinct non-NULL
     values.  Matches ``dense_rank() OVER (ORDER BY value DESC NULLS LAST)``.
     """
     present = df.where(F.col(value).isNotNull())
-    ranks = dense_ids(present.select(value), [value], rank_col, descending=True)
+    ranks = dense_ids(present.select(value), [value], rank_col, descending=True,
+                      single_task_keys=single_task_keys)
     ranked = present.join(ranks, value).select(*df.columns, rank_col)
-    distinct_values = present.agg(F.count_distinct(value).alias("_n"))
-    missing = (df.where(F.col(value).isNull())
-               .crossJoin(F.broadcast(distinct_values))
-               .withColumn(rank_col, (F.col("_n") + 1).cast("bigint")).drop("_n"))
+    distinct_values = present.agg(F.count_distinct(value)).scalar()
+    missing = df.where(F.col(value).isNull()).withColumn(rank_col, (distinct_values + 1).cast("bigint"))
     return ranked.unionByName(missing.select(*df.columns, rank_col))
 
 

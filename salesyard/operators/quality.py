@@ -50,13 +50,17 @@ def unmatched_count(fact: DataFrame, key: str, master: DataFrame, master_key: st
     return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias(out))
 
 
+def side_by_side(parts: Sequence[DataFrame]) -> DataFrame:
+    """One row from one-row, one-column results: the first is the base, the others are
+    attached as scalar subqueries."""
+    base, *rest = parts
+    return base.select("*", *[p.scalar().alias(p.columns[0]) for p in rest])
+
+
 def unmatched_counts(fact: DataFrame, checks: Sequence[tuple[str, DataFrame, str, str]]) -> DataFrame:
     """One row with one unmatched count per ``(fact_key, master, master_key, out)``."""
-    result = None
-    for key, master, master_key, out in checks:
-        one = unmatched_count(fact, key, master, master_key, out)
-        result = one if result is None else result.crossJoin(one)
-    return result
+    return side_by_side([unmatched_count(fact, key, master, master_key, out)
+                         for key, master, master_key, out in checks])
 
 
 def profile(fact: DataFrame, distinct_columns: Sequence[tuple[str, str]],
@@ -66,9 +70,8 @@ def profile(fact: DataFrame, distinct_columns: Sequence[tuple[str, str]],
     Each distinct count is its own partial-then-final aggregation over one column, which
     avoids expanding every fact row once per distinct measure.
     """
-    result = fact.agg(F.count(F.lit(1)).cast("bigint").alias(rows_col))
+    parts = [fact.agg(F.count(F.lit(1)).cast("bigint").alias(rows_col))]
     for column, out in distinct_columns:
-        one = (fact.where(F.col(column).isNotNull()).select(column).distinct()
-               .agg(F.count(F.lit(1)).cast("bigint").alias(out)))
-        result = result.crossJoin(one)
-    return result
+        parts.append(fact.where(F.col(column).isNotNull()).select(column).distinct()
+                     .agg(F.count(F.lit(1)).cast("bigint").alias(out)))
+    return side_by_side(parts)

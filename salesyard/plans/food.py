@@ -16,7 +16,8 @@ from ..functions.names import full_name
 from ..operators.aggregate import asc, desc, pre_aggregate, recount, top_k
 from ..sources.tables import Warehouse
 
-CUSTOMER_SPEND_VIEW = "food_customer_sales"
+CUSTOMER_SPEND_VIEW = "food_customer_spend"
+CUSTOMER_SALES_VIEW = "food_customer_sales"
 # Orders placed after this day are listed by the after-date report.
 DEFAULT_CUTOFF = "2025-12-01"
 
@@ -86,12 +87,23 @@ def orders_after(orders: DataFrame, shoppers: DataFrame, cutoff: str = DEFAULT_C
 # ---- jobs -------------------------------------------------------------------------------
 
 def food_customer_spend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Spend per customer, also registered as the view ``food_customer_sales``."""
+    """Spend per customer, also registered as the view ``food_customer_spend``."""
     w = Warehouse(spark, source_dir)
     customer_spend(w.food_orders, w.shoppers).createOrReplaceTempView(CUSTOMER_SPEND_VIEW)
     return spark.table(CUSTOMER_SPEND_VIEW)
 
 
+def food_customer_sales_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The view ``food_customer_sales``: customer id, full name and total amount spent,
+    recomputed from the order table on every read."""
+    w = Warehouse(spark, source_dir)
+    spend = customer_spend(w.food_orders, w.shoppers)
+    (spend.select("customer_id", F.col("customername").alias("customer_name"),
+                  F.col("totalspent").alias("total_amount_spent"))
+     .createOrReplaceTempView(CUSTOMER_SALES_VIEW))
+    return spark.table(CUSTOMER_SALES_VIEW)
+
+
 def food_top_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
     return top_spenders(w.food_orders, w.shoppers, 1)
@@ -138,6 +150,13 @@ FROM food_orders o JOIN shoppers s ON o.customer_id = s.customer_id
 GROUP BY o.customer_id, s.first_name, s.last_name
 """
 
+FOOD_CUSTOMER_SALES_VIEW_SQL = """
+SELECT o.customer_id, s.first_name || ' ' || s.last_name AS customer_name,
+       CAST(SUM(o.total_amount) AS DECIMAL(20,2)) AS total_amount_spent
+FROM food_orders o JOIN shoppers s ON o.customer_id = s.customer_id
+GROUP BY o.customer_id, s.first_name, s.last_name
+"""
+
 FOOD_TOP_CUSTOMERS_SQL = """
 SELECT customer_id, customername, totalspent FROM (
   SELECT o.customer_id, s.first_name, s.last_name, s.first_name || ' ' || s.last_name AS customername,

@@ -191,6 +191,12 @@ def incr_customer_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.table(CUSTOMER_REVENUE_VIEW)
 
 
+def incr_customer_revenue_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read the customer revenue view, highest first; the view recomputes from the merge."""
+    incr_customer_revenue(spark, source_dir)
+    return spark.table(CUSTOMER_REVENUE_VIEW).orderBy(desc("total_revenue"))
+
+
 def incr_branch_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     w, sales = _merged(spark, source_dir)
     return (summarize_through(sales, [("branch_id", w.branches)], ["branch_id", "branch_name", "state"],
@@ -319,6 +325,7 @@ INCR_CUSTOMER_REVENUE_SQL = _MERGED + f"""
 SELECT s.customer_id, c.customer_name, {_S} AS total_revenue
 FROM merged s JOIN shoppers c ON s.customer_id = c.customer_id GROUP BY s.customer_id, c.customer_name
 """
+INCR_CUSTOMER_REVENUE_VIEW_SQL = INCR_CUSTOMER_REVENUE_SQL
 INCR_BRANCH_REVENUE_SQL = _MERGED + f"""
 SELECT s.branch_id, b.branch_name, b.state, {_S} AS total_revenue
 FROM merged s JOIN branches b ON s.branch_id = b.branch_id GROUP BY s.branch_id, b.branch_name, b.state

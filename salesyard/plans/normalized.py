@@ -19,6 +19,7 @@ pre-aggregating the fact per member key.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -248,15 +249,24 @@ def write_model(model: NormalizedModel, target_dir: str) -> dict[str, str]:
     """
     require_single_region(model)
     spark = model.sales.sparkSession
-    paths = {}
-    for name, df in model.tables().items():
-        path = f"{target_dir}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        paths[name] = path
-    for name, key in DIMENSION_KEYS.items():
-        repeated = duplicate_keys(spark.read.parquet(paths[name]), key).limit(5).collect()
-        if repeated:
-            raise ModelError(f"{name}.{key} repeats: {[tuple(r) for r in repeated]}")
+    tables = model.tables()
+    paths = {name: f"{target_dir}/{name}" for name in tables}
+
+    def write(name: str) -> None:
+        tables[name].write.mode("errorifexists").parquet(paths[name])
+
+    # The tables are independent small jobs; submitting them together keeps every core busy.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(write, tables))
+    checks = [duplicate_keys(spark.read.parquet(paths[name]), key)
+              .select(F.lit(name).alias("level"), F.col(key).alias("id"), "count_occurrences")
+              for name, key in DIMENSION_KEYS.items()]
+    repeated = checks[0]
+    for check in checks[1:]:
+        repeated = repeated.unionByName(check)
+    found = repeated.limit(20).collect()
+    if found:
+        raise ModelError(f"surrogate keys repeat: {[tuple(r) for r in found]}")
     return paths
 
 
@@ -270,7 +280,7 @@ def validate_fact(fact: DataFrame, customer: DataFrame, product: DataFrame, bran
                                         ("product_id", product, "product_id", "unmatched_products"),
                                         ("branch_id", branch, "branch_id", "unmatched_branches"),
                                         ("date_id", date, "date_id", "unmatched_dates")])
-    return counts.crossJoin(unmatched)
+    return counts.select("*", *[unmatched.select(c).scalar().alias(c) for c in unmatched.columns])
 
 
 # ---- level build jobs -----------------------------------------------------------------------
@@ -363,8 +373,8 @@ def star_normalized_reconciliation(spark: SparkSession, source_dir: str) -> Data
                              [measure("star_revenue", MONEY, REV)])
     normalized = summarize_through(model.fact, [("product_id", model.product_levels)], [],
                                    [measure("normalized_revenue", MONEY, REV)])
-    return (star.crossJoin(normalized)
-            .withColumn("difference", (F.col("star_revenue") - F.col("normalized_revenue")).cast("decimal(21,2)")))
+    both = star.select("star_revenue", normalized.scalar().alias("normalized_revenue"))
+    return both.withColumn("difference", (F.col("star_revenue") - F.col("normalized_revenue")).cast("decimal(21,2)"))
 
 
 # ---- reports ----------------------------------------------------------------------------------

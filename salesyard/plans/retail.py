@@ -17,6 +17,7 @@ from ..sources.tables import Warehouse
 from .sql import mean_sql
 
 SALES_REPORT_VIEW = "sales_report"
+TOP_CUSTOMERS_VIEW = "top_customers"
 
 
 def revenue_by(sales: DataFrame, key: str, master: DataFrame, groups: list[str], out: str) -> DataFrame:
@@ -69,11 +70,11 @@ def cumulative_sales(sales: DataFrame, out: str = "cumulative_sales") -> DataFra
 
 
 def sale_vs_average(sales: DataFrame) -> DataFrame:
-    """Every sale next to the mean amount of all sales (one aggregate, broadcast as one row)."""
+    """Every sale next to the mean amount of all sales (one aggregate, as a scalar subquery)."""
     overall = (sales.agg(F.sum("total_amount").alias("_t"), F.count("total_amount").alias("_n"))
-               .select(mean_half_up("_t", "_n").alias("global_avg_sale_amount")))
-    return (sales.select("sale_id", "customer_id", "total_amount")
-            .crossJoin(F.broadcast(overall)))
+               .select(mean_half_up("_t", "_n")))
+    return sales.select("sale_id", "customer_id", "total_amount",
+                        overall.scalar().alias("global_avg_sale_amount"))
 
 
 def above_average_customers(sales: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -83,9 +84,8 @@ def above_average_customers(sales: DataFrame, shoppers: DataFrame) -> DataFrame:
     that the rounded mean would misplace is still judged right.
     """
     groups = revenue_by(sales, "customer_id", shoppers, ["customer_id", "customer_name"], "total_spent")
-    threshold = groups.agg(F.sum("total_spent").alias("_sum"), F.count("total_spent").alias("_n"))
-    return (groups.crossJoin(F.broadcast(threshold))
-            .where(F.col("total_spent") * F.col("_n") > F.col("_sum"))
+    threshold = groups.agg(F.struct(F.sum("total_spent").alias("total"), F.count("total_spent").alias("n"))).scalar()
+    return (groups.where(F.col("total_spent") * threshold.getField("n") > threshold.getField("total"))
             .select("customer_name", "total_spent"))
 
 
@@ -112,6 +112,22 @@ def retail_customer_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_sales(w.sales, w.shoppers)
 
 
+def retail_customer_revenue_cte(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer revenue as a named intermediate result, read as a whole (no order)."""
+    w = Warehouse(spark, source_dir)
+    customer_revenue = revenue_by(w.sales, "customer_id", w.shoppers, ["customer_id", "customer_name"],
+                                  "total_spent")
+    return customer_revenue
+
+
+def retail_top_customers_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The view ``top_customers``: revenue of every customer (it keeps all of them)."""
+    w = Warehouse(spark, source_dir)
+    revenue_by(w.sales, "customer_id", w.shoppers, ["customer_id", "customer_name"], "total_spent") \
+        .createOrReplaceTempView(TOP_CUSTOMERS_VIEW)
+    return spark.table(TOP_CUSTOMERS_VIEW)
+
+
 def retail_branch_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
     return branch_sales(w.sales, w.branches)
@@ -189,6 +205,9 @@ FROM store_sales s JOIN shoppers c ON s.customer_id = c.customer_id
 GROUP BY s.customer_id, c.customer_name
 """
 
+RETAIL_CUSTOMER_REVENUE_CTE_SQL = RETAIL_CUSTOMER_SALES_SQL
+RETAIL_TOP_CUSTOMERS_VIEW_SQL = RETAIL_CUSTOMER_SALES_SQL
+
 RETAIL_BRANCH_SALES_SQL = """
 SELECT s.branch_id, b.branch_name, CAST(SUM(s.total_amount) AS DECIMAL(20,2)) AS total_sales
 FROM store_sales s JOIN branches b ON s.branch_id = b.branch_id

@@ -37,9 +37,9 @@ def load_tables(spark: SparkSession, sources: dict[str, tuple[DataFrame, TableSp
         good.write.mode("errorifexists").parquet(good_path)
         rejected.write.mode("errorifexists").parquet(reject_path)
         loaded = spark.read.parquet(good_path).agg(F.count(F.lit(1)).cast("bigint").alias("rows_loaded"))
-        refused = spark.read.parquet(reject_path).agg(F.count(F.lit(1)).cast("bigint").alias("rows_rejected"))
-        summaries.append(loaded.crossJoin(refused).select(F.lit(name).alias("table_name"), "rows_loaded",
-                                                          "rows_rejected"))
+        refused = spark.read.parquet(reject_path).agg(F.count(F.lit(1)).cast("bigint"))
+        summaries.append(loaded.select(F.lit(name).alias("table_name"), "rows_loaded",
+                                       refused.scalar().alias("rows_rejected")))
     result = summaries[0]
     for s in summaries[1:]:
         result = result.unionByName(s)

@@ -67,14 +67,17 @@ def test_dense_rank_equals_literal_window(spark):
     df = spark.createDataFrame([(n, None if v is None else Decimal(v)) for n, v in values], "name string, total decimal(20,2)")
     literal = df.withColumn("rank", F.dense_rank().over(Window.orderBy(F.col("total").desc_nulls_last())).cast("bigint"))
     assert _rows(dense_rank_desc(df, "total", "rank")) == _rows(literal)
+    assert _rows(dense_rank_desc(df, "total", "rank", single_task_keys=0)) == _rows(literal)
 
 
 def test_dense_ids_are_dense_in_order(spark):
     names = ["b", "a", "C", "a", None, "é", "B", "aa", "b"] + [f"n{i:03d}" for i in range(50)]
     df = spark.createDataFrame([(n,) for n in names], "name string")
-    got = dense_ids(df, ["name"], "id", ranges=4).orderBy("id").collect()
-    assert [r["id"] for r in got] == list(range(1, len(set(names)) + 1))
-    assert [r["name"] for r in got] == sorted(set(names), key=lambda n: (n is not None, (n or "").encode()))
+    expected = sorted(set(names), key=lambda n: (n is not None, (n or "").encode()))
+    for limit in (0, 10_000):
+        got = dense_ids(df, ["name"], "id", ranges=4, single_task_keys=limit).orderBy("id").collect()
+        assert [r["id"] for r in got] == list(range(1, len(set(names)) + 1))
+        assert [r["name"] for r in got] == expected
 
 
 def test_not_in_follows_three_valued_logic(spark):
