@@ -77,40 +77,41 @@ def _as_rows(images: DataFrame) -> DataFrame:
 def merge_changes(target: DataFrame, changes: DataFrame) -> MergeResult:
     """Upsert ``changes`` (staging rows) into ``target`` (sales rows); see module rules.
 
-    One full outer join on the key pairs every target row with its key's image: rows
-    with an image that applies are updated, rows without one stay, and images without
-    a target row are inserted.  The target is shuffled once; a broadcast of the images
-    replaces that shuffle when adaptive execution finds them small.
+    The table meets the latest images twice, both times as the probe side: a left join
+    updates the rows whose key has an image, and a semi join finds which image keys the
+    table already holds, so the remaining images are inserted.  When the images are small
+    next to the table (a day's feed against years of sales) adaptive execution broadcasts
+    them and the table is never shuffled; otherwise both joins shuffle on ``sale_id``.
     """
-    current = with_applied(target).withColumn("_in_target", F.lit(True))
+    current = with_applied(target)
     images = latest_images(changes)
     new = images.select(F.col(KEY).alias("_new_key"),
                         *[F.col(c).alias(f"_new_{c}") for c in [SEQ, *IMAGE_VALUES]])
-    joined = current.join(new, current[KEY] == new["_new_key"], "full_outer")
-    in_target = F.coalesce(F.col("_in_target"), F.lit(False))
-    has_image = F.col("_new_key").isNotNull()
-    applies = has_image & (~in_target | F.col(APPLIED).isNull() | (F.col("_new_change_seq") > F.col(APPLIED)))
-    joined = joined.withColumn("_applies", applies).withColumn("_in_target", in_target)
+    joined = current.join(new, current[KEY] == new["_new_key"], "left")
+    applies = F.col("_new_key").isNotNull() & (
+        F.col(APPLIED).isNull() | (F.col("_new_change_seq") > F.col(APPLIED)))
+    joined = joined.withColumn("_applies", applies)
 
     def pick(column: str):
         return F.when(F.col("_applies"), F.col(f"_new_{column}")).otherwise(F.col(column)).alias(column)
 
-    merged = joined.select(
-        F.when(F.col("_in_target"), F.col(KEY)).otherwise(F.col("_new_key")).alias(KEY),
-        pick("customer_id"), pick("product_id"), pick("branch_id"),
+    updated = joined.select(
+        KEY, pick("customer_id"), pick("product_id"), pick("branch_id"),
         F.when(F.col("_applies"), date_key("_new_sale_date")).otherwise(F.col("date_id")).alias("date_id"),
         pick("sale_date"), pick("quantity"), pick("total_amount"),
         F.when(F.col("_applies"), F.col("_new_change_seq")).otherwise(F.col(APPLIED)).alias(APPLIED),
-        "_applies", "_in_target")
+        "_applies")
 
+    held = current.select(KEY).join(images.select(KEY), KEY, "left_semi").distinct()
+    inserted = _as_rows(images.join(held, KEY, "left_anti"))
     seen_keyless = current.where(F.col(KEY).isNull() & F.col(APPLIED).isNotNull()).select(F.col(APPLIED).alias(SEQ))
     inserted_keyless = _as_rows(keyless_changes(changes).join(seen_keyless, SEQ, "left_anti"))
 
     columns = [*SALES_COLUMNS, APPLIED]
-    table = merged.select(*columns).unionByName(inserted_keyless.select(*columns))
-    removed = joined.where(F.col("_applies") & F.col("_in_target")).select(*columns)
-    added = (merged.where(F.col("_applies")).select(*columns)
-             .unionByName(inserted_keyless.select(*columns)))
+    new_rows = inserted.select(*columns).unionByName(inserted_keyless.select(*columns))
+    table = updated.select(*columns).unionByName(new_rows)
+    removed = joined.where(F.col("_applies")).select(*columns)
+    added = updated.where(F.col("_applies")).select(*columns).unionByName(new_rows)
     return MergeResult(table, removed, added)
 
 
