@@ -25,7 +25,7 @@ from ..history.materialized import MaterializedAggregate
 from ..history.merge import merge_changes, visible
 from ..history.table import VersionedTable
 from ..session import new_work_dir
-from ..sources.tables import SALES, SALES_COLUMNS, Warehouse
+from ..sources.tables import SALES, Warehouse
 from .retail import ranked_names
 
 # Batches up to and including this landing day count as consumed.
