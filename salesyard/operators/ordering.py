@@ -25,11 +25,16 @@ from ..session import ensure_checkpoint_dir
 _PART = "_range"
 
 
+# Running totals split rows into at most this many ranges; each range is sorted by one
+# task (with spilling), and the range lookup stays a small expression.
+MAX_RANGES = 4096
+
+
 def _range_count(df: DataFrame, ranges: int | None) -> int:
     if ranges:
         return ranges
     conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(1, int(conf))
+    return max(1, min(int(conf), MAX_RANGES))
 
 
 def _sort_expr(column: str, descending: bool) -> Column:

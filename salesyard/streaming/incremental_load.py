@@ -51,14 +51,19 @@ class IncrementalLoad:
         key = self.batch_key(batch_id)
         if self.table.has_batch(key):
             return False
-        last = batch.agg(F.max("batch_id")).collect()[0][0]
-        if last is None:
-            return False
-        result = merge_changes(self.table.read(), batch)
-        self.table.overwrite(result.table, "streaming merge", consumed_offset=int(last), batch_key=key)
-        if self.on_merge is not None:
-            self.on_merge(result, key)
-        return True
+        # The batch is read twice (its offset, then the merge); keep it for the second read.
+        batch = batch.persist()
+        try:
+            last = batch.agg(F.max("batch_id")).collect()[0][0]
+            if last is None:
+                return False
+            result = merge_changes(self.table.read(), batch)
+            self.table.overwrite(result.table, "streaming merge", consumed_offset=int(last), batch_key=key)
+            if self.on_merge is not None:
+                self.on_merge(result, key)
+            return True
+        finally:
+            batch.unpersist()
 
     def run_once(self) -> None:
         """Process everything landed since the last run, then stop."""
