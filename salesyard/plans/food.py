@@ -32,28 +32,33 @@ def _spend_groups(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
 
 
 def customer_spend(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Spend per customer id and name, by id."""
     groups = _spend_groups(orders, shoppers)
     return (groups.select("customer_id", full_name().alias("customername"), "totalspent")
             .orderBy(asc("customer_id")))
 
 
 def top_spenders(orders: DataFrame, shoppers: DataFrame, k: int) -> DataFrame:
+    """The ``k`` customers with the highest spend (ties by id, then name)."""
     groups = _spend_groups(orders, shoppers)
     best = top_k(groups, k, [desc("totalspent"), asc("customer_id"), asc("first_name"), asc("last_name")])
     return best.select("customer_id", full_name().alias("customername"), "totalspent")
 
 
 def order_counts(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Orders per customer, most first."""
     groups = _spend_groups(orders, shoppers)
     return (groups.select("customer_id", full_name().alias("customername"), "orderplaced")
             .orderBy(desc("orderplaced")))
 
 
 def total_revenue(orders: DataFrame) -> DataFrame:
+    """One row: the total of every order amount."""
     return orders.agg(money_total("total_amount").alias("totalrevenue"))
 
 
 def category_revenue(orders: DataFrame, menu: DataFrame) -> DataFrame:
+    """Revenue per menu category, highest first."""
     per_dish = pre_aggregate(orders, ["food_id"], sums=["total_amount"])
     return (per_dish.join(menu.select("food_id", "category"), "food_id")
             .groupBy("category").agg(money_total("total_amount").alias("revenue"))
@@ -61,11 +66,13 @@ def category_revenue(orders: DataFrame, menu: DataFrame) -> DataFrame:
 
 
 def status_revenue(orders: DataFrame) -> DataFrame:
+    """Revenue per order status, highest first."""
     return (orders.groupBy("status").agg(money_total("total_amount").alias("revenue"))
             .orderBy(desc("revenue")))
 
 
 def delivered_orders(orders: DataFrame) -> DataFrame:
+    """Orders whose status is exactly ``Delivered``."""
     return (orders.where(F.col("status") == "Delivered")
             .select("order_id", "customer_id", "food_id", "status", "total_amount"))
 
@@ -105,38 +112,46 @@ def food_customer_sales_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def food_top_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer with the highest food spend."""
     w = Warehouse(spark, source_dir)
     return top_spenders(w.food_orders, w.shoppers, 1)
 
 
 def food_top3_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three customers with the highest food spend."""
     w = Warehouse(spark, source_dir)
     return top_spenders(w.food_orders, w.shoppers, 3)
 
 
 def food_total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total revenue of all food orders."""
     return total_revenue(Warehouse(spark, source_dir).food_orders)
 
 
 def food_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Food revenue per menu category."""
     w = Warehouse(spark, source_dir)
     return category_revenue(w.food_orders, w.food_menu)
 
 
 def food_status_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Food revenue per order status."""
     return status_revenue(Warehouse(spark, source_dir).food_orders)
 
 
 def food_delivered_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Food orders with status ``Delivered``."""
     return delivered_orders(Warehouse(spark, source_dir).food_orders)
 
 
 def food_orders_after_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Food orders placed after the cut-off day, oldest first."""
     w = Warehouse(spark, source_dir)
     return orders_after(w.food_orders, w.shoppers)
 
 
 def food_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Food orders per customer."""
     w = Warehouse(spark, source_dir)
     return order_counts(w.food_orders, w.shoppers)
 

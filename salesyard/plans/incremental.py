@@ -176,6 +176,7 @@ def branch_revenue_materialized(spark: SparkSession, source_dir: str) -> DataFra
 # ---- reports over the merged table ------------------------------------------------------------
 
 def _merged(spark: SparkSession, source_dir: str) -> tuple[Warehouse, DataFrame]:
+    """The tables and the sales table after the whole feed is merged."""
     w = Warehouse(spark, source_dir)
     return w, merged_sales(w.sales, w.staging)
 
@@ -198,6 +199,7 @@ def incr_customer_revenue_view(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def incr_branch_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per branch with its state after the merge."""
     w, sales = _merged(spark, source_dir)
     return (summarize_through(sales, [("branch_id", w.branches)], ["branch_id", "branch_name", "state"],
                               [measure("total_revenue", MONEY, "total_amount")])
@@ -205,6 +207,7 @@ def incr_branch_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incr_product_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per product with its category after the merge."""
     w, sales = _merged(spark, source_dir)
     return (summarize_through(sales, [("product_id", w.products)], ["product_id", "product_name", "category"],
                               [measure("total_revenue", MONEY, "total_amount")])
@@ -212,6 +215,7 @@ def incr_product_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incr_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per calendar month of the sale date after the merge."""
     _, sales = _merged(spark, source_dir)
     return (sales.groupBy(month_start("sale_date").alias("sales_month"))
             .agg(F.sum("total_amount").cast("decimal(20,2)").alias("monthly_revenue"))
@@ -219,6 +223,7 @@ def incr_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incr_top_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer name with the highest spend after the merge."""
     w, sales = _merged(spark, source_dir)
     groups = summarize_through(sales, [("customer_id", w.shoppers)], ["customer_name"],
                                [measure("total_spent", MONEY, "total_amount")])
@@ -226,6 +231,7 @@ def incr_top_customer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incr_top_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The branch name with the highest revenue after the merge."""
     w, sales = _merged(spark, source_dir)
     groups = summarize_through(sales, [("branch_id", w.branches)], ["branch_name"],
                                [measure("total_revenue", MONEY, "total_amount")])
@@ -233,6 +239,7 @@ def incr_top_branch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incr_top5_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five product names with the most revenue after the merge."""
     w, sales = _merged(spark, source_dir)
     groups = summarize_through(sales, [("product_id", w.products)], ["product_name"],
                                [measure("total_revenue", MONEY, "total_amount")])
@@ -240,6 +247,7 @@ def incr_top5_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incr_purchase_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchases per customer name after the merge."""
     w, sales = _merged(spark, source_dir)
     return (summarize_through(sales, [("customer_id", w.shoppers)], ["customer_name"],
                               [measure("total_purchases", COUNT, "sale_id")])
@@ -247,12 +255,14 @@ def incr_purchase_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incr_running_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running revenue in date and sale id order after the merge."""
     _, sales = _merged(spark, source_dir)
     rows = sales.select("sale_id", "sale_date", "total_amount")
     return running_total(rows, "total_amount", ["sale_date", "sale_id"], "running_revenue")
 
 
 def incr_customer_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dense rank of customer names by spend after the merge."""
     w, sales = _merged(spark, source_dir)
     return ranked_names(sales, "customer_id", w.shoppers, "customer_name", "total_spent", "customer_rank")
 

@@ -224,6 +224,7 @@ class NormalizedModel:
 
 
 def model_of(spark: SparkSession, source_dir: str) -> NormalizedModel:
+    """The normalized model over the tables stored in ``source_dir``."""
     w = Warehouse(spark, source_dir)
     return NormalizedModel(w.shoppers, w.products, w.branches, w.calendar, w.sales)
 
@@ -286,52 +287,64 @@ def validate_fact(fact: DataFrame, customer: DataFrame, product: DataFrame, bran
 # ---- level build jobs -----------------------------------------------------------------------
 
 def dim_region_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Region level: ids dense in name order, NULL regions as ``Other``."""
     return model_of(spark, source_dir).region
 
 
 def dim_state_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """State level with each state's region id; fails on a state with two regions."""
     model = model_of(spark, source_dir)
     require_single_region(model)
     return model.state
 
 
 def dim_city_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """City level keyed by (city, state) with the state id."""
     return model_of(spark, source_dir).city
 
 
 def dim_category_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product category level."""
     return model_of(spark, source_dir).category
 
 
 def dim_brand_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Brand level keyed by (brand, category) with the category id."""
     return model_of(spark, source_dir).brand
 
 
 def dim_year_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year level of the time hierarchy."""
     return model_of(spark, source_dir).year
 
 
 def dim_quarter_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarter level: one row per quarter of each year, in calendar order."""
     return model_of(spark, source_dir).quarter
 
 
 def dim_month_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month level: one row per month of each quarter and year, in calendar order."""
     return model_of(spark, source_dir).month
 
 
 def dim_customer_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension with a city id in place of city and state."""
     return model_of(spark, source_dir).customer
 
 
 def dim_product_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension with the brand id of its (brand, category)."""
     return model_of(spark, source_dir).product
 
 
 def dim_branch_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Branch dimension with a city id in place of its address."""
     return model_of(spark, source_dir).branch
 
 
 def dim_date_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date dimension with a month id in place of month, quarter and year."""
     return model_of(spark, source_dir).date
 
 
@@ -380,22 +393,27 @@ def star_normalized_reconciliation(spark: SparkSession, source_dir: str) -> Data
 # ---- reports ----------------------------------------------------------------------------------
 
 def _by_product(model, groups, measures):
+    """Measures through the product hierarchy."""
     return summarize_through(model.fact, [("product_id", model.product_levels)], groups, measures)
 
 
 def _by_branch(model, groups, measures):
+    """Measures through the branch geography."""
     return summarize_through(model.fact, [("branch_id", model.branch_levels)], groups, measures)
 
 
 def _by_customer(model, groups, measures):
+    """Measures through the customer's own city and state."""
     return summarize_through(model.fact, [("customer_id", model.customer_levels)], groups, measures)
 
 
 def _by_date(model, groups, measures):
+    """Measures through the time hierarchy."""
     return summarize_through(model.fact, [("date_id", model.date_levels)], groups, measures)
 
 
 def norm_product_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue by category, brand and product name."""
     m = model_of(spark, source_dir)
     return (_by_product(m, ["category_name", "brand_name", "product_name"],
                         [measure("total_units_sold", UNITS, QTY), measure("total_revenue", MONEY, REV)])
@@ -403,6 +421,7 @@ def norm_product_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def norm_geo_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue by region, state, city and branch."""
     m = model_of(spark, source_dir)
     return (_by_branch(m, ["region_name", "state_name", "city_name", "branch_name"],
                        [measure("total_revenue", MONEY, REV)])
@@ -410,6 +429,7 @@ def norm_geo_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def norm_time_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue by year, quarter and month, in calendar order."""
     m = model_of(spark, source_dir)
     groups = _by_date(m, ["year_number", "quarter_name", "month_name"], [measure("total_revenue", MONEY, REV)])
     return (groups.withColumn("_m", month_number("month_name"))
@@ -417,6 +437,7 @@ def norm_time_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def norm_customer_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue per customer with the customer's city and state."""
     m = model_of(spark, source_dir)
     return (_by_customer(m, ["customer_id", "customer_name", "membership", "city_name", "state_name"],
                          [measure("total_units_bought", UNITS, QTY), measure("total_sales", MONEY, REV)])
@@ -424,6 +445,7 @@ def norm_customer_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def norm_product_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue per product with brand and category."""
     m = model_of(spark, source_dir)
     return (_by_product(m, ["product_id", "product_name", "brand_name", "category_name"],
                         [measure("total_units_sold", UNITS, QTY), measure("total_revenue", MONEY, REV)])
@@ -431,6 +453,7 @@ def norm_product_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def norm_brand_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per brand of a category: products sold, units and revenue."""
     m = model_of(spark, source_dir)
     return (_by_product(m, ["brand_id", "brand_name", "category_name"],
                         [measure("total_products", DISTINCT, "product_id"), measure("total_units_sold", UNITS, QTY),
@@ -439,6 +462,7 @@ def norm_brand_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def norm_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per category: brands and products sold, units and revenue."""
     m = model_of(spark, source_dir)
     return (_by_product(m, ["category_id", "category_name"],
                         [measure("total_brands", DISTINCT, "brand_id"), measure("total_products", DISTINCT, "product_id"),
@@ -447,6 +471,7 @@ def norm_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def norm_city_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per branch city: distinct orders, units and revenue, with state and region."""
     m = model_of(spark, source_dir)
     return (_by_branch(m, ["city_id", "city_name", "state_name", "region_name"],
                        [measure("total_orders", DISTINCT, "sale_id"), measure("total_units_sold", UNITS, QTY),
@@ -455,6 +480,7 @@ def norm_city_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def norm_state_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per branch state: branches with sales, units and revenue, with region."""
     m = model_of(spark, source_dir)
     return (_by_branch(m, ["state_id", "state_name", "region_name"],
                        [measure("total_branches", DISTINCT, "branch_id"), measure("total_units_sold", UNITS, QTY),
@@ -463,6 +489,7 @@ def norm_state_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def norm_region_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per region: states and branches with sales, units and revenue."""
     m = model_of(spark, source_dir)
     return (_by_branch(m, ["region_id", "region_name"],
                        [measure("states_covered", DISTINCT, "state_id"), measure("branches_operating", DISTINCT, "branch_id"),
@@ -471,6 +498,7 @@ def norm_region_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def norm_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue per month id, in calendar order."""
     m = model_of(spark, source_dir)
     return (_by_date(m, ["year_number", "quarter_name", "month_id", "month_name"],
                      [measure("total_units_sold", UNITS, QTY), measure("monthly_revenue", MONEY, REV)])
@@ -478,6 +506,7 @@ def norm_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def norm_quarterly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue per quarter id, in calendar order."""
     m = model_of(spark, source_dir)
     return (_by_date(m, ["year_number", "quarter_id", "quarter_name"],
                      [measure("total_units_sold", UNITS, QTY), measure("quarterly_revenue", MONEY, REV)])
@@ -485,6 +514,7 @@ def norm_quarterly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def norm_top10_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten customers with the highest spend, with membership and home city."""
     m = model_of(spark, source_dir)
     keys = ["customer_id", "customer_name", "membership", "city_name"]
     groups = _by_customer(m, keys, [measure("total_spent", MONEY, REV)])
@@ -492,6 +522,7 @@ def norm_top10_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def norm_top10_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products with the highest revenue, with brand and category."""
     m = model_of(spark, source_dir)
     keys = ["product_id", "product_name", "brand_name", "category_name"]
     groups = _by_product(m, keys, [measure("units_sold", UNITS, QTY), measure("total_revenue", MONEY, REV)])
@@ -499,6 +530,7 @@ def norm_top10_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def norm_top10_branches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten branches with the highest revenue, with geography and manager."""
     m = model_of(spark, source_dir)
     keys = ["branch_id", "branch_name", "city_name", "state_name", "region_name", "manager_name"]
     groups = _by_branch(m, keys, [measure("total_revenue", MONEY, REV)])
@@ -506,6 +538,7 @@ def norm_top10_branches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def norm_membership_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per membership tier and month name: customers, purchases, units, mean, revenue."""
     m = model_of(spark, source_dir)
     return (summarize_through(m.fact, [("customer_id", m.customer.select("customer_id", "membership")),
                                        ("date_id", m.date_levels.select("date_id", "month_name"))],
@@ -518,6 +551,7 @@ def norm_membership_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def norm_product_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per category, brand, name and price: orders, volume and gross sales."""
     m = model_of(spark, source_dir)
     return (_by_product(m, ["category_name", "brand_name", "product_name", "price"],
                         [measure("total_orders", COUNT, "sale_id"), measure("volume_sold", UNITS, QTY),
@@ -526,6 +560,7 @@ def norm_product_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def norm_regional_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per region, state, city, branch and manager: customers, orders, quantity, revenue."""
     m = model_of(spark, source_dir)
     branches = m.branch_levels.select("branch_id", "region_name", "state_name", "city_name", "branch_name",
                                       "manager_name")

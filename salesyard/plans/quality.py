@@ -34,25 +34,30 @@ def repeated_primary_keys(tables: dict[str, DataFrame], keys: dict[str, str] = P
 
 
 def duplicate_sale_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale ids stored in more than one sales row, with their counts."""
     return duplicate_keys(Warehouse(spark, source_dir).sales, "sale_id")
 
 
 def master_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated primary keys of every master and fact table."""
     w = Warehouse(spark, source_dir)
     return repeated_primary_keys({name: w.table(name) for name in PRIMARY_KEYS})
 
 
 def orphan_customer_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales rows whose customer is NULL or missing from the master."""
     w = Warehouse(spark, source_dir)
     return orphans(w.sales, "customer_id", w.shoppers)
 
 
 def orphan_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales rows whose product is NULL or missing from the master."""
     w = Warehouse(spark, source_dir)
     return orphans(w.sales, "product_id", w.products)
 
 
 def fact_unmatched_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales rows with no matching customer, product, branch or date."""
     w = Warehouse(spark, source_dir)
     return unmatched_counts(w.sales, [("customer_id", w.shoppers, "customer_id", "unmatched_customers"),
                                       ("product_id", w.products, "product_id", "unmatched_products"),
@@ -61,6 +66,7 @@ def fact_unmatched_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count and distinct customers, products, branches and dates of the fact."""
     return profile(Warehouse(spark, source_dir).sales,
                    [("customer_id", "distinct_customers"), ("product_id", "distinct_products"),
                     ("branch_id", "distinct_branches"), ("date_id", "distinct_dates")])

@@ -28,25 +28,30 @@ def revenue_by(sales: DataFrame, key: str, master: DataFrame, groups: list[str],
 
 
 def total_revenue(sales: DataFrame) -> DataFrame:
+    """One row: the total of every sale amount."""
     return sales.agg(money_total("total_amount").alias("total_business_revenue"))
 
 
 def customer_sales(sales: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Revenue per customer id and name, by id."""
     return (revenue_by(sales, "customer_id", shoppers, ["customer_id", "customer_name"], "total_spent")
             .orderBy(asc("customer_id")))
 
 
 def branch_sales(sales: DataFrame, branches: DataFrame) -> DataFrame:
+    """Revenue per branch id and name, lowest first."""
     return (revenue_by(sales, "branch_id", branches, ["branch_id", "branch_name"], "total_sales")
             .orderBy(asc("total_sales")))
 
 
 def product_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue per product id and name, highest first."""
     return (revenue_by(sales, "product_id", products, ["product_id", "product_name"], "total_revenue")
             .orderBy(desc("total_revenue")))
 
 
 def category_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue per product category, highest first."""
     return (revenue_by(sales, "product_id", products, ["category"], "total_revenue")
             .orderBy(desc("total_revenue")))
 
@@ -65,6 +70,7 @@ def ranked_names(sales: DataFrame, key: str, master: DataFrame, name: str, out:
 
 
 def cumulative_sales(sales: DataFrame, out: str = "cumulative_sales") -> DataFrame:
+    """Every sale with the running revenue in (sale date, sale id) order."""
     rows = sales.select("sale_id", "sale_date", "total_amount")
     return running_total(rows, "total_amount", ["sale_date", "sale_id"], out)
 
@@ -104,10 +110,12 @@ def sales_report(sales: DataFrame, shoppers: DataFrame, products: DataFrame,
 # ---- jobs -------------------------------------------------------------------------------
 
 def retail_total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total business revenue over all sales."""
     return total_revenue(Warehouse(spark, source_dir).sales)
 
 
 def retail_customer_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per customer id and name."""
     w = Warehouse(spark, source_dir)
     return customer_sales(w.sales, w.shoppers)
 
@@ -129,59 +137,71 @@ def retail_top_customers_view(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def retail_branch_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per branch, lowest first."""
     w = Warehouse(spark, source_dir)
     return branch_sales(w.sales, w.branches)
 
 
 def retail_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per product, highest first."""
     w = Warehouse(spark, source_dir)
     return product_sales(w.sales, w.products)
 
 
 def retail_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per product category."""
     w = Warehouse(spark, source_dir)
     return category_sales(w.sales, w.products)
 
 
 def retail_top_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The branch name with the highest sales."""
     w = Warehouse(spark, source_dir)
     return top_names(w.sales, "branch_id", w.branches, "branch_name", "total_sales", 1)
 
 
 def retail_top_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer name with the highest spend."""
     w = Warehouse(spark, source_dir)
     return top_names(w.sales, "customer_id", w.shoppers, "customer_name", "total_spent", 1)
 
 
 def retail_top3_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three customer names with the highest spend."""
     w = Warehouse(spark, source_dir)
     return top_names(w.sales, "customer_id", w.shoppers, "customer_name", "total_spent", 3)
 
 
 def retail_top3_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three product names with the highest revenue."""
     w = Warehouse(spark, source_dir)
     return top_names(w.sales, "product_id", w.products, "product_name", "total_revenue", 3)
 
 
 def retail_customer_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dense rank of customer names by spend."""
     w = Warehouse(spark, source_dir)
     return ranked_names(w.sales, "customer_id", w.shoppers, "customer_name", "total_spent", "customer_rank")
 
 
 def retail_branch_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dense rank of branch names by sales."""
     w = Warehouse(spark, source_dir)
     return ranked_names(w.sales, "branch_id", w.branches, "branch_name", "total_sales", "branch_rank")
 
 
 def retail_cumulative_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running revenue on every sale, in date and sale id order."""
     return cumulative_sales(Warehouse(spark, source_dir).sales)
 
 
 def retail_sale_vs_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sale next to the mean sale amount."""
     return sale_vs_average(Warehouse(spark, source_dir).sales)
 
 
 def retail_above_average_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose spend exceeds the mean customer spend."""
     w = Warehouse(spark, source_dir)
     return above_average_customers(w.sales, w.shoppers)
 

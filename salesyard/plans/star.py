@@ -30,18 +30,22 @@ def _w(spark: SparkSession, source_dir: str) -> Warehouse:
 # ---- DataFrame-level reports --------------------------------------------------------------
 
 def customer_revenue(sales, shoppers, groups, measures):
+    """Measures per ``groups`` of the fact joined to the customer master."""
     return summarize_through(sales, [("customer_id", shoppers)], groups, measures)
 
 
 def product_revenue(sales, products, groups, measures):
+    """Measures per ``groups`` of the fact joined to the product master."""
     return summarize_through(sales, [("product_id", products)], groups, measures)
 
 
 def branch_revenue(sales, branches, groups, measures):
+    """Measures per ``groups`` of the fact joined to the branch master."""
     return summarize_through(sales, [("branch_id", branches)], groups, measures)
 
 
 def date_revenue(sales, calendar, groups, measures):
+    """Measures per ``groups`` of the fact joined to the calendar on ``date_id``."""
     return summarize_through(sales, [("date_id", calendar)], groups, measures)
 
 
@@ -54,6 +58,7 @@ def monthly_order(df: DataFrame) -> DataFrame:
 # ---- data mart jobs -------------------------------------------------------------------------
 
 def mart_customer_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per customer id, name and membership, highest first."""
     w = _w(spark, source_dir)
     return (customer_revenue(w.sales, w.shoppers, ["customer_id", "customer_name", "membership"],
                              [measure("total_spent", MONEY, REV)])
@@ -61,6 +66,7 @@ def mart_customer_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_product_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue per product with category and brand, highest revenue first."""
     w = _w(spark, source_dir)
     return (product_revenue(w.sales, w.products, ["product_id", "product_name", "category", "brand"],
                             [measure("total_units_sold", UNITS, QTY), measure("total_revenue", MONEY, REV)])
@@ -68,6 +74,7 @@ def mart_product_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_branch_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per branch with its state, highest first."""
     w = _w(spark, source_dir)
     return (branch_revenue(w.sales, w.branches, ["branch_id", "branch_name", "state"],
                            [measure("total_revenue", MONEY, REV)])
@@ -75,12 +82,14 @@ def mart_branch_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per year, quarter and month of the calendar, in calendar order."""
     w = _w(spark, source_dir)
     return monthly_order(date_revenue(w.sales, w.calendar, ["year", "quarter", "month"],
                                       [measure("monthly_revenue", MONEY, REV)]))
 
 
 def mart_state_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per branch state: branches that sold, quantity and revenue."""
     w = _w(spark, source_dir)
     return (branch_revenue(w.sales, w.branches, ["state"],
                            [measure("total_branches", DISTINCT, "branch_id"),
@@ -89,6 +98,7 @@ def mart_state_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product category: distinct products sold, units and revenue."""
     w = _w(spark, source_dir)
     return (product_revenue(w.sales, w.products, ["category"],
                             [measure("distinct_products_sold", DISTINCT, "product_id"),
@@ -97,12 +107,14 @@ def mart_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_top_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer name with the highest spend."""
     w = _w(spark, source_dir)
     groups = customer_revenue(w.sales, w.shoppers, ["customer_name"], [measure("total_spent", MONEY, REV)])
     return top_k(groups, 1, [desc("total_spent"), asc("customer_name")])
 
 
 def mart_top10_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten customers with the highest spend, with membership."""
     w = _w(spark, source_dir)
     keys = ["customer_id", "customer_name", "membership"]
     groups = customer_revenue(w.sales, w.shoppers, keys, [measure("total_spent", MONEY, REV)])
@@ -110,6 +122,7 @@ def mart_top10_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_top10_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products with the highest revenue, with category and units sold."""
     w = _w(spark, source_dir)
     keys = ["product_id", "product_name", "category"]
     groups = product_revenue(w.sales, w.products, keys,
@@ -118,6 +131,7 @@ def mart_top10_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_branch_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every branch with sales, with city and state, by revenue."""
     w = _w(spark, source_dir)
     return (branch_revenue(w.sales, w.branches, ["branch_id", "branch_name", "city", "state"],
                            [measure("total_revenue", MONEY, REV)])
@@ -125,6 +139,7 @@ def mart_branch_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_daily_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per calendar date with sales: month, transactions, items and revenue."""
     w = _w(spark, source_dir)
     return (date_revenue(w.sales, w.calendar, ["date", "month"],
                          [measure("total_transactions", COUNT, "sale_id"), measure("items_sold", UNITS, QTY),
@@ -135,6 +150,7 @@ def mart_daily_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- star dashboard jobs --------------------------------------------------------------------
 
 def star_customer_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue per customer id, name and membership."""
     w = _w(spark, source_dir)
     return (customer_revenue(w.sales, w.shoppers, ["customer_id", "customer_name", "membership"],
                              [measure("total_units_bought", UNITS, QTY), measure("total_sales", MONEY, REV)])
@@ -142,10 +158,12 @@ def star_customer_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_product_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue per product with category and brand."""
     return mart_product_revenue(spark, source_dir)
 
 
 def star_branch_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue per branch with city and state."""
     w = _w(spark, source_dir)
     return (branch_revenue(w.sales, w.branches, ["branch_id", "branch_name", "city", "state"],
                            [measure("total_units_sold", UNITS, QTY), measure("total_revenue", MONEY, REV)])
@@ -153,6 +171,7 @@ def star_branch_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_state_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per branch state: branches that sold, units and revenue."""
     w = _w(spark, source_dir)
     return (branch_revenue(w.sales, w.branches, ["state"],
                            [measure("total_branches", DISTINCT, "branch_id"),
@@ -161,6 +180,7 @@ def star_state_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue per year and month, in calendar order."""
     w = _w(spark, source_dir)
     return monthly_order(date_revenue(w.sales, w.calendar, ["year", "month"],
                                       [measure("total_units_sold", UNITS, QTY),
@@ -168,6 +188,7 @@ def star_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_quarterly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue per year and quarter."""
     w = _w(spark, source_dir)
     return (date_revenue(w.sales, w.calendar, ["year", "quarter"],
                          [measure("total_units_sold", UNITS, QTY), measure("quarterly_revenue", MONEY, REV)])
@@ -175,6 +196,7 @@ def star_quarterly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_top10_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten customers with the highest spend, with city and membership."""
     w = _w(spark, source_dir)
     keys = ["customer_id", "customer_name", "city", "membership"]
     groups = customer_revenue(w.sales, w.shoppers, keys, [measure("total_spent", MONEY, REV)])
@@ -182,10 +204,12 @@ def star_top10_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_top10_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products with the highest revenue, with category and units sold."""
     return mart_top10_products(spark, source_dir)
 
 
 def star_top10_branches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten branches with the highest revenue, with location and manager."""
     w = _w(spark, source_dir)
     keys = ["branch_id", "branch_name", "city", "state", "manager_name"]
     groups = branch_revenue(w.sales, w.branches, keys, [measure("total_revenue", MONEY, REV)])
@@ -193,6 +217,7 @@ def star_top10_branches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per category: distinct products sold, units and revenue."""
     w = _w(spark, source_dir)
     return (product_revenue(w.sales, w.products, ["category"],
                             [measure("total_products", DISTINCT, "product_id"),
@@ -201,6 +226,7 @@ def star_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_membership_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per membership tier: customers, transactions, items, mean and total revenue."""
     w = _w(spark, source_dir)
     return (customer_revenue(w.sales, w.shoppers, ["membership"],
                              [measure("total_customers", DISTINCT, "customer_id"),
@@ -211,6 +237,7 @@ def star_membership_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_product_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per category, brand, name and price: units and revenue."""
     w = _w(spark, source_dir)
     groups = product_revenue(w.sales, w.products, ["category", "brand", "product_name", "price"],
                              [measure("total", UNITS, QTY), measure("revenue", MONEY, REV)])
@@ -220,6 +247,7 @@ def star_product_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_branch_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per region, state, city, branch and manager: invoices, items and revenue."""
     w = _w(spark, source_dir)
     return (branch_revenue(w.sales, w.branches, ["region", "state", "city", "branch_name", "manager_name"],
                            [measure("total_invoices", DISTINCT, "sale_id"), measure("items_sold", UNITS, QTY),
@@ -228,6 +256,7 @@ def star_branch_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_regional_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per branch region: branches that sold, units and revenue."""
     w = _w(spark, source_dir)
     return (branch_revenue(w.sales, w.branches, ["region"],
                            [measure("branch_count", DISTINCT, "branch_id"),
@@ -236,6 +265,7 @@ def star_regional_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_daily_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per calendar date with sales: weekday, weekend flag, transactions, units, revenue."""
     w = _w(spark, source_dir)
     return (date_revenue(w.sales, w.calendar, ["date", "day_name", "is_weekend"],
                          [measure("daily_transactions", COUNT, "sale_id"),

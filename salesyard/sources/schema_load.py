@@ -73,6 +73,7 @@ def retail_schema_load(spark: SparkSession, source_dir: str, target_dir: str | N
 
 
 def _summary_sql(parts: list[tuple[str, str, dict[str, int]]]) -> str:
+    """Reference SQL counting loaded and rejected rows per target."""
     selects = []
     for name, table, widths in parts:
         bad = " OR ".join(f"length({c}) > {w}" for c, w in widths.items()) or "FALSE"
