@@ -126,8 +126,13 @@ class VersionedTable:
         """The rows of the latest version, of ``version``, or of the version current at
         instant ``as_of``."""
         commit = self.commit_at(version, as_of)
-        # Parts written before a column was added read it as NULL.
-        return self.spark.read.option("mergeSchema", "true").parquet(*commit.parts)
+        # Each part is read with its own schema (no footer-by-footer schema merge over the
+        # whole table); a column a part lacks reads as NULL.
+        frames = [self.spark.read.parquet(part) for part in commit.parts]
+        result = frames[0]
+        for frame in frames[1:]:
+            result = result.unionByName(frame, allowMissingColumns=True)
+        return result
 
     # ---- writes ---------------------------------------------------------------------
     def _write_part(self, df: DataFrame) -> str:
