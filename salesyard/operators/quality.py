@@ -25,11 +25,13 @@ def duplicate_keys(df: DataFrame, key: str, count_col: str = "count_occurrences"
 def duplicate_keys_detail(df: DataFrame, key: str) -> DataFrame:
     """Repeated non-NULL keys with ``count_occurrences`` and ``differing``: whether the
     rows sharing the key differ in any column (identical reloads versus conflicts)."""
-    row = F.struct(*[F.col(c) for c in df.columns])
-    return (df.where(F.col(key).isNotNull()).groupBy(key)
-            .agg(F.count(F.lit(1)).cast("bigint").alias("count_occurrences"),
-                 F.count_distinct(row).alias("_versions"))
-            .where(F.col("count_occurrences") > 1)
+    repeated = duplicate_keys(df, key)
+    # Only rows of repeated keys are compared column by column; the key count above is a
+    # partial aggregate over the key alone.
+    rows = df.join(repeated.select(key), key, "left_semi")
+    versions = (rows.groupBy(key)
+                .agg(F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).alias("_versions")))
+    return (repeated.join(versions, key)
             .select(key, "count_occurrences", (F.col("_versions") > 1).alias("differing")))
 
 
