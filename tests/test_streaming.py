@@ -51,3 +51,26 @@ def test_daily_schedule_runs_at_midnight_utc():
 
     run_daily(Recorder(), runs=2, clock=lambda: now, sleep=waits.append)
     assert runs == [1, 1] and waits == [60.0, 60.0]
+
+
+def test_stream_refreshes_a_materialized_aggregate_per_batch(spark, scratch):
+    from salesyard.history.materialized import MaterializedAggregate
+
+    landing = os.path.join(scratch, "landing")
+    table = VersionedTable.create(spark, os.path.join(scratch, "sales"), sales_rows(spark))
+    aggregate = MaterializedAggregate.create(spark, os.path.join(scratch, "agg"), table.read(),
+                                             ["branch_id"], "total_amount", "total_revenue")
+    refreshed = []
+
+    def refresh(result, key):
+        aggregate.refresh(result.removed, result.added, batch_key=key)
+        refreshed.append(key)
+
+    schema = spark.createDataFrame([], STAGING).schema
+    checkpoint = os.path.join(scratch, "checkpoint")
+    for rows in ([change(1, 20251001, 2, "7.00"), change(2, 20251001, 8, "8.00")],
+                 [change(3, 20251002, 3, None), change(4, 20251002, None, "1.50")]):
+        spark.createDataFrame(rows, STAGING).write.mode("append").parquet(landing)
+        IncrementalLoad(spark, landing, table, checkpoint, schema, on_merge=refresh).run_once()
+        assert as_bag(aggregate.read().collect()) == as_bag(aggregate.recompute(table.read()).collect())
+    assert len(refreshed) == 2
