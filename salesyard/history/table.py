@@ -22,6 +22,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,17 +53,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-
-    # ---- file-system helpers --------------------------------------------------------
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs, hadoop_path
-
-    def _exists(self, path: str) -> bool:
-        fs, p = self._fs_path(path)
-        return fs.exists(p)
+        self._log: list[Commit] | None = None
 
     # ---- commit log -----------------------------------------------------------------
     @property
@@ -70,11 +61,22 @@ class VersionedTable:
         return f"{self.path}/_commits"
 
     def history(self) -> list[Commit]:
-        """All commits, oldest first.  The log holds one small row per version."""
-        if not self._exists(self._commits_dir):
-            return []
-        rows = (self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self._commits_dir}/*")
-                .orderBy("version").collect())
+        """All commits, oldest first.  The log holds one small row per version; it is read
+        once per instance and extended by this instance's own commits (one writer)."""
+        if self._log is None:
+            self._log = self._read_log()
+        return list(self._log)
+
+    def refresh(self) -> None:
+        """Forget the cached log, to see commits made through another instance."""
+        self._log = None
+
+    def _read_log(self) -> list[Commit]:
+        try:
+            rows = (self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self._commits_dir}/*")
+                    .orderBy("version").collect())
+        except AnalysisException:
+            return []           # no commit yet: the folder does not exist
         return [Commit(r["version"], _from_micros(r["committed_at_us"]), r["operation"], tuple(r["parts"]),
                        r["consumed_offset"], r["batch_key"]) for r in rows]
 
@@ -103,6 +105,8 @@ class VersionedTable:
         row = [(version, stamp, operation, parts, consumed_offset, batch_key)]
         (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
          .write.mode("errorifexists").parquet(f"{self._commits_dir}/v{version:012d}"))
+        self._log = self.history() + [Commit(version, _from_micros(stamp), operation, tuple(parts),
+                                             consumed_offset, batch_key)]
         return version
 
     # ---- reads ----------------------------------------------------------------------
