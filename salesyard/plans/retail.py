@@ -87,7 +87,7 @@ def above_average_customers(sales: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Customers whose total exceeds the mean customer total.
 
     ``total > sum / n`` is tested as ``total * n > sum``, exact in decimals, so a total
-    that the rounded mean would misplace is still judged right.
+    that the rounded mean would misplace is still classified correctly.
     """
     groups = revenue_by(sales, "customer_id", shoppers, ["customer_id", "customer_name"], "total_spent")
     threshold = groups.agg(F.struct(F.sum("total_spent").alias("total"), F.count("total_spent").alias("n"))).scalar()
