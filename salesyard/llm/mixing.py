@@ -20,9 +20,9 @@ from .columns import stored
 
 BLOCK_ROWS = 16
 PERIOD_SLOTS = 100
-# Rows of a source that one task numbers.
-RANGE_ROWS = 50_000
-# Patterns are broadcast up to this many rows, about 50 MB; that is some thousand sources.
+# Rows of a source that are numbered together.
+RANGE_ROWS = 4096
+# Tables with a row per source or slot are broadcast up to this many rows, about 50 MB.
 BROADCAST_ROWS = 500_000
 
 
@@ -96,6 +96,11 @@ def period_patterns(blocks: DataFrame) -> DataFrame:
             .select("o.*", "first_period", "end_period", "period_slots", "before"))
 
 
+def _small(table: DataFrame) -> DataFrame:
+    """``table``, to be broadcast if it is as small as expected."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def mix_sources(docs: DataFrame, weights: DataFrame, source: str = "source", key: str = "doc_id",
                 block_rows: int = BLOCK_ROWS, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Add ``mix_block`` (slot in the whole mix) and ``mix_offset`` (place in the block); order by both.
@@ -110,9 +115,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, source: str = "source", key
     kept = [c for c in docs.columns if c not in ("mix_block", "mix_offset")]
     hashed = F.xxhash64(F.col(f"`{key}`"))
     rows = docs.select(*[F.col(f"`{c}`") for c in kept], name.alias("__source"), hashed.alias("__shuffle"))
-    total = docs.count()
-    ranges = max(1, -(-total // range_rows))
-    rows = rows.withColumn("__range", F.pmod(F.shiftright("__shuffle", 20), F.lit(ranges)))
+    ranges = stored(rows.groupBy("__source").agg(F.ceil(F.count("*") / range_rows).alias("__ranges")), "sources")
+    rows = (rows.join(_small(ranges), "__source")
+            .withColumn("__range", F.pmod(F.shiftright("__shuffle", 20), "__ranges")).drop("__ranges"))
     sizes = rows.groupBy("__source", "__range").agg(F.count("*").alias("rows"))
     sizes = stored(sizes, "source-ranges")
     earlier = Window.partitionBy("__source").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
@@ -129,10 +134,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, source: str = "source", key
                 .withColumn("__row", row).withColumn("__block", F.floor(F.col("__row") / block_rows))
                 .withColumn("nth", (F.col("__block") % F.col("__weight")).cast("int"))
                 .withColumn("__period", F.floor(F.col("__block") / F.col("__weight"))))
-    if patterns.count() <= BROADCAST_ROWS:
-        patterns = F.broadcast(patterns)
     in_span = (F.col("__period") >= F.col("first_period")) & (F.col("__period") < F.col("end_period"))
     slot = F.col("before") + (F.col("__period") - F.col("first_period")) * F.col("period_slots") + F.col("slot")
-    return (numbered.join(patterns, ["__source", "nth"]).where(in_span)
+    return (numbered.join(_small(patterns), ["__source", "nth"]).where(in_span)
             .select(*[F.col(f"`{c}`") for c in kept], slot.alias("mix_block"),
                     (F.col("__row") % block_rows).cast("int").alias("mix_offset")))
