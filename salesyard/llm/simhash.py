@@ -191,8 +191,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
                     "fingerprint-groups")
     linked = linked_fingerprints(groups, distance)
     rooted = groups.join(linked, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    heads = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    members = stored(rooted.join(heads, "root").select("fingerprint", "copies", "component_id"), "components")
+    heads = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"), F.count("*").alias("prints"))
+    members = attach(rooted, heads, "root", "prints", F.xxhash64("fingerprint"))
+    members = stored(members.select("fingerprint", "copies", "component_id"), "components")
     named = attach(rows, members, "fingerprint", "copies", F.xxhash64("doc"))
     return named.select(F.col("doc").alias(key), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         "component_id")
