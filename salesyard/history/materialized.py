@@ -1,21 +1,21 @@
 """A stored aggregate kept equal to a recompute as its base table changes.
 
-The aggregate stores, per group, the money total plus two counts: rows in the group and
-rows with a non-NULL amount.  A refresh aggregates the signed delta of one merge (replaced
-rows -1, new rows +1) and adds it to the stored values with a full outer join.  A group
-whose row count reaches 0 disappears; a group whose amounts are all NULL shows a NULL
-total, as a recompute would.  The delta holds only changed rows, so a refresh costs in
-proportion to the change, not to the table.
+The aggregate stores signed rows per group: a money total, a count of rows and a count of
+non-NULL amounts.  Each refresh appends what one merge removed (negative) and added
+(positive), so it writes in proportion to the change.  A read sums them up: a group whose
+rows come to 0 has no row, and one whose amounts are all NULL shows a NULL total, as a
+recompute would.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.measures import MONEY_TOTAL
+from .merge import APPLIED, KEY, SEQ, with_applied
 from .table import VersionedTable
 
 ROWS = "_rows"
@@ -31,23 +31,42 @@ def aggregate_state(rows: DataFrame, keys: Sequence[str], value: str, out: str,
         (F.count(value) * s).cast("bigint").alias(AMOUNTS))
 
 
-def apply_delta(state: DataFrame, removed: DataFrame, added: DataFrame, keys: Sequence[str],
-                value: str, out: str) -> DataFrame:
-    """Stored state plus the signed aggregate of one change; empty groups drop."""
-    delta = (aggregate_state(removed, keys, value, out, -1)
-             .unionByName(aggregate_state(added, keys, value, out, 1))
-             .groupBy(*keys).agg(F.sum(out).alias("_d_total"), F.sum(ROWS).alias("_d_rows"),
-                                 F.sum(AMOUNTS).alias("_d_amounts")))
-    condition = None
-    for k in keys:
-        c = state[k].eqNullSafe(delta[k])
-        condition = c if condition is None else condition & c
-    merged = state.join(delta, condition, "full_outer")
-    key_cols = [F.coalesce(state[k], delta[k]).alias(k) for k in keys]
-    total = (F.coalesce(state[out], F.lit(0)) + F.coalesce(F.col("_d_total"), F.lit(0))).cast(MONEY_TOTAL)
-    rows = (F.coalesce(state[ROWS], F.lit(0)) + F.coalesce(F.col("_d_rows"), F.lit(0))).cast("bigint")
-    amounts = (F.coalesce(state[AMOUNTS], F.lit(0)) + F.coalesce(F.col("_d_amounts"), F.lit(0))).cast("bigint")
-    return merged.select(*key_cols, total.alias(out), rows.alias(ROWS), amounts.alias(AMOUNTS)).where(F.col(ROWS) > 0)
+def merge_deltas(target: DataFrame, feed: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
+    """What merging each batch of ``feed`` in turn changes in the aggregate: signed rows per ``batch_id``.
+
+    Equals refreshing batch by batch, but reads ``target`` once for all of them: each change
+    replaces the sale's previous image or, the first time, its rows in ``target``.
+    """
+    columns = [*keys, value]
+    current = with_applied(target)
+    image = F.struct(F.col(SEQ), *[F.col(c) for c in columns])
+    images = feed.where(F.col(KEY).isNotNull()).groupBy(KEY, "batch_id").agg(F.max(image).alias("image"))
+    changed = current.join(images.select(KEY).distinct(), KEY, "left_semi")
+    copies = changed.groupBy(KEY).agg(F.count("*").alias("copies"), F.max(APPLIED).alias("applied"))
+    before = Window.partitionBy(KEY).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    steps = (images.join(copies, KEY, "left")
+             .where(F.col("applied").isNull() | (F.col(f"image.{SEQ}") > F.col("applied")))
+             .withColumn("earlier", F.max("image").over(before))
+             .where(F.col("earlier").isNull() | (F.col(f"image.{SEQ}") > F.col(f"earlier.{SEQ}")))
+             .withColumn("times", F.coalesce("copies", F.lit(1))))
+    fresh = feed.where(F.col(KEY).isNull()).groupBy(SEQ).agg(F.min("batch_id").alias("batch_id"),
+                                                             F.first(F.struct(*columns)).alias("row"))
+    known = current.where(F.col(KEY).isNull() & F.col(APPLIED).isNotNull()).select(F.col(APPLIED).alias(SEQ))
+    events = [
+        steps.select("batch_id", "times", *[F.col(f"image.{c}").alias(c) for c in columns]),
+        steps.where("earlier is not null").select(
+            "batch_id", (-F.col("times")).alias("times"), *[F.col(f"earlier.{c}").alias(c) for c in columns]),
+        changed.join(steps.where("earlier is null").select(KEY, "batch_id"), KEY).select(
+            "batch_id", F.lit(-1).cast("bigint").alias("times"), *columns),
+        fresh.join(known, SEQ, "left_anti").select("batch_id", F.lit(1).cast("bigint").alias("times"), "row.*"),
+    ]
+    rows = events[0]
+    for more in events[1:]:
+        rows = rows.unionByName(more)
+    return rows.groupBy("batch_id", *keys).agg(
+        F.coalesce(F.sum(F.col(value) * F.col("times")), F.lit(0)).cast(MONEY_TOTAL).alias(out),
+        F.sum("times").alias(ROWS),
+        F.coalesce(F.sum(F.when(F.col(value).isNotNull(), F.col("times"))), F.lit(0)).alias(AMOUNTS))
 
 
 def present(state: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
@@ -68,11 +87,26 @@ class MaterializedAggregate:
         return cls(VersionedTable.create(spark, path, state, "materialize"), keys, value, out)
 
     def refresh(self, removed: DataFrame, added: DataFrame, batch_key: str | None = None) -> int:
-        state = apply_delta(self.table.read(), removed, added, self.keys, self.value, self.out)
-        return self.table.overwrite(state, "refresh", batch_key=batch_key)
+        """Apply one merge; a merge whose ``batch_key`` was applied before changes nothing."""
+        if batch_key is not None and self.table.has_batch(batch_key):
+            return self.table.version()
+        delta = (aggregate_state(removed, self.keys, self.value, self.out, -1)
+                 .unionByName(aggregate_state(added, self.keys, self.value, self.out, 1)))
+        return self.table.append(delta, "refresh", batch_key=batch_key)
+
+    def refresh_each(self, target: DataFrame, feed: DataFrame) -> list[int]:
+        """Refresh after every batch of ``feed`` that is merged into ``target``: one version per batch."""
+        deltas = merge_deltas(target, feed, self.keys, self.value, self.out)
+        # A batch without an effect still gets its version.
+        none = feed.select("batch_id").distinct().select("batch_id", *[
+            F.lit(0 if c in (self.out, ROWS, AMOUNTS) else None).cast(t).alias(c)
+            for c, t in deltas.dtypes if c != "batch_id"])
+        return self.table.append_each(deltas.unionByName(none), "batch_id", "refresh")
 
     def read(self, version: int | None = None) -> DataFrame:
-        return present(self.table.read(version=version), self.keys, self.out)
+        state = self.table.read(version=version).groupBy(*self.keys).agg(
+            *[F.sum(c).alias(c) for c in (self.out, ROWS, AMOUNTS)]).where(F.col(ROWS) > 0)
+        return present(state, self.keys, self.out)
 
     def recompute(self, base: DataFrame) -> DataFrame:
         """What the aggregate must equal for ``base``."""

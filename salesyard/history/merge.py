@@ -33,6 +33,7 @@ SEQ = "change_seq"
 APPLIED = "_applied_seq"
 # Columns a sale image carries; date_id is derived from sale_date.
 IMAGE_VALUES = ["customer_id", "product_id", "branch_id", "quantity", "sale_date", "total_amount"]
+CHANGE_COLUMNS = [KEY, SEQ, *IMAGE_VALUES]
 
 
 @dataclass
@@ -55,11 +56,11 @@ def latest_images(changes: DataFrame, values: Sequence[str] = IMAGE_VALUES) -> D
     """Per non-NULL key, the image with the highest change sequence.
 
     ``max_by`` is a partial aggregate: each task keeps one candidate per key before the
-    shuffle, so a key changed many times costs one row per task.
+    shuffle, so a key changed many times costs one row per task.  One per column, rather
+    than one of a struct, lets Spark aggregate by hash.
     """
     return (changes.where(F.col(KEY).isNotNull())
-            .groupBy(KEY).agg(F.max_by(F.struct(SEQ, *values), F.col(SEQ)).alias("_image"))
-            .select(KEY, "_image.*"))
+            .groupBy(KEY).agg(F.max(SEQ).alias(SEQ), *[F.max_by(v, SEQ).alias(v) for v in values]))
 
 
 def keyless_changes(changes: DataFrame, values: Sequence[str] = IMAGE_VALUES) -> DataFrame:

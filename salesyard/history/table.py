@@ -1,37 +1,43 @@
-"""A versioned table on plain Parquet.
+"""A versioned sales table on plain Parquet.
 
 Layout under the table folder::
 
-    _commits/v<version>/   one small Parquet file per commit: version, committed_at_us,
-                           operation, parts, consumed_offset, batch_key
-    parts/<version>-<id>/  immutable Parquet data written by that version
+    _commits/<id>/   a small Parquet file with one row per version it adds
+    parts/<id>/      immutable rows written by a version
+    changes/<id>/    immutable sale images that a version merges
 
-A version's rows are the union of the parts its commit lists.  An overwrite (merge,
-delete) lists one new part; an append lists the previous parts plus a new one; a clone
-starts with the source's parts of a pinned version and then writes its own.  Parts are
-never rewritten or removed, so every committed version stays readable.
+A version's rows are its parts with its changes applied on read.  A merge therefore writes
+only the changes, and since their order doesn't matter (see ``history.merge``) any number of
+them is applied in one join.  ``fold`` writes the merged rows as a new part when reads should
+no longer pay for that.  Nothing is rewritten or removed, so every version stays readable.
 
-A commit is written only after its data is complete, and a commit folder that already
-exists is never replaced, so a replayed job that finds its ``batch_key`` committed writes
-nothing.  One writer per table is assumed.
+A commit says what its version adds to the one before, so the log grows by one short row per
+version.  It is written only after the data is complete, and a commit that exists is never
+replaced: a replayed job that finds its ``batch_key`` committed writes nothing.  One writer
+per table is assumed.
 """
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .merge import CHANGE_COLUMNS, SEQ, merge_changes
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("committed_at_us", T.LongType(), False),
     T.StructField("operation", T.StringType(), False),
+    T.StructField("replaces", T.BooleanType(), False),
     T.StructField("parts", T.ArrayType(T.StringType()), False),
+    T.StructField("changes", T.ArrayType(T.StringType()), False),
+    T.StructField("files_until_us", T.LongType(), True),
     T.StructField("consumed_offset", T.LongType(), True),
     T.StructField("batch_key", T.StringType(), True),
 ])
@@ -39,12 +45,26 @@ COMMIT_SCHEMA = T.StructType([
 
 @dataclass(frozen=True)
 class Commit:
+    """One version: the parts and changes it adds, or starts afresh with if it ``replaces``.
+
+    ``files_until`` bounds the files of its parts by modification time; it pins a folder that
+    others go on writing to.
+    """
+
     version: int
     committed_at: datetime  # UTC
     operation: str
-    parts: tuple[str, ...]
-    consumed_offset: int | None
-    batch_key: str | None
+    replaces: bool = False
+    parts: tuple[str, ...] = ()
+    changes: tuple[str, ...] = ()
+    files_until: datetime | None = None
+    consumed_offset: int | None = None
+    batch_key: str | None = None
+
+    def row(self) -> tuple:
+        return (self.version, _to_micros(self.committed_at), self.operation, self.replaces, list(self.parts),
+                list(self.changes), None if self.files_until is None else _to_micros(self.files_until),
+                self.consumed_offset, self.batch_key)
 
 
 class VersionedTable:
@@ -75,9 +95,13 @@ class VersionedTable:
         try:
             rows = (self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self._commits_dir}/*")
                     .orderBy("version").collect())
-        except AnalysisException:
-            return []           # no commit yet: the folder does not exist
-        return [Commit(r["version"], _from_micros(r["committed_at_us"]), r["operation"], tuple(r["parts"]),
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        return [Commit(r["version"], _from_micros(r["committed_at_us"]), r["operation"], r["replaces"],
+                       tuple(r["parts"]), tuple(r["changes"]),
+                       None if r["files_until_us"] is None else _from_micros(r["files_until_us"]),
                        r["consumed_offset"], r["batch_key"]) for r in rows]
 
     def latest(self) -> Commit | None:
@@ -98,17 +122,18 @@ class VersionedTable:
                 return commit.consumed_offset
         return None
 
-    def _commit(self, operation: str, parts: list[str], consumed_offset: int | None = None,
-                batch_key: str | None = None, committed_at: datetime | None = None) -> int:
+    def _commit(self, operation: str, **details) -> int:
+        """Add one version; returns its number."""
         version = (self.version() or 0) + 1
-        stamp = _to_micros(committed_at or datetime.now(timezone.utc))
-        row = [(version, stamp, operation, parts, consumed_offset, batch_key)]
-        (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").parquet(f"{self._commits_dir}/v{version:012d}"))
-        self._log = self.history() + [Commit(version, _from_micros(stamp), operation, tuple(parts),
-                                             consumed_offset, batch_key)]
+        self._write_log([Commit(version, datetime.now(timezone.utc), operation, **details)])
         return version
 
+    def _write_log(self, commits: list[Commit]) -> None:
+        """Add versions in one write: either all of them exist afterwards, or none."""
+        (self.spark.createDataFrame([c.row() for c in commits], COMMIT_SCHEMA).coalesce(1)
+         .write.mode("errorifexists").parquet(f"{self._commits_dir}/v{commits[0].version:012d}"))
+        self._log = self.history() + commits
+
     # ---- reads ----------------------------------------------------------------------
     def commit_at(self, version: int | None = None, as_of: datetime | None = None) -> Commit:
         log = self.history()
@@ -126,37 +151,92 @@ class VersionedTable:
             return earlier[-1]
         return log[-1]
 
+    def _contents(self, version: int) -> list[Commit]:
+        """The commits that make up ``version``: the last that starts afresh, and all since."""
+        log = [c for c in self.history() if c.version <= version]
+        start = max((i for i, c in enumerate(log) if c.replaces), default=0)
+        return log[start:]
+
     def read(self, version: int | None = None, as_of: datetime | None = None) -> DataFrame:
         """The rows of the latest version, of ``version``, or of the version current at
         instant ``as_of``."""
-        commit = self.commit_at(version, as_of)
-        # Each part is read with its own schema (no footer-by-footer schema merge over the
-        # whole table); a column a part lacks reads as NULL.
-        frames = [self.spark.read.parquet(part) for part in commit.parts]
+        commits = self._contents(self.commit_at(version, as_of).version)
+        # Parts written together are read together; others with their own schema, where a
+        # column that a part lacks reads as NULL.
+        written: dict[str, list[tuple[str, datetime | None]]] = {}
+        for commit in commits:
+            for part in commit.parts:
+                written.setdefault(part.split("/_by=")[0], []).append((part, commit.files_until))
+        frames = [self._read_parts([p for p, _ in parts], parts[0][1]) for parts in written.values()]
         result = frames[0]
         for frame in frames[1:]:
             result = result.unionByName(frame, allowMissingColumns=True)
-        return result
+        changes = [path for commit in commits for path in commit.changes]
+        return merge_changes(result, self.spark.read.parquet(*changes)).table if changes else result
+
+    def _read_parts(self, paths: list[str], until: datetime | None) -> DataFrame:
+        rows = self.spark.read.parquet(*paths)
+        return rows if until is None else rows.where(F.col("_metadata.file_modification_time") <= F.lit(until))
 
     # ---- writes ---------------------------------------------------------------------
+    def _new_folder(self, kind: str) -> str:
+        return f"{self.path}/{kind}/{(self.version() or 0) + 1:012d}-{uuid.uuid4().hex[:12]}"
+
     def _write_part(self, df: DataFrame) -> str:
-        part = f"{self.path}/parts/{(self.version() or 0) + 1:012d}-{uuid.uuid4().hex[:12]}"
+        part = self._new_folder("parts")
         df.write.mode("errorifexists").parquet(part)
         return part
 
     def overwrite(self, df: DataFrame, operation: str, consumed_offset: int | None = None,
                   batch_key: str | None = None) -> int:
         """Commit ``df`` as the whole next version."""
-        part = self._write_part(df)
-        return self._commit(operation, [part], consumed_offset, batch_key)
+        return self._commit(operation, replaces=True, parts=(self._write_part(df),),
+                            consumed_offset=consumed_offset, batch_key=batch_key)
 
-    def append(self, df: DataFrame, operation: str = "append", consumed_offset: int | None = None,
-               batch_key: str | None = None) -> int:
-        """Commit the current rows plus ``df``; existing parts are referenced, not copied."""
-        current = self.latest()
-        previous = list(current.parts) if current else []
-        part = self._write_part(df)
-        return self._commit(operation, previous + [part], consumed_offset, batch_key)
+    def append(self, df: DataFrame, operation: str = "append", batch_key: str | None = None) -> int:
+        """Commit the current rows plus ``df``; existing parts are referenced, not copied.
+
+        Merged changes are folded in first, since they must not touch the new rows.
+        """
+        if self.version() and any(c.changes for c in self._contents(self.version())):
+            self.fold()
+        return self._commit(operation, parts=(self._write_part(df),), batch_key=batch_key)
+
+    def append_each(self, df: DataFrame, by: str, operation: str = "append") -> list[int]:
+        """Append the rows of each value of ``by`` as a version of its own, in ascending order.
+
+        All are written in one job.  Returns the values, which must be few (batches, not rows).
+        """
+        return self._write_each(df, by, operation, "parts", offsets=False)
+
+    def merge(self, changes: DataFrame, consumed_offset: int | None = None, batch_key: str | None = None,
+              operation: str = "merge") -> int:
+        """Commit the upsert of ``changes`` (staging rows); only they are written."""
+        path = self._new_folder("changes")
+        changes.select(*CHANGE_COLUMNS).dropDuplicates([SEQ]).write.mode("errorifexists").parquet(path)
+        return self._commit(operation, changes=(path,), consumed_offset=consumed_offset, batch_key=batch_key)
+
+    def merge_each(self, changes: DataFrame, by: str = "batch_id") -> list[int]:
+        """Merge each batch of ``changes`` as a version of its own that stores its offset; see ``append_each``."""
+        return self._write_each(changes.select(*CHANGE_COLUMNS, by).dropDuplicates([SEQ, by]), by, "merge",
+                                "changes", offsets=True)
+
+    def _write_each(self, df: DataFrame, by: str, operation: str, kind: str, offsets: bool) -> list[int]:
+        folder = self._new_folder(kind)
+        # Rebalancing gathers a small batch in one file and splits a large one.
+        df.withColumn("_by", F.col(by)).hint("rebalance", "_by").write.mode("errorifexists").partitionBy("_by").parquet(folder)
+        values = sorted(r[0] for r in self.spark.read.parquet(folder).select(by).distinct().collect())
+        first, now = (self.version() or 0) + 1, datetime.now(timezone.utc)
+        commits = [Commit(first + i, now + timedelta(microseconds=i), operation,
+                          **{kind: (f"{folder}/_by={value}",)}, consumed_offset=value if offsets else None)
+                   for i, value in enumerate(values)]
+        if commits:
+            self._write_log(commits)
+        return values
+
+    def fold(self) -> int:
+        """Write the current rows, changes applied, as the next version's only part."""
+        return self.overwrite(self.read(), "fold")
 
     def delete_where(self, predicate) -> int:
         """Commit the rows for which ``predicate`` is not true (a NULL keeps the row)."""
@@ -172,24 +252,32 @@ class VersionedTable:
     def clone(self, path: str, version: int | None = None) -> "VersionedTable":
         """A writable copy of ``version`` (default latest) at ``path``.
 
-        The clone's first version lists the source's parts, so nothing is copied; later
+        The clone lists the source's parts and changes, so nothing is copied; later
         writes on either side create parts only that side's commits reference.
         """
         source = self.commit_at(version)
         target = VersionedTable(self.spark, path)
         if target.version() is not None:
             raise ValueError(f"{path} already holds a table")
-        target._commit(f"clone of {self.path}@{source.version}", list(source.parts))
+        operation, now = f"clone of {self.path}@{source.version}", datetime.now(timezone.utc)
+        # A clone takes over the commits that make up the version, each with its own parts.
+        target._write_log([Commit(i, now, operation, i == 1, c.parts, c.changes, c.files_until, c.consumed_offset)
+                           for i, c in enumerate(self._contents(source.version), 1)])
         return target
 
     @classmethod
-    def adopt(cls, spark: SparkSession, path: str, source_paths: list[str],
-              operation: str = "adopt") -> "VersionedTable":
-        """A table whose first version is existing Parquet data, referenced in place."""
+    def adopt(cls, spark: SparkSession, path: str, source_path: str, operation: str = "adopt") -> "VersionedTable":
+        """A table whose first version is existing Parquet data, referenced in place.
+
+        The version consists of the files that exist now; files added to the folder later
+        don't show in it.
+        """
         table = cls(spark, path)
         if table.version() is not None:
             raise ValueError(f"{path} already holds a table")
-        table._commit(operation, list(source_paths))
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_path)
+        newest = files.agg(F.unix_micros(F.max("modificationTime"))).first()[0]
+        table._commit(operation, replaces=True, parts=(source_path,), files_until=_from_micros(newest))
         return table
 
     @classmethod
@@ -212,5 +300,4 @@ def _to_micros(instant: datetime) -> int:
 
 
 def _from_micros(micros: int) -> datetime:
-    from datetime import timedelta
     return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import month_start
@@ -21,7 +21,7 @@ from ..operators.joins import missing_from
 from ..operators.ordering import running_total
 from ..history.feed import pending_changes, sales_as_of_batch as replay_to_batch
 from ..history.feed import sales_as_of_instant
-from ..history.materialized import MaterializedAggregate
+from ..history.materialized import ROWS, MaterializedAggregate, merge_deltas
 from ..history.merge import merge_changes, visible
 from ..history.table import VersionedTable
 from ..session import new_work_dir
@@ -42,7 +42,7 @@ CUSTOMER_REVENUE_VIEW = "incr_customer_revenue"
 def _sales_table(spark: SparkSession, source_dir: str, label: str) -> VersionedTable:
     """A versioned sales table whose first version is the stored fact, referenced in place."""
     path = f"{source_dir.rstrip('/')}/{SALES}.parquet"
-    return VersionedTable.adopt(spark, new_work_dir(spark, label), [path], "load store_sales")
+    return VersionedTable.adopt(spark, new_work_dir(spark, label), path, "create")
 
 
 def merged_sales(sales: DataFrame, feed: DataFrame) -> DataFrame:
@@ -58,8 +58,7 @@ def merge_pending(table: VersionedTable, feed: DataFrame) -> int | None:
     last = pending.agg(F.max("batch_id").alias("b")).collect()[0]["b"]
     if last is None:
         return None
-    result = merge_changes(table.read(), pending)
-    return table.overwrite(result.table, "merge", consumed_offset=int(last))
+    return table.merge(pending, consumed_offset=int(last))
 
 
 # ---- change-data jobs -------------------------------------------------------------------------
@@ -73,9 +72,7 @@ def sales_merge_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert every staged image into the sales table, committed as a new version."""
     w = Warehouse(spark, source_dir)
     table = _sales_table(spark, source_dir, "sales-merge")
-    result = merge_changes(table.read(), w.staging)
-    table.overwrite(result.table, "merge",
-                    consumed_offset=w.staging.agg(F.max("batch_id")).collect()[0][0])
+    table.merge(w.staging, consumed_offset=w.staging.agg(F.max("batch_id")).collect()[0][0])
     return visible(table.read())
 
 
@@ -84,8 +81,7 @@ def sales_merge_from_feed(spark: SparkSession, source_dir: str, consumed: int =
     then run again to show that a rerun finds nothing to apply."""
     w = Warehouse(spark, source_dir)
     table = _sales_table(spark, source_dir, "sales-feed")
-    start = merge_changes(table.read(), w.staging.where(F.col("batch_id") <= consumed))
-    table.overwrite(start.table, "merge", consumed_offset=consumed)
+    table.merge(w.staging.where(F.col("batch_id") <= consumed), consumed_offset=consumed)
     merge_pending(table, w.staging)
     merge_pending(table, w.staging)
     return visible(table.read())
@@ -139,34 +135,38 @@ def new_sales_count(spark: SparkSession, source_dir: str) -> DataFrame:
     return added.agg(F.count(F.lit(1)).cast("bigint").alias("total_newly_inserted_records"))
 
 
-def feed_slices(feed: DataFrame, batches_per_merge: int) -> list[tuple[int, int]]:
-    """Consecutive ranges of landing batches, ``batches_per_merge`` batches each.
-
-    Only the distinct batch ids (one per landing day) reach the driver.
-    """
-    ids = sorted(r[0] for r in feed.select("batch_id").distinct().collect())
-    return [(ids[i], ids[min(i + batches_per_merge, len(ids)) - 1])
-            for i in range(0, len(ids), batches_per_merge)]
-
-
-def maintain_branch_revenue(spark: SparkSession, source_dir: str, batches_per_merge: int = 31
-                            ) -> tuple[VersionedTable, MaterializedAggregate]:
-    """Merge the feed slice by slice and refresh the stored revenue per branch after each
-    merge from that merge's replaced and added rows."""
+def maintain_branch_revenue(spark: SparkSession, source_dir: str) -> tuple[VersionedTable, MaterializedAggregate]:
+    """Merge every landing batch of the feed as a version of its own, and refresh the stored
+    revenue per branch after each, so both have one version per batch."""
     w = Warehouse(spark, source_dir)
     table = _sales_table(spark, source_dir, "sales-mv")
-    aggregate = MaterializedAggregate.create(spark, new_work_dir(spark, "branch-revenue"), table.read(),
+    before = table.read()
+    aggregate = MaterializedAggregate.create(spark, new_work_dir(spark, "branch-revenue"), before,
                                              ["branch_id"], "total_amount", "total_revenue")
-    for first, last in feed_slices(w.staging, batches_per_merge):
-        batch = w.staging.where(F.col("batch_id").between(first, last))
-        result = merge_changes(table.read(), batch)
-        table.overwrite(result.table, "merge", consumed_offset=last)
-        # The delta is planned over the previous version's immutable parts, so evaluating
-        # it after the commit yields exactly the rows this merge replaced and added.
-        aggregate.refresh(result.removed, result.added, batch_key=f"{first}-{last}")
+    table.merge_each(w.staging)
+    aggregate.refresh_each(before, w.staging)
     return table, aggregate
 
 
+def sales_table_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of the sales table when each landing batch is merged on its own: what
+    made it, the batch it consumed, and its number of rows."""
+    w = Warehouse(spark, source_dir)
+    table = _sales_table(spark, source_dir, "sales-history")
+    before = table.read()
+    table.merge_each(w.staging)
+    log = spark.createDataFrame([(c.version, c.operation, c.consumed_offset) for c in table.history()],
+                                "version bigint, operation string, consumed_batch bigint")
+    grown = merge_deltas(before, w.staging, [], "total_amount", "total").select(
+        F.col("batch_id").alias("consumed_batch"), F.col(ROWS).alias("rows"))
+    created = before.agg(F.count("*")).scalar()
+    # One row per version, so one task holds them.
+    running = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
+    return log.join(grown, "consumed_batch", "left").select(
+        "version", "operation", "consumed_batch",
+        (created + F.coalesce(F.sum("rows").over(running), F.lit(0))).alias("row_count"))
+
+
 def branch_revenue_materialized(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored revenue per branch after the whole feed has been merged."""
     _, aggregate = maintain_branch_revenue(spark, source_dir)
@@ -381,3 +381,18 @@ SELECT b.branch_name, b.state, a.total_revenue
 FROM (SELECT branch_id, {_S} AS total_revenue FROM merged s GROUP BY branch_id) a
 JOIN branches b ON a.branch_id = b.branch_id
 """
+
+SALES_TABLE_HISTORY_SQL = """
+WITH batches AS (SELECT DISTINCT batch_id FROM sales_staging),
+added AS (
+    SELECT MIN(batch_id) AS batch_id FROM sales_staging s
+    WHERE sale_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM store_sales t WHERE t.sale_id = s.sale_id)
+    GROUP BY sale_id
+    UNION ALL
+    SELECT MIN(batch_id) FROM sales_staging WHERE sale_id IS NULL GROUP BY change_seq)
+SELECT 1 AS version, 'create' AS operation, NULL AS consumed_batch, (SELECT COUNT(*) FROM store_sales) AS row_count
+UNION ALL
+SELECT 1 + ROW_NUMBER() OVER (ORDER BY batch_id), 'merge', batch_id,
+       (SELECT COUNT(*) FROM store_sales) + (SELECT COUNT(*) FROM added a WHERE a.batch_id <= b.batch_id)
+FROM batches b
+"""

@@ -47,21 +47,28 @@ class IncrementalLoad:
         return f"{self.checkpoint_dir}#{batch_id}"
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> bool:
-        """Merge one micro-batch; returns whether a version was written."""
+        """Merge one micro-batch; returns whether a version was written.
+
+        ``on_merge`` runs for a replayed batch too, with the same rows as the first time, since
+        the job may have stopped between the commit and it.  It decides by the batch's key
+        whether its own work is done.
+        """
         key = self.batch_key(batch_id)
-        if self.table.has_batch(key):
+        merged = next((c for c in self.table.history() if c.batch_key == key), None)
+        if merged is not None and self.on_merge is None:
             return False
-        # The batch is read twice (its offset, then the merge); keep it for the second read.
+        # The batch is read up to three times (its offset, the merge, the replaced rows).
         batch = batch.persist()
         try:
             last = batch.agg(F.max("batch_id")).collect()[0][0]
             if last is None:
                 return False
-            result = merge_changes(self.table.read(), batch)
-            self.table.overwrite(result.table, "streaming merge", consumed_offset=int(last), batch_key=key)
+            before = merged.version - 1 if merged else self.table.version()
+            if merged is None:
+                self.table.merge(batch, consumed_offset=int(last), batch_key=key, operation="streaming merge")
             if self.on_merge is not None:
-                self.on_merge(result, key)
-            return True
+                self.on_merge(merge_changes(self.table.read(version=before), batch), key)
+            return merged is None
         finally:
             batch.unpersist()
 
