@@ -74,6 +74,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._log: list[Commit] | None = None
+        self._view: str | None = None
 
     # ---- commit log -----------------------------------------------------------------
     @property
@@ -133,6 +134,8 @@ class VersionedTable:
         (self.spark.createDataFrame([c.row() for c in commits], COMMIT_SCHEMA).coalesce(1)
          .write.mode("errorifexists").parquet(f"{self._commits_dir}/v{commits[0].version:012d}"))
         self._log = self.history() + commits
+        if self._view:
+            self.publish(self._view)
 
     # ---- reads ----------------------------------------------------------------------
     def commit_at(self, version: int | None = None, as_of: datetime | None = None) -> Commit:
@@ -178,6 +181,11 @@ class VersionedTable:
         rows = self.spark.read.parquet(*paths)
         return rows if until is None else rows.where(F.col("_metadata.file_modification_time") <= F.lit(until))
 
+    def publish(self, view: str) -> None:
+        """Serve the latest version as the temporary view ``view``, from now on after every commit."""
+        self._view = view
+        self.read().createOrReplaceTempView(view)
+
     # ---- writes ---------------------------------------------------------------------
     def _new_folder(self, kind: str) -> str:
         return f"{self.path}/{kind}/{(self.version() or 0) + 1:012d}-{uuid.uuid4().hex[:12]}"

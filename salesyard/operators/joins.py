@@ -29,5 +29,8 @@ def missing_from(df: DataFrame, column: str, other: DataFrame, other_column: str
     This is ``LEFT JOIN ... WHERE other.key IS NULL``: a NULL key is always missing, and a
     key repeated in ``other`` never multiplies the rows.
     """
-    keys = other.select(F.col(other_column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    return df.join(keys, df[column] == keys["_k"], "left_anti")
+    keys = other.select(F.lit(False).alias("_none"), F.col(other_column).alias("_k")).where("_k is not null").distinct()
+    # A NULL key can't match, so its rows needn't meet in one task: they are spread by content.
+    none = df[column].isNull()
+    key = F.when(none, F.xxhash64(*df.columns).cast(df.schema[column].dataType)).otherwise(df[column])
+    return df.join(keys, (none == keys["_none"]) & (key == keys["_k"]), "left_anti")

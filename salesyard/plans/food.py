@@ -15,12 +15,22 @@ from ..functions.measures import money_total
 from ..functions.names import full_name
 from ..operators.aggregate import asc, desc, pre_aggregate, recount, top_k
 from ..sources.tables import Warehouse
+from .views import create_view
 
 CUSTOMER_SPEND_VIEW = "food_customer_spend"
 CUSTOMER_SALES_VIEW = "food_customer_sales"
 # Orders placed after this day are listed by the after-date report.
 DEFAULT_CUTOFF = "2025-12-01"
 
+# Orders are added up per customer before they meet the customer table.
+CUSTOMER_SPEND_VIEW_TEXT = """
+SELECT o.customer_id, concat(s.first_name, ' ', s.last_name) AS {name},
+       CAST(SUM(o.total_amount) AS DECIMAL(20,2)) AS {total}
+FROM (SELECT customer_id, SUM(total_amount) AS total_amount FROM {{food_orders}} GROUP BY customer_id) o
+JOIN {{shoppers}} s ON o.customer_id = s.customer_id
+GROUP BY o.customer_id, s.first_name, s.last_name {order}
+"""
+
 
 def _spend_groups(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Per (customer_id, first_name, last_name): total spend and number of orders."""
@@ -94,21 +104,15 @@ def orders_after(orders: DataFrame, shoppers: DataFrame, cutoff: str = DEFAULT_C
 # ---- jobs -------------------------------------------------------------------------------
 
 def food_customer_spend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Spend per customer, also registered as the view ``food_customer_spend``."""
-    w = Warehouse(spark, source_dir)
-    customer_spend(w.food_orders, w.shoppers).createOrReplaceTempView(CUSTOMER_SPEND_VIEW)
-    return spark.table(CUSTOMER_SPEND_VIEW)
+    """Spend per customer, as the view ``food_customer_spend``."""
+    return create_view(spark, CUSTOMER_SPEND_VIEW, CUSTOMER_SPEND_VIEW_TEXT.format(
+        name="customername", total="totalspent", order="ORDER BY o.customer_id"), source_dir)
 
 
 def food_customer_sales_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The view ``food_customer_sales``: customer id, full name and total amount spent,
-    recomputed from the order table on every read."""
-    w = Warehouse(spark, source_dir)
-    spend = customer_spend(w.food_orders, w.shoppers)
-    (spend.select("customer_id", F.col("customername").alias("customer_name"),
-                  F.col("totalspent").alias("total_amount_spent"))
-     .createOrReplaceTempView(CUSTOMER_SALES_VIEW))
-    return spark.table(CUSTOMER_SALES_VIEW)
+    """The view ``food_customer_sales``: customer id, full name and total amount spent."""
+    return create_view(spark, CUSTOMER_SALES_VIEW, CUSTOMER_SPEND_VIEW_TEXT.format(
+        name="customer_name", total="total_amount_spent", order=""), source_dir)
 
 
 def food_top_customer(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from ..history.table import VersionedTable
 from ..session import new_work_dir
 from ..sources.tables import SALES, Warehouse
 from .retail import ranked_names
+from .views import create_view
 
 # Batches up to and including this landing day count as consumed.
 CONSUMED_BATCH = 20251130
@@ -36,7 +37,15 @@ SAVED_INSTANT = datetime(2025, 11, 15, 12, 0, 0, tzinfo=timezone.utc)
 RECOVERED_SALE = 10
 # The row written to the clone only.
 CLONE_TEST_ROW = (99, 1, 101, 1, 20260715, "2026-07-15", 1, "60000.00")
+MERGED_SALES_VIEW = "merged_sales"
 CUSTOMER_REVENUE_VIEW = "incr_customer_revenue"
+# Sales are added up per customer before they meet the customer table.
+CUSTOMER_REVENUE_VIEW_TEXT = f"""
+SELECT s.customer_id, c.customer_name, CAST(SUM(s.total_amount) AS DECIMAL(20,2)) AS total_revenue
+FROM (SELECT customer_id, SUM(total_amount) AS total_amount FROM {MERGED_SALES_VIEW} GROUP BY customer_id) s
+JOIN {{shoppers}} c ON s.customer_id = c.customer_id
+GROUP BY s.customer_id, c.customer_name ORDER BY total_revenue DESC NULLS LAST
+"""
 
 
 def _sales_table(spark: SparkSession, source_dir: str, label: str) -> VersionedTable:
@@ -182,20 +191,19 @@ def _merged(spark: SparkSession, source_dir: str) -> tuple[Warehouse, DataFrame]
 
 
 def incr_customer_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Revenue per customer after the merge, also registered as a view that recomputes
-    from the latest merge on every read."""
-    w, sales = _merged(spark, source_dir)
-    report = (summarize_through(sales, [("customer_id", w.shoppers)], ["customer_id", "customer_name"],
-                                [measure("total_revenue", MONEY, "total_amount")])
-              .orderBy(desc("total_revenue")))
-    report.createOrReplaceTempView(CUSTOMER_REVENUE_VIEW)
-    return spark.table(CUSTOMER_REVENUE_VIEW)
+    """Revenue per customer as a view over the merged table, highest first.
+
+    The view reads the latest merged version: the table publishes each one it commits.
+    """
+    table = _sales_table(spark, source_dir, "sales-view")
+    table.publish(MERGED_SALES_VIEW)
+    merge_pending(table, Warehouse(spark, source_dir).staging)
+    return create_view(spark, CUSTOMER_REVENUE_VIEW, CUSTOMER_REVENUE_VIEW_TEXT, source_dir)
 
 
 def incr_customer_revenue_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Read the customer revenue view, highest first; the view recomputes from the merge."""
-    incr_customer_revenue(spark, source_dir)
-    return spark.table(CUSTOMER_REVENUE_VIEW).orderBy(desc("total_revenue"))
+    """Read the customer revenue view, highest first."""
+    return incr_customer_revenue(spark, source_dir).orderBy(desc("total_revenue"))
 
 
 def incr_branch_revenue(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -48,9 +48,13 @@ class ModelError(ValueError):
 
 def regions_by_state(branches: DataFrame, fallback: str = FALLBACK_REGION) -> DataFrame:
     """Each branch state with its region: the region its branches name, or ``fallback``
-    when none of them names one (a NULL region is unknown, not a second region)."""
+    when none of them names one (a NULL region is unknown, not a second region).
+
+    A state whose branches name two regions is an error for every reader."""
+    conflict = F.raise_error(F.concat(F.lit("state under two regions: "), F.first("state")))
     return (branches.where(F.col("state").isNotNull()).groupBy(F.col("state").alias("state_name"))
-            .agg(F.coalesce(F.max("region"), F.lit(fallback)).alias("region_name")))
+            .agg(F.when(F.min("region") != F.max("region"), conflict)
+                 .otherwise(F.coalesce(F.max("region"), F.lit(fallback))).alias("region_name")))
 
 
 def region_names(branches: DataFrame, fallback: str = FALLBACK_REGION) -> DataFrame:

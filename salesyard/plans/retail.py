@@ -15,10 +15,28 @@ from ..operators.aggregate import asc, desc, pre_aggregate, top_k
 from ..operators.ordering import dense_rank_desc, running_total
 from ..sources.tables import Warehouse
 from .sql import mean_sql
+from .views import create_view
 
 SALES_REPORT_VIEW = "sales_report"
 TOP_CUSTOMERS_VIEW = "top_customers"
 
+SALES_REPORT_VIEW_TEXT = """
+SELECT s.sale_id, s.sale_date, c.customer_name, p.product_name, p.category, b.branch_name,
+       s.quantity, s.total_amount
+FROM {store_sales} s
+JOIN {shoppers} c ON s.customer_id = c.customer_id
+JOIN {products} p ON s.product_id = p.product_id
+JOIN {branches} b ON s.branch_id = b.branch_id
+"""
+
+# Sales are added up per customer before they meet the customer table.
+TOP_CUSTOMERS_VIEW_TEXT = """
+SELECT s.customer_id, c.customer_name, CAST(SUM(s.total_amount) AS DECIMAL(20,2)) AS total_spent
+FROM (SELECT customer_id, SUM(total_amount) AS total_amount FROM {store_sales} GROUP BY customer_id) s
+JOIN {shoppers} c ON s.customer_id = c.customer_id
+GROUP BY s.customer_id, c.customer_name
+"""
+
 
 def revenue_by(sales: DataFrame, key: str, master: DataFrame, groups: list[str], out: str) -> DataFrame:
     """Revenue per ``groups`` of ``master`` columns, through the fact's ``key``."""
@@ -130,10 +148,7 @@ def retail_customer_revenue_cte(spark: SparkSession, source_dir: str) -> DataFra
 
 def retail_top_customers_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """The view ``top_customers``: revenue of every customer (it keeps all of them)."""
-    w = Warehouse(spark, source_dir)
-    revenue_by(w.sales, "customer_id", w.shoppers, ["customer_id", "customer_name"], "total_spent") \
-        .createOrReplaceTempView(TOP_CUSTOMERS_VIEW)
-    return spark.table(TOP_CUSTOMERS_VIEW)
+    return create_view(spark, TOP_CUSTOMERS_VIEW, TOP_CUSTOMERS_VIEW_TEXT, source_dir)
 
 
 def retail_branch_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -207,10 +222,9 @@ def retail_above_average_customers(spark: SparkSession, source_dir: str) -> Data
 
 
 def retail_sales_report_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The wide sales report, registered as the view ``sales_report`` (recomputed on read)."""
-    w = Warehouse(spark, source_dir)
-    sales_report(w.sales, w.shoppers, w.products, w.branches).createOrReplaceTempView(SALES_REPORT_VIEW)
-    return spark.table(SALES_REPORT_VIEW)
+    """The wide sales report, as the view ``sales_report``."""
+    return create_view(spark, SALES_REPORT_VIEW, SALES_REPORT_VIEW_TEXT, source_dir)
+
 
 
 # ---- reference SQL (DuckDB) over the same tables, used by the tests ----------------------
