@@ -1,16 +1,10 @@
 """Global order at scale: dense ids, dense ranks and running totals.
 
 A window with ``ORDER BY`` and no ``PARTITION BY`` moves every row into one task.  These
-operators give the same results with bounded tasks:
-
-* ``dense_ids`` range-partitions the distinct keys, saves them once with ``checkpoint``
-  (so the sampled boundaries cannot differ between evaluations), numbers rows inside each
-  range and adds the sizes of the earlier ranges.  A key set whose size is checked to be
-  small is numbered by one window instead.
-* ``running_total`` splits the rows into ranges of the order key at boundaries computed
-  once with ``approxQuantile``; it totals each range, adds the totals of earlier ranges
-  (a table of one row per range, broadcast) and takes the running sum inside each range.
-  Equal keys always fall into the same range, so peers share their value.
+operators reduce their input to its distinct order keys, split those into ranges by the key
+columns themselves, and save them once, so that range boundaries can't differ between
+evaluations.  A row's place is then its place in the range plus what earlier ranges hold,
+which is a table of one row per range.  Spark chooses the number of ranges by size.
 """
 
 from __future__ import annotations
@@ -25,51 +19,34 @@ from ..session import ensure_checkpoint_dir
 _PART = "_range"
 
 
-# Running totals split rows into at most this many ranges; each range is sorted by one
-# task (with spilling), and the range lookup stays a small expression.
-MAX_RANGES = 4096
-
-
-def _range_count(df: DataFrame, ranges: int | None) -> int:
-    if ranges:
-        return ranges
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(1, min(int(conf), MAX_RANGES))
-
-
 def _sort_expr(column: str, descending: bool) -> Column:
     return F.col(column).desc_nulls_last() if descending else F.col(column).asc_nulls_first()
 
 
-# Up to this many distinct keys are numbered by one window in one task; the count is
-# checked first, and larger key sets take the range-partitioned path.
-SINGLE_TASK_KEYS = 100_000
+def in_ranges(keys: DataFrame, order: Sequence[str], descending: bool = False) -> DataFrame:
+    """``keys`` split into ranges of ``order``, numbered in that order in ``_range``."""
+    ensure_checkpoint_dir(keys.sparkSession)
+    ranged = keys.repartitionByRange(*[_sort_expr(c, descending) for c in order])
+    return ranged.withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
 
 
-def dense_ids(keys: DataFrame, order: Sequence[str], id_col: str, *, descending: bool = False,
-              ranges: int | None = None, single_task_keys: int = SINGLE_TASK_KEYS) -> DataFrame:
+def _before(ranged: DataFrame, total: Column) -> DataFrame:
+    """Per range, the sum of ``total`` over all earlier ones (NULL for the first)."""
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    return ranged.groupBy(_PART).agg(total.alias("_total")).select(_PART, F.sum("_total").over(earlier).alias("_offset"))
+
+
+def dense_ids(keys: DataFrame, order: Sequence[str], id_col: str, *, descending: bool = False) -> DataFrame:
     """Number the distinct rows of ``keys`` 1, 2, ... in the order of ``order``.
 
     Ascending order puts NULLs first, descending order puts them last.  Equal rows get one
-    id.  Returns the distinct key columns plus ``id_col`` (bigint).  Key sets proven to
-    hold at most ``single_task_keys`` rows are numbered by one window; larger ones are
-    range-partitioned (pass ``single_task_keys=0`` to always do so).
+    id.  Returns the distinct key columns plus ``id_col`` (bigint).
     """
-    spark = keys.sparkSession
-    sort = [_sort_expr(c, descending) for c in order]
-    distinct = keys.select(*order).distinct()
-    if single_task_keys and distinct.limit(single_task_keys + 1).count() <= single_task_keys:
-        return distinct.select(*order, F.row_number().over(Window.orderBy(*sort)).cast("bigint").alias(id_col))
-    ensure_checkpoint_dir(spark)
-    ranged = (distinct.repartitionByRange(_range_count(keys, ranges), *sort)
-              .withColumn(_PART, F.spark_partition_id())
-              .checkpoint(eager=True))
-    sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PART, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy(_PART).orderBy(*sort)
-    return (ranged.join(F.broadcast(offsets), _PART)
-            .select(*order, (F.col("_offset") + F.row_number().over(inside)).cast("bigint").alias(id_col)))
+    ranged = in_ranges(keys.select(*order).distinct(), order, descending)
+    inside = Window.partitionBy(_PART).orderBy(*[_sort_expr(c, descending) for c in order])
+    number = F.coalesce("_offset", F.lit(0)) + F.row_number().over(inside)
+    return (ranged.join(F.broadcast(_before(ranged, F.count(F.lit(1)))), _PART)
+            .select(*order, number.cast("bigint").alias(id_col)))
 
 
 def small_dense_ids(keys: DataFrame, order: Sequence[str], id_col: str) -> DataFrame:
@@ -80,79 +57,29 @@ def small_dense_ids(keys: DataFrame, order: Sequence[str], id_col: str) -> DataF
     return distinct.select(*order, F.row_number().over(window).cast("bigint").alias(id_col))
 
 
-def dense_rank_desc(df: DataFrame, value: str, rank_col: str,
-                    single_task_keys: int = SINGLE_TASK_KEYS) -> DataFrame:
+def dense_rank_desc(df: DataFrame, value: str, rank_col: str) -> DataFrame:
     """Add ``rank_col`` = 1 + number of distinct non-NULL ``value``s greater than this row's.
 
     A NULL value ranks after every non-NULL value: 1 + the number of distinct non-NULL
     values.  Matches ``dense_rank() OVER (ORDER BY value DESC NULLS LAST)``.
     """
-    present = df.where(F.col(value).isNotNull())
-    ranks = dense_ids(present.select(value), [value], rank_col, descending=True,
-                      single_task_keys=single_task_keys)
-    ranked = present.join(ranks, value).select(*df.columns, rank_col)
-    distinct_values = present.agg(F.count_distinct(value)).scalar()
-    missing = df.where(F.col(value).isNull()).withColumn(rank_col, (distinct_values + 1).cast("bigint"))
-    return ranked.unionByName(missing.select(*df.columns, rank_col))
-
-
-def _order_number(order: Sequence[str], types: dict[str, str]) -> Column:
-    """A double that never decreases along the ascending (NULLs first) order of ``order``.
-
-    Supports one key of date or integer type, or a date then an integer.  The date's day
-    number is scaled by 2**65, which exceeds twice any 64-bit integer, so the exact sum
-    orders like the pair; IEEE rounding is monotone, so the double never decreases.
-    Equal keys map to equal numbers, which is all the range split needs.
-    """
-    def scaled(column: str) -> Column:
-        c = F.col(column)
-        if types[column] == "date":
-            # Day number; NULL sorts first, below the earliest representable date.
-            days = F.datediff(c, F.lit("1970-01-01").cast("date")).cast("double")
-            return F.coalesce(days, F.lit(-1.0e7))
-        # NULL sorts first: at the smallest 64-bit integer, which is as low as any key.
-        return F.coalesce(c.cast("double"), F.lit(-(2.0 ** 63)))
-
-    if len(order) == 1:
-        return scaled(order[0])
-    if (len(order) != 2 or types[order[0]] != "date"
-            or types[order[1]] not in ("bigint", "int")):
-        raise ValueError("running_total orders by one key, or by a date and an integer key")
-    return scaled(order[0]) * F.lit(2.0 ** 65) + scaled(order[1])
-
-
-def _bucket(number: Column, bounds: Sequence[float]) -> Column:
-    """Index of the range holding ``number``: how many bounds are <= it (binary search tree)."""
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(number < F.lit(bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-    return build(0, len(bounds))
+    ranks = dense_ids(df.select(value), [value], rank_col, descending=True)
+    return df.join(ranks.withColumnRenamed(value, "_value"), F.col(value).eqNullSafe(F.col("_value"))).select(
+        *df.columns, rank_col)
 
 
 def running_total(df: DataFrame, value: str, order: Sequence[str], out: str,
-                  ranges: int | None = None, out_type: str = "decimal(20,2)") -> DataFrame:
+                  out_type: str = "decimal(20,2)") -> DataFrame:
     """Add ``out`` = sum of ``value`` over every row whose ``order`` key sorts at or before
     this row's (ascending, NULLs first); rows with equal keys share the value.
 
     NULL values are skipped; ``out`` is NULL while no value so far is non-NULL.
     """
-    types = dict(df.dtypes)
-    number = _order_number(order, types)
-    n = _range_count(df, ranges)
-    probabilities = [i / n for i in range(1, n)]
-    keyed = df.withColumn("_order_number", number)
-    bounds = keyed.approxQuantile("_order_number", probabilities, 0.01) if n > 1 else []
-    bounds = sorted(set(b for b in bounds if b is not None))
-    keyed = keyed.withColumn(_PART, _bucket(F.col("_order_number"), bounds) if bounds else F.lit(0))
-    totals = keyed.groupBy(_PART).agg(F.sum(value).alias("_range_total"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(_PART, F.sum("_range_total").over(before).alias("_offset"))
-    inside = Window.partitionBy(_PART).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    local = F.sum(value).over(inside)
-    combined = (F.when(local.isNull() & F.col("_offset").isNull(), F.lit(None))
-                .otherwise(F.coalesce(local, F.lit(0)) + F.coalesce(F.col("_offset"), F.lit(0))))
-    return (keyed.join(F.broadcast(offsets), _PART, "left")
-            .withColumn(out, combined.cast(out_type))
-            .drop(_PART, "_order_number", "_offset"))
+    ranged = in_ranges(df.groupBy(*order).agg(F.sum(value).alias("_sum")), order)
+    inside = Window.partitionBy(_PART).orderBy(*[_sort_expr(c, False) for c in order])
+    local = F.sum("_sum").over(inside)
+    total = F.coalesce(local + F.coalesce("_offset", F.lit(0)), "_offset").cast(out_type)
+    totals = ranged.join(F.broadcast(_before(ranged, F.sum("_sum"))), _PART).select(
+        *[F.col(c).alias(f"_key_{c}") for c in order], total.alias(out))
+    same_key = [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in order]
+    return df.join(totals, same_key).select(*df.columns, out)

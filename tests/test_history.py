@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from decimal import Decimal
 
 import pytest
@@ -140,3 +141,35 @@ def test_materialized_refresh_equals_recompute(spark, scratch):
         assert as_bag(agg.read().collect()) == as_bag(agg.recompute(current).collect())
     totals = {r["branch_id"]: r["total_revenue"] for r in agg.read().collect()}
     assert totals == {1: Decimal("32.00")}
+
+
+def test_each_batch_refreshes_the_aggregate_to_a_recompute(spark, scratch):
+    changes = feed(spark, [
+        change(1, 20251001, 1, "15.00"), change(2, 20251001, 8, "8.00"), change(3, 20251001, None, "1.00"),
+        change(6, 20251002, 8, None), change(7, 20251002, 2, "2.00"), change(7, 20251002, 2, "2.00"),
+        change(5, 20251003, 8, "99.00"),                  # landed late: an older image changes nothing
+        change(9, 20251004, 3, "3.00"), change(10, 20251004, 8, "4.00"), change(3, 20251004, None, "1.00"),
+    ])
+    table = VersionedTable.create(spark, os.path.join(scratch, "sales"), sales_rows(spark))
+    before = table.read()
+    agg = MaterializedAggregate.create(spark, os.path.join(scratch, "agg"), before, ["branch_id"],
+                                       "total_amount", "total_revenue")
+    assert table.merge_each(changes) == agg.refresh_each(before, changes) == [20251001, 20251002, 20251003, 20251004]
+    for version in range(1, 6):
+        stored, merged = agg.read(version), table.read(version)
+        assert as_bag(stored.collect()) == as_bag(agg.recompute(merged).collect())
+    assert bag(table.read(4)) == bag(sales_as_of_batch(sales_rows(spark), changes, 20251003))
+    folded = bag(table.read())
+    table.fold()
+    assert bag(table.read()) == folded
+
+
+def test_adopted_files_are_pinned(spark, scratch):
+    folder = os.path.join(scratch, "store_sales")
+    sales_rows(spark).write.parquet(folder)
+    table = VersionedTable.adopt(spark, os.path.join(scratch, "sales"), folder)
+    clone = table.clone(os.path.join(scratch, "clone"))
+    time.sleep(0.1)
+    sales_rows(spark).write.mode("append").parquet(folder)
+    assert spark.read.parquet(folder).count() == 8
+    assert table.read().count() == clone.read().count() == 4

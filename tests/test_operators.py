@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from salesyard.functions.measures import mean_half_up
 from salesyard.operators.aggregate import DISTINCT, MEAN, MONEY, COUNT, UNITS, measure, summarize_through
 from salesyard.operators.joins import missing_from, not_in
-from salesyard.operators.ordering import dense_ids, dense_rank_desc, running_total
+from salesyard.operators.ordering import dense_ids, dense_rank_desc, in_ranges, running_total
 from salesyard.operators.quality import duplicate_keys_detail, profile, unmatched_counts
 
 from .oracle import as_bag
@@ -50,14 +51,32 @@ def test_running_total_equals_literal_window(spark):
     sales = _sales(spark)
     literal = Window.orderBy(F.col("sale_date").asc_nulls_first(), F.col("sale_id").asc_nulls_first())
     expected = sales.withColumn("run", F.sum("amount").over(literal).cast("decimal(20,2)"))
-    for ranges in (1, 3, 7):
-        got = running_total(sales, "amount", ["sale_date", "sale_id"], "run", ranges=ranges)
-        assert _rows(got) == _rows(expected)
+    assert _rows(running_total(sales, "amount", ["sale_date", "sale_id"], "run")) == _rows(expected)
+
+
+@pytest.fixture()
+def many_ranges(spark):
+    """Keep small inputs in as many ranges as there are shuffle partitions."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
+def test_a_day_with_most_rows_is_spread_over_ranges(spark, many_ranges):
+    day = "date'2024-01-05'"
+    hot = spark.range(400).selectExpr("id AS sale_id", f"{day} AS sale_date", "CAST(1 AS DECIMAL(10,2)) AS amount")
+    rows = hot.unionByName(_sales(spark))
+    ranged = in_ranges(rows.select("sale_date", "sale_id").distinct(), ["sale_date", "sale_id"])
+    assert ranged.where(f"sale_date = {day}").select("_range").distinct().count() > 3
+    literal = Window.orderBy(F.col("sale_date").asc_nulls_first(), F.col("sale_id").asc_nulls_first())
+    expected = rows.withColumn("run", F.sum("amount").over(literal).cast("decimal(20,2)"))
+    assert _rows(running_total(rows, "amount", ["sale_date", "sale_id"], "run")) == _rows(expected)
 
 
 def test_running_total_all_null_amounts_stay_null(spark):
     rows = spark.createDataFrame([(1, None, None), (2, None, None)], SALES_SCHEMA)
-    got = running_total(rows, "amount", ["sale_date", "sale_id"], "run", ranges=2)
+    got = running_total(rows, "amount", ["sale_date", "sale_id"], "run")
     assert [r["run"] for r in got.collect()] == [None, None]
 
 
@@ -67,17 +86,15 @@ def test_dense_rank_equals_literal_window(spark):
     df = spark.createDataFrame([(n, None if v is None else Decimal(v)) for n, v in values], "name string, total decimal(20,2)")
     literal = df.withColumn("rank", F.dense_rank().over(Window.orderBy(F.col("total").desc_nulls_last())).cast("bigint"))
     assert _rows(dense_rank_desc(df, "total", "rank")) == _rows(literal)
-    assert _rows(dense_rank_desc(df, "total", "rank", single_task_keys=0)) == _rows(literal)
 
 
-def test_dense_ids_are_dense_in_order(spark):
+def test_dense_ids_are_dense_in_order(spark, many_ranges):
     names = ["b", "a", "C", "a", None, "é", "B", "aa", "b"] + [f"n{i:03d}" for i in range(50)]
     df = spark.createDataFrame([(n,) for n in names], "name string")
     expected = sorted(set(names), key=lambda n: (n is not None, (n or "").encode()))
-    for limit in (0, 10_000):
-        got = dense_ids(df, ["name"], "id", ranges=4, single_task_keys=limit).orderBy("id").collect()
-        assert [r["id"] for r in got] == list(range(1, len(set(names)) + 1))
-        assert [r["name"] for r in got] == expected
+    got = dense_ids(df, ["name"], "id").orderBy("id").collect()
+    assert [r["id"] for r in got] == list(range(1, len(set(names)) + 1))
+    assert [r["name"] for r in got] == expected
 
 
 def test_not_in_follows_three_valued_logic(spark):

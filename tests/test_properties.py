@@ -27,24 +27,23 @@ rows = st.lists(st.tuples(ids, dates, amounts), min_size=0, max_size=40)
 
 
 @SETTINGS
-@given(rows=rows, ranges=st.integers(1, 5))
-def test_running_total_matches_literal_window(spark, rows, ranges):
+@given(rows=rows)
+def test_running_total_matches_literal_window(spark, rows):
     df = spark.createDataFrame(rows, "sale_id bigint, sale_date date, amount decimal(10,2)")
     literal = Window.orderBy(F.col("sale_date").asc_nulls_first(), F.col("sale_id").asc_nulls_first())
     expected = df.withColumn("run", F.sum("amount").over(literal).cast("decimal(20,2)"))
-    got = running_total(df, "amount", ["sale_date", "sale_id"], "run", ranges=ranges)
+    got = running_total(df, "amount", ["sale_date", "sale_id"], "run")
     assert as_bag(got.collect()) == as_bag(expected.collect())
 
 
 @SETTINGS
-@given(totals=st.lists(st.one_of(st.none(), st.integers(0, 6)), min_size=0, max_size=30),
-       single=st.sampled_from([0, 1000]))
-def test_dense_rank_matches_literal_window(spark, totals, single):
+@given(totals=st.lists(st.one_of(st.none(), st.integers(0, 6)), min_size=0, max_size=30))
+def test_dense_rank_matches_literal_window(spark, totals):
     df = spark.createDataFrame([(f"n{i}", None if t is None else Decimal(t)) for i, t in enumerate(totals)],
                                "name string, total decimal(20,2)")
     expected = df.withColumn("rank", F.dense_rank().over(Window.orderBy(F.col("total").desc_nulls_last()))
                              .cast("bigint"))
-    got = dense_rank_desc(df, "total", "rank", single_task_keys=single)
+    got = dense_rank_desc(df, "total", "rank")
     assert as_bag(got.collect()) == as_bag(expected.collect())
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from salesyard.history.merge import merge_changes, visible
 from salesyard.history.table import VersionedTable
 from salesyard.streaming.incremental_load import IncrementalLoad, next_midnight_utc, run_daily
@@ -74,3 +76,28 @@ def test_stream_refreshes_a_materialized_aggregate_per_batch(spark, scratch):
         IncrementalLoad(spark, landing, table, checkpoint, schema, on_merge=refresh).run_once()
         assert as_bag(aggregate.read().collect()) == as_bag(aggregate.recompute(table.read()).collect())
     assert len(refreshed) == 2
+
+
+def test_a_stop_between_merge_and_refresh_is_made_good(spark, scratch):
+    from salesyard.history.materialized import MaterializedAggregate
+
+    landing = os.path.join(scratch, "landing")
+    table = VersionedTable.create(spark, os.path.join(scratch, "sales"), sales_rows(spark))
+    aggregate = MaterializedAggregate.create(spark, os.path.join(scratch, "agg"), table.read(),
+                                             ["branch_id"], "total_amount", "total_revenue")
+
+    def stop(result, key):
+        raise RuntimeError("stopped")
+
+    def refresh(result, key):
+        aggregate.refresh(result.removed, result.added, batch_key=key)
+
+    spark.createDataFrame([change(1, 20251001, 1, "15.00")], STAGING).write.parquet(landing)
+    schema = spark.createDataFrame([], STAGING).schema
+    checkpoint = os.path.join(scratch, "checkpoint")
+    with pytest.raises(Exception, match="stopped"):
+        IncrementalLoad(spark, landing, table, checkpoint, schema, on_merge=stop).run_once()
+    assert table.version() == 2
+    IncrementalLoad(spark, landing, table, checkpoint, schema, on_merge=refresh).run_once()
+    assert table.version() == 2
+    assert as_bag(aggregate.read().collect()) == as_bag(aggregate.recompute(table.read()).collect())
