@@ -98,9 +98,8 @@ class Segment:
         cells, sizes = _ranges(self.term_cells[slots], self.term_cells[slots + 1])
         weight = np.repeat(weights, sizes)
         blocks = self.cell_block[cells]
-        bound = np.bincount(blocks, self.cell_max[cells] * weight, len(self.docs) // BLOCK_DOCS + 1)
-        # Rounding may differ between a bound and a score.
-        bound *= 1 + 1e-9
+        # A little more than the sum, since rounding may differ between a bound and a score.
+        bound = (1 + 1e-9) * np.bincount(blocks, self.cell_max[cells] * weight, len(self.docs) // BLOCK_DOCS + 1)
         docs, scores = np.zeros(0, np.int64), np.zeros(0)
         order = np.argsort(-bound)
         first = max(1, -(-4 * k // BLOCK_DOCS))
