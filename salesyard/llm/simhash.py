@@ -7,8 +7,10 @@ Finding those pairs without comparing all of them: a vantage-point tree, built f
 sample, splits fingerprints by their distance to a vantage fingerprint.  By the triangle
 inequality a fingerprint outside a node's radius can only have a partner inside if it lies
 within the link distance of the boundary, so exactly those are copied to the inner side.
-Every linked pair then meets in at least one leaf.  Leaves are compared in parallel; a leaf
-that grew too large is cut into blocks that are compared two by two, so no task is unbounded.
+Every linked pair then meets in at least one leaf.  Each half of the fingerprints has its own
+tree: of two that differ in 3 bits, one half differs in 1 at most, and the narrower boundary
+needs far fewer copies.  Leaves are compared in parallel on whole fingerprints; a leaf that no
+vantage point can split is cut into blocks that are compared two by two, so no task is unbounded.
 Each leaf reports one link per member, never all pairs.
 """
 
@@ -27,8 +29,10 @@ from .columns import annotate, attach, byte_texts, stored
 from .graph import connected
 
 HASH_SEED = 42
-LEAF_ROWS = 8192
+LEAF_ROWS = 32768
 SAMPLED_PER_LEAF = 16
+# The halves of a fingerprint, each with a tree of its own.
+HALVES = (0xFFFFFFFF, 0xFFFFFFFF << 32)
 
 
 def text_fingerprint(text: bytes, shingle: int = 3) -> int:
@@ -69,8 +73,11 @@ class VantageTree:
     outer: np.ndarray
 
     @classmethod
-    def build(cls, sample: np.ndarray, leaf_size: int) -> VantageTree:
-        """Split ``sample`` (uint64) at the median distance until parts hold ``leaf_size`` or can't be split."""
+    def build(cls, sample: np.ndarray, leaf_size: int, distance: int) -> VantageTree:
+        """Split ``sample`` (uint64) at the median distance until parts hold ``leaf_size``, copies included.
+
+        A part in which nearly all lies within ``distance`` of the boundary stays a leaf.
+        """
         nodes: list[list[int]] = []
         leaves = 0
         pending = [(sample, None, 0)]
@@ -78,16 +85,14 @@ class VantageTree:
             part, parent, side = pending.pop()
             node = None
             if len(part) > leaf_size:
-                distance = np.bitwise_count(part ^ part[len(part) // 2])
-                radius = int(np.median(distance))
-                inside = distance <= radius
-                if inside.all():
-                    radius = int(distance.max()) - 1
-                    inside = distance <= radius
-                if inside.any() and not inside.all():
+                vantage = part[len(part) // 2]
+                away = np.bitwise_count(part ^ vantage).astype(np.int64)
+                radius = int(np.median(away)) - (distance + 1) // 2
+                inner, outer = part[away <= radius + distance], part[away > radius]
+                if max(len(inner), len(outer)) < 0.9 * len(part):
                     node = len(nodes)
-                    nodes.append([int(part[len(part) // 2]), radius, 0, 0])
-                    pending += [(part[inside], node, 2), (part[~inside], node, 3)]
+                    nodes.append([int(vantage), radius, 0, 0])
+                    pending += [(inner, node, 2), (outer, node, 3)]
             if node is None:
                 node = ~leaves
                 leaves += 1
@@ -144,16 +149,20 @@ def linked_fingerprints(prints: DataFrame, distance: int = 3, leaf_rows: int = L
     """
     rate = max(1, leaf_rows // SAMPLED_PER_LEAF)
     sample = prints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(rate)) == 0).orderBy("fingerprint").toPandas()
-    tree = VantageTree.build(sample["fingerprint"].to_numpy(np.int64).view(np.uint64), SAMPLED_PER_LEAF)
+    sample = sample["fingerprint"].to_numpy(np.int64).view(np.uint64)
+    near = distance // 2
+    trees = [(np.uint64(half), VantageTree.build(sample & np.uint64(half), SAMPLED_PER_LEAF, near)) for half in HALVES]
 
     def place(batches):
         for batch in batches:
             values = batch.column(0).to_numpy(zero_copy_only=False)
-            rows, leaves = tree.leaves_of(values.view(np.uint64), distance)
-            yield pa.RecordBatch.from_arrays([pa.array(values[rows]), pa.array(leaves)], ["fingerprint", "leaf"])
+            for number, (half, tree) in enumerate(trees):
+                rows, leaves = tree.leaves_of(values.view(np.uint64) & half, near)
+                yield pa.RecordBatch.from_arrays([pa.array(values[rows]), pa.array(2 * leaves + number)],
+                                                 ["fingerprint", "leaf"])
 
     placed = stored(prints.select("fingerprint").mapInArrow(place, "fingerprint bigint, leaf bigint"), "leaves")
-    blocks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / F.lit(2 * leaf_rows)).cast("int").alias("blocks"))
+    blocks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / F.lit(3 * leaf_rows)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("fingerprint", F.lit(1)), F.col("blocks")).cast("int")
     pairs = (placed.join(F.broadcast(blocks), "leaf").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
