@@ -220,8 +220,9 @@ def read_packages(packages: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
                              head["WARC-Payload-Digest"][5:], head.get("WARC-Refers-To", "")[1:-1] or None, body))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    # Ranges are spread so that one large package occupies more than one task.
-    ranges = record_ranges(packages, range_bytes).repartition(F.xxhash64("path", "offset"))
+    # Spark sees only the short rows that name the ranges, so the number of tasks is given.
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = record_ranges(packages, range_bytes).repartition(tasks, F.xxhash64("path", "offset"))
     return ranges.mapInArrow(read, "record_id string, record_type string, url string, payload_bytes bigint, "
                                    "payload_digest string, refers_to string, payload binary")
 
