@@ -11,6 +11,8 @@ Rules:
 * An image whose ``sale_id`` is not in the target is inserted once.
 * Each change with a NULL ``sale_id`` cannot match anything and is inserted once.
 
+The sequence may be of any type that sorts, such as a struct of file and line.
+
 The table keeps the sequence of the change applied to each row in ``_applied_seq``.
 A change at or below that sequence is ignored, so a batch that is replayed or landed
 twice after newer changes never rolls a row back, and a NULL-key change already inserted
@@ -24,6 +26,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, LongType
 
 from ..functions.calendar import date_key
 from ..sources.tables import SALES_COLUMNS
@@ -45,11 +48,11 @@ class MergeResult:
     added: DataFrame
 
 
-def with_applied(target: DataFrame) -> DataFrame:
+def with_applied(target: DataFrame, seq_type: DataType = LongType()) -> DataFrame:
     """The target with an ``_applied_seq`` column (NULL for rows no change has touched)."""
     if APPLIED in target.columns:
         return target.select(*SALES_COLUMNS, APPLIED)
-    return target.select(*SALES_COLUMNS, F.lit(None).cast("bigint").alias(APPLIED))
+    return target.select(*SALES_COLUMNS, F.lit(None).cast(seq_type).alias(APPLIED))
 
 
 def latest_images(changes: DataFrame, values: Sequence[str] = IMAGE_VALUES) -> DataFrame:
@@ -84,7 +87,7 @@ def merge_changes(target: DataFrame, changes: DataFrame) -> MergeResult:
     next to the table (a day's feed against years of sales) adaptive execution broadcasts
     them and the table is never shuffled; otherwise both joins shuffle on ``sale_id``.
     """
-    current = with_applied(target)
+    current = with_applied(target, changes.schema[SEQ].dataType)
     images = latest_images(changes)
     new = images.select(F.col(KEY).alias("_new_key"),
                         *[F.col(c).alias(f"_new_{c}") for c in [SEQ, *IMAGE_VALUES]])

@@ -40,6 +40,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("files_until_us", T.LongType(), True),
     T.StructField("consumed_offset", T.LongType(), True),
     T.StructField("batch_key", T.StringType(), True),
+    T.StructField("undone", T.ArrayType(T.StringType()), True),
 ])
 
 
@@ -48,7 +49,7 @@ class Commit:
     """One version: the parts and changes it adds, or starts afresh with if it ``replaces``.
 
     ``files_until`` bounds the files of its parts by modification time; it pins a folder that
-    others go on writing to.
+    others go on writing to.  ``undone`` lists changes of earlier versions that no longer apply.
     """
 
     version: int
@@ -60,11 +61,12 @@ class Commit:
     files_until: datetime | None = None
     consumed_offset: int | None = None
     batch_key: str | None = None
+    undone: tuple[str, ...] = ()
 
     def row(self) -> tuple:
         return (self.version, _to_micros(self.committed_at), self.operation, self.replaces, list(self.parts),
                 list(self.changes), None if self.files_until is None else _to_micros(self.files_until),
-                self.consumed_offset, self.batch_key)
+                self.consumed_offset, self.batch_key, list(self.undone))
 
 
 class VersionedTable:
@@ -103,7 +105,7 @@ class VersionedTable:
         return [Commit(r["version"], _from_micros(r["committed_at_us"]), r["operation"], r["replaces"],
                        tuple(r["parts"]), tuple(r["changes"]),
                        None if r["files_until_us"] is None else _from_micros(r["files_until_us"]),
-                       r["consumed_offset"], r["batch_key"]) for r in rows]
+                       r["consumed_offset"], r["batch_key"], tuple(r["undone"] or ())) for r in rows]
 
     def latest(self) -> Commit | None:
         log = self.history()
@@ -174,7 +176,8 @@ class VersionedTable:
         result = frames[0]
         for frame in frames[1:]:
             result = result.unionByName(frame, allowMissingColumns=True)
-        changes = [path for commit in commits for path in commit.changes]
+        undone = {path for commit in commits for path in commit.undone}
+        changes = [path for commit in commits for path in commit.changes if path not in undone]
         return merge_changes(result, self.spark.read.parquet(*changes)).table if changes else result
 
     def _read_parts(self, paths: list[str], until: datetime | None) -> DataFrame:
@@ -242,6 +245,23 @@ class VersionedTable:
             self._write_log(commits)
         return values
 
+    def back_out(self, batch: int) -> int:
+        """Commit the rows as if the batch merged with offset ``batch`` had never come.
+
+        Reads apply the remaining changes to the same parts, so only the commit is written.
+        Backing out a batch again changes nothing.  A batch that was folded in can't be
+        told apart any more and raises an error.
+        """
+        commits = self._contents(self.version())
+        undone = {path for commit in commits for path in commit.undone}
+        merged = [path for c in self.history() if c.consumed_offset == batch for path in c.changes]
+        if undone.issuperset(merged):
+            return self.version()
+        applied = [path for commit in commits for path in commit.changes]
+        if not set(merged) <= set(applied):
+            raise ValueError(f"batch {batch} was folded into the rows of {self.path}")
+        return self._commit("back out", undone=tuple(p for p in merged if p not in undone))
+
     def fold(self) -> int:
         """Write the current rows, changes applied, as the next version's only part."""
         return self.overwrite(self.read(), "fold")
@@ -269,7 +289,8 @@ class VersionedTable:
             raise ValueError(f"{path} already holds a table")
         operation, now = f"clone of {self.path}@{source.version}", datetime.now(timezone.utc)
         # A clone takes over the commits that make up the version, each with its own parts.
-        target._write_log([Commit(i, now, operation, i == 1, c.parts, c.changes, c.files_until, c.consumed_offset)
+        target._write_log([Commit(i, now, operation, i == 1, c.parts, c.changes, c.files_until, c.consumed_offset,
+                                  undone=c.undone)
                            for i, c in enumerate(self._contents(source.version), 1)])
         return target
 

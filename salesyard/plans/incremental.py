@@ -48,7 +48,7 @@ GROUP BY s.customer_id, c.customer_name ORDER BY total_revenue DESC NULLS LAST
 """
 
 
-def _sales_table(spark: SparkSession, source_dir: str, label: str) -> VersionedTable:
+def sales_table(spark: SparkSession, source_dir: str, label: str) -> VersionedTable:
     """A versioned sales table whose first version is the stored fact, referenced in place."""
     path = f"{source_dir.rstrip('/')}/{SALES}.parquet"
     return VersionedTable.adopt(spark, new_work_dir(spark, label), path, "create")
@@ -80,7 +80,7 @@ def sales_change_feed(spark: SparkSession, source_dir: str, since_batch: int = C
 def sales_merge_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert every staged image into the sales table, committed as a new version."""
     w = Warehouse(spark, source_dir)
-    table = _sales_table(spark, source_dir, "sales-merge")
+    table = sales_table(spark, source_dir, "sales-merge")
     table.merge(w.staging, consumed_offset=w.staging.agg(F.max("batch_id")).collect()[0][0])
     return visible(table.read())
 
@@ -89,7 +89,7 @@ def sales_merge_from_feed(spark: SparkSession, source_dir: str, consumed: int =
     """Start from the table holding the consumed part of the feed, merge what is pending,
     then run again to show that a rerun finds nothing to apply."""
     w = Warehouse(spark, source_dir)
-    table = _sales_table(spark, source_dir, "sales-feed")
+    table = sales_table(spark, source_dir, "sales-feed")
     table.merge(w.staging.where(F.col("batch_id") <= consumed), consumed_offset=consumed)
     merge_pending(table, w.staging)
     merge_pending(table, w.staging)
@@ -98,14 +98,14 @@ def sales_merge_from_feed(spark: SparkSession, source_dir: str, consumed: int =
 
 def sales_delete_where(spark: SparkSession, source_dir: str, sale_id: int = RECOVERED_SALE) -> DataFrame:
     """Delete every row of one sale as a new version; the earlier version stays readable."""
-    table = _sales_table(spark, source_dir, "sales-delete")
+    table = sales_table(spark, source_dir, "sales-delete")
     table.delete_where(F.col("sale_id") == sale_id)
     return visible(table.read())
 
 
 def sale_restore_after_delete(spark: SparkSession, source_dir: str, sale_id: int = RECOVERED_SALE) -> DataFrame:
     """Delete one sale, then append its rows back from the version before the delete."""
-    table = _sales_table(spark, source_dir, "sales-restore")
+    table = sales_table(spark, source_dir, "sales-restore")
     before = table.version()
     table.delete_where(F.col("sale_id") == sale_id)
     table.restore_rows(before, F.col("sale_id") == sale_id)
@@ -114,7 +114,7 @@ def sale_restore_after_delete(spark: SparkSession, source_dir: str, sale_id: int
 
 def sales_clone_isolation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clone the sales table and append one test row to the clone only."""
-    source = _sales_table(spark, source_dir, "sales-source")
+    source = sales_table(spark, source_dir, "sales-source")
     clone = source.clone(new_work_dir(spark, "sales-clone"))
     schema = spark.read.parquet(f"{source_dir.rstrip('/')}/{SALES}.parquet").schema
     row = spark.createDataFrame([CLONE_TEST_ROW], "sale_id bigint, customer_id bigint, product_id bigint, "
@@ -148,7 +148,7 @@ def maintain_branch_revenue(spark: SparkSession, source_dir: str) -> tuple[Versi
     """Merge every landing batch of the feed as a version of its own, and refresh the stored
     revenue per branch after each, so both have one version per batch."""
     w = Warehouse(spark, source_dir)
-    table = _sales_table(spark, source_dir, "sales-mv")
+    table = sales_table(spark, source_dir, "sales-mv")
     before = table.read()
     aggregate = MaterializedAggregate.create(spark, new_work_dir(spark, "branch-revenue"), before,
                                              ["branch_id"], "total_amount", "total_revenue")
@@ -161,7 +161,7 @@ def sales_table_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of the sales table when each landing batch is merged on its own: what
     made it, the batch it consumed, and its number of rows."""
     w = Warehouse(spark, source_dir)
-    table = _sales_table(spark, source_dir, "sales-history")
+    table = sales_table(spark, source_dir, "sales-history")
     before = table.read()
     table.merge_each(w.staging)
     log = spark.createDataFrame([(c.version, c.operation, c.consumed_offset) for c in table.history()],
@@ -195,7 +195,7 @@ def incr_customer_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The view reads the latest merged version: the table publishes each one it commits.
     """
-    table = _sales_table(spark, source_dir, "sales-view")
+    table = sales_table(spark, source_dir, "sales-view")
     table.publish(MERGED_SALES_VIEW)
     merge_pending(table, Warehouse(spark, source_dir).staging)
     return create_view(spark, CUSTOMER_REVENUE_VIEW, CUSTOMER_REVENUE_VIEW_TEXT, source_dir)

@@ -6,12 +6,12 @@ import os
 
 import pytest
 
-from salesyard.plans import food, incremental, landing, normalized, quality, retail, star
+from salesyard.plans import cohorts, corrections, food, incremental, landing, normalized, quality, retail, star
 from salesyard.sources import schema_load
 
 from .oracle import assert_same_rows, duck
 
-MODULES = [food, retail, star, normalized, quality, incremental, landing, schema_load]
+MODULES = [cohorts, corrections, food, retail, star, normalized, quality, incremental, landing, schema_load]
 
 
 def _jobs():
