@@ -19,7 +19,8 @@ SHARDS = 40
 
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that the quality classifier rejects."""
-    return quality.judge_quality(docs).where("accepted").select(*docs.columns)
+    judged = quality.judge_quality(docs, marks=read_table(spark, sf_dir, "labels"))
+    return judged.where("accepted").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

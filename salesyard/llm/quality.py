@@ -7,12 +7,15 @@ defects of different kinds with a label model each.  The resulting soft labels t
 linear scorer over hashed byte trigrams and repeated words, which judges every document.
 
 A second label model of the same kind combines word lists into a probability that a document
-is abusive.
+is abusive.  The lists are English; for other languages, and for words not listed, a labeller is
+fitted on documents that people have marked as toxic.  Both together label the texts that train a
+linear scorer over the beginnings of words, which judges every document.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from operator import eq
 
 import numpy as np
@@ -28,6 +31,13 @@ FEATURE_BITS = 11
 FEWEST_WORDS = 10
 # The scorer is fitted on at most this many documents; all documents are labelled and scored.
 TRAINING_ROWS = 8000
+# The labeller for abuse is fitted on at most this many documents marked by people.
+MARKED_ROWS = 8000
+# Words count by their first so many bytes, so that inflected forms count together.
+START_BYTES = (4, 6, 8)
+START_BITS = 15
+# How far a word start must lean towards abusive texts to be used: its squared standard score.
+LEAST_LEANING = 20
 
 #: Words that insult people.
 INSULTS = ["clown", "idiot", "imbecile", "jerk", "loser", "moron", "scum"]
@@ -182,12 +192,108 @@ class LinearScorer:
         return float(1 / (1 + np.exp(-np.clip(features(text) @ self.weights + self.bias, -500, 500))))
 
 
-def judge_quality(docs: DataFrame, text: str = "text", training_rows: int = TRAINING_ROWS) -> DataFrame:
+def word_starts(text: bytes) -> np.ndarray:
+    """The hashed buckets of the first 4, 6 and 8 bytes of every word, in small letters."""
+    codes = text.translate(_WORD_BYTES) + b" " * 8
+    edges = np.flatnonzero(np.diff(np.frombuffer(codes, np.uint8) != 32, prepend=False))
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    first = np.ndarray((len(codes) - 7,), "<u8", codes, strides=(1,))[starts]
+    buckets = []
+    for most in START_BYTES:
+        unused = (8 * (8 - np.minimum(sizes, most))).astype(np.uint64)
+        mixed = (first << unused) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = ((mixed ^ mixed >> np.uint64(32)) + np.uint64(most)) * np.uint64(0x9E3779B97F4A7C15)
+        buckets.append((mixed >> np.uint64(64 - START_BITS)).astype(np.int64))
+    return np.concatenate(buckets)
+
+
+def packed_starts(text: bytes) -> bytes:
+    """A bit for each bucket of ``word_starts`` that occurs, then one for each that occurs again."""
+    counts = np.bincount(word_starts(text), minlength=1 << START_BITS)
+    return np.packbits(np.concatenate([counts > 0, counts > 1])).tobytes()
+
+
+@dataclass(frozen=True)
+class AbuseScorer:
+    """Logistic scorer over the word starts that lean towards abusive texts.
+
+    ``weights`` has a row for starts that occur and one for those that occur again.
+    """
+
+    weights: np.ndarray
+    bias: float
+
+    @classmethod
+    def fit(cls, rows: list[bytes], labels: np.ndarray, steps: int = 300) -> AbuseScorer:
+        """Logistic regression of soft ``labels`` (1 is abusive) on ``packed_starts``, both classes weighing the same."""
+        weights, total = np.zeros(2 << START_BITS), labels.sum()
+        nothing = cls(weights.reshape(2, -1), -np.inf)
+        if not 0 < total < len(labels):
+            return nothing
+        seen, abusive = np.zeros(len(weights)), np.zeros(len(weights))
+        for row, label in zip(rows, labels):
+            bits = np.unpackbits(np.frombuffer(row, np.uint8))
+            seen += bits
+            abusive += bits * label
+        share = total / len(labels)
+        excess = abusive - seen * share
+        spread = np.maximum(seen * share * (1 - share) * (1 - seen / len(labels)), 0.5)
+        chosen = np.flatnonzero((excess > 0) & (excess ** 2 > LEAST_LEANING * spread))
+        if not len(chosen):
+            return nothing
+        x = np.ones((len(rows), len(chosen) + 1), np.float32)
+        for i, row in enumerate(rows):
+            x[i, :-1] = np.unpackbits(np.frombuffer(row, np.uint8))[chosen]
+        balance = (labels / total + (1 - labels) / (len(labels) - total)) / 2
+        found, past = np.zeros(x.shape[1]), np.full(x.shape[1], 1e-8)
+        for _ in range(steps):
+            error = (labels - 1 / (1 + np.exp(-np.clip(x @ found.astype(np.float32), -80, 80)))) * balance
+            change = x.T @ error.astype(np.float32) - 1e-3 * found * (np.arange(len(found)) < len(chosen))
+            past += change ** 2
+            found += 0.3 * change / np.sqrt(past)
+        weights[chosen] = found[:-1]
+        return cls(weights.reshape(2, -1), float(found[-1]))
+
+    @cached_property
+    def used(self) -> np.ndarray:
+        return self.weights.any(axis=0)
+
+    def score(self, text: bytes) -> float:
+        """The probability of being abusive."""
+        buckets = word_starts(text)
+        used, counts = np.unique(buckets[self.used[buckets]], return_counts=True)
+        return self.probability(self.weights[0, used].sum() + self.weights[1, used[counts > 1]].sum())
+
+    def score_packed(self, row: bytes) -> float:
+        """``score`` of a text from its ``packed_starts``."""
+        return self.probability(np.unpackbits(np.frombuffer(row, np.uint8)) @ self.weights.ravel())
+
+    def probability(self, evidence: float) -> float:
+        return float(1 / (1 + np.exp(-np.clip(evidence + self.bias, -500, 500))))
+
+
+def fit_marked(docs: DataFrame, marks: DataFrame, text: str, key: str, rows: int) -> AbuseScorer:
+    """Fit on the documents of the ``rows`` marks with the smallest hashes of their keys."""
+    chosen = (marks.where(F.col("toxic").isNotNull()).groupBy(F.col(f"`{key}`").alias("__key"))
+              .agg(F.max("toxic").cast("double").alias("toxic")).orderBy(F.xxhash64("__key"), "__key").limit(rows))
+    marked = docs.select(F.col(f"`{key}`").alias("__key"), F.col(f"`{text}`").alias("text")).join(F.broadcast(chosen), "__key")
+    marked = marked.groupBy("__key", "toxic").agg(F.min("text").alias("text"))
+    table = annotate(marked, "text", lambda column: [[packed_starts(t) for t in byte_texts(column)]], "starts binary")
+    table = table.select("__key", "toxic", "starts").orderBy("__key").toArrow()
+    return AbuseScorer.fit(table.column("starts").to_pylist(), table.column("toxic").to_numpy())
+
+
+def judge_quality(docs: DataFrame, text: str = "text", training_rows: int = TRAINING_ROWS,
+                  marks: DataFrame | None = None, key: str = "doc_id", marked_rows: int = MARKED_ROWS) -> DataFrame:
     """Add ``quality`` and ``abuse`` (probabilities) and ``accepted`` to each document.
 
     Accepted documents score at least 0.5 in quality and under 0.5 in abuse.  Null and very
-    short texts carry no evidence and are accepted.  The scorer is fitted on the
+    short texts carry no evidence and are accepted.  The scorers are fitted on the
     ``training_rows`` texts with the smallest hashes; repeated texts have equal results.
+
+    ``marks`` (``key``, ``toxic`` 0 or 1) says which of some documents people found toxic;
+    at most ``marked_rows`` of them are used.  Without it, abuse is learned from the word lists.
+    A text with listed words is never less abusive than the lists say.
     """
     def vote(column: pa.Array):
         texts = list(byte_texts(column))
@@ -197,34 +303,44 @@ def judge_quality(docs: DataFrame, text: str = "text", training_rows: int = TRAI
     fields = "noise array<int>, repetition array<int>, abuse array<int>"
     voted = stored(annotate(texts.withColumn("hash", F.xxhash64("text")), "text", vote, fields).drop("text"), "votes")
     noise, repeats, abuse = (fit_label_model(voted, kind) for kind in ("noise", "repetition", "abuse"))
-    scorer = _fit_scorer(texts, voted, noise, repeats, training_rows)
+    marked = fit_marked(docs, marks, text, key, marked_rows) if marks is not None else AbuseScorer.fit([], np.zeros(0))
+    scorer, abuse_scorer = _fit_scorers(texts, voted, noise, repeats, abuse, marked, training_rows)
 
     def judge(column: pa.Array):
         texts = list(byte_texts(column))
         good = np.array([scorer.score(t) for t in texts])
         votes = np.array([abuse_votes(t) for t in texts])
-        abusive = 1 - abuse.probability(votes)
+        abusive = np.maximum(1 - abuse.probability(votes), [abuse_scorer.score(t) for t in texts])
         return good, abusive, (good >= 0.5) & (abusive < 0.5)
 
     return annotate(docs, text, judge, "quality double, abuse double, accepted boolean")
 
 
-def _fit_scorer(texts: DataFrame, voted: DataFrame, noise: LabelModel, repeats: LabelModel,
-                rows: int) -> LinearScorer:
+def _fit_scorers(texts: DataFrame, voted: DataFrame, noise: LabelModel, repeats: LabelModel, abuse: LabelModel,
+                 marked: AbuseScorer, rows: int) -> tuple[LinearScorer, AbuseScorer]:
     """Fit on the distinct texts with the smallest hashes, whose votes give their labels."""
-    chosen = voted.groupBy("hash").agg(
-        F.first("noise").alias("noise"), F.first("repetition").alias("repetition")).orderBy("hash").limit(rows).collect()
+    kinds = ["noise", "repetition", "abuse"]
+    chosen = voted.groupBy("hash").agg(*[F.first(k).alias(k) for k in kinds]).orderBy("hash").limit(rows).collect()
     if not chosen:
-        return LinearScorer(np.zeros((1 << FEATURE_BITS) + 2), 0.0)
-    good = (noise.probability(np.array([r["noise"] for r in chosen]))
-            * repeats.probability(np.array([r["repetition"] for r in chosen])))
-    labels = dict(zip([r["hash"] for r in chosen], good))
+        return LinearScorer(np.zeros((1 << FEATURE_BITS) + 2), 0.0), marked
+    clear, fluent, polite = (model.probability(np.array([r[k] for r in chosen]))
+                             for k, model in zip(kinds, (noise, repeats, abuse)))
+    labels = dict(zip([r["hash"] for r in chosen], zip(clear * fluent, polite)))
 
     def hashed(column: pa.Array):
-        return [[features(t).astype(np.float32).tobytes() for t in byte_texts(column)]]
+        texts = list(byte_texts(column))
+        return [[features(t).astype(np.float32).tobytes() for t in texts], [packed_starts(t) for t in texts]]
 
     sample = (texts.withColumn("hash", F.xxhash64("text")).where(F.col("hash") <= chosen[-1]["hash"])
               .dropDuplicates(["hash"]))
-    table = annotate(sample, "text", hashed, "features binary").select("hash", "features").orderBy("hash").toArrow()
+    table = (annotate(sample, "text", hashed, "features binary, starts binary").select("hash", "features", "starts")
+             .orderBy("hash").toArrow())
     x = np.stack([np.frombuffer(v, np.float32) for v in table.column("features").to_pylist()])
-    return LinearScorer.fit(x, np.array([labels[h] for h in table.column("hash").to_pylist()]))
+    good, polite = np.array([labels[h] for h in table.column("hash").to_pylist()]).T
+    starts = table.column("starts").to_pylist()
+    del table
+    # The lists and the fitted labeller each see abuse that the other misses.
+    abusive = 1 - polite * np.array([marked.score_packed(row) < 0.5 for row in starts])
+    scorer = LinearScorer.fit(x, good)
+    del x
+    return scorer, AbuseScorer.fit(starts, abusive)

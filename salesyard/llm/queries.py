@@ -15,7 +15,7 @@ SHARDS = 40
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """``doc_id``, ``quality``, ``abuse`` and ``accepted`` for every document."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    return quality.judge_quality(docs).drop("text")
+    return quality.judge_quality(docs, marks=read_table(spark, source_dir, "labels")).drop("text")
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -282,6 +282,19 @@ def test_quality_on_held_out_labels(spark, data_root):
     assert np.mean([r["accepted"] for r in judged if r["label"] == 1 and not r["toxic"]]) > 0.97
 
 
+def test_abuse_is_found_in_every_language(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    marks = docs.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    held_out = F.crc32("text") % 2 == 0
+    judged = quality.judge_quality(marks.select("doc_id", "text", "lang", "toxic", held_out.alias("held_out")),
+                                   marks=marks.where(~held_out).select("doc_id", "toxic"))
+    found = judged.where("held_out").groupBy("lang", "toxic").agg(F.avg((F.col("abuse") >= 0.5).cast("int"))).collect()
+    assert len(found) == 8
+    for lang, toxic, share in found:
+        assert share > 0.85 if toxic else share < 0.08, (lang, toxic, share)
+
+
 def test_quality_of_odd_tables(docs, empty):
     rows = quality.judge_quality(docs).collect()
     assert len(rows) == docs.count()
