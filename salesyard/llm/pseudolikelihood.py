@@ -3,9 +3,12 @@
 A small network predicts each word from the words on both sides of it, as if the word itself
 were masked.  The sum of those log-probabilities scores a document.
 
-Words are hashed into a fixed vocabulary.  The output is a two-step softmax: first the group
-of the word, then the word in its group, so a prediction costs two small softmaxes instead of
-one over the vocabulary.  Training passes over all documents: every partition starts from the
+The network predicts one of a fixed number of buckets that words are hashed into.  Its output is
+a two-step softmax: first the group of the bucket, then the bucket in its group, so a prediction
+costs two small softmaxes instead of one over all buckets.  How likely a bucket stands for this
+very word comes from the counts of all words of the corpus, a table that grows with it.
+
+Training passes over all documents: every partition starts from the
 shared weights and learns from all its words, and the results are averaged by word count.
 """
 
@@ -17,10 +20,10 @@ from dataclasses import dataclass, fields
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .columns import annotate, byte_texts
+from .columns import annotate, attach, byte_texts, stored
 
 GROUPS = 32
 GROUP_WORDS = 32
@@ -30,13 +33,15 @@ ROUNDS = 1
 STEP_WORDS = 8192
 # Text that is hashed at once; a word that is longer counts as several.
 SLICE_BYTES = 1 << 16
+# The counts of this many words, the most frequent, go to every task; all others are joined.
+FREQUENT_WORDS = 200_000
 
 WORDS = GROUPS * GROUP_WORDS
 NOTHING = WORDS
 
 
 class WordHasher:
-    """Vocabulary numbers of the words of a text, from a polynomial hash of their bytes."""
+    """Keys and buckets of the words of a text, from a polynomial hash of their bytes."""
 
     factor = 0x9E3779B97F4A7C15
 
@@ -47,6 +52,10 @@ class WordHasher:
         self.blank[[9, 10, 11, 12, 13, 32]] = True
 
     def __call__(self, text: bytes) -> np.ndarray:
+        return buckets(self.keys(text))
+
+    def keys(self, text: bytes) -> np.ndarray:
+        """A 64-bit key for each word, which tells it from all others."""
         parts, at = [np.zeros(0, np.int64)], 0
         while at < len(text):
             codes = np.frombuffer(text, np.uint8, min(SLICE_BYTES, len(text) - at), at)
@@ -59,11 +68,16 @@ class WordHasher:
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((codes + np.uint64(1)) * self.powers[:len(codes)])])
             mixed = (sums[ends] - sums[starts]) * self.inverse[starts]
             mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(self.factor)
-            parts.append((mixed >> np.uint64(33)).astype(np.int64) % WORDS)
+            parts.append(mixed.view(np.int64))
             at += len(codes)
         return np.concatenate(parts)
 
 
+def buckets(keys: np.ndarray) -> np.ndarray:
+    """The bucket of each word key."""
+    return (keys.view(np.uint64) >> np.uint64(33)).astype(np.int64) % WORDS
+
+
 def padded(texts: list[np.ndarray]) -> np.ndarray:
     """Word numbers of several texts with ``REACH`` times ``NOTHING`` around each."""
     gap = np.full(REACH, NOTHING)
@@ -188,10 +202,31 @@ class Learner:
         self.words += len(positions)
 
 
-def train(docs: DataFrame, text: str = "text", rounds: int = ROUNDS) -> WindowNetwork:
-    """A network that has learned from every word of ``docs``, ``rounds`` times.
+@dataclass(frozen=True)
+class LanguageModel:
+    """A network that predicts buckets, and ``word`` (key) and ``count`` of every word of the corpus."""
+
+    network: WindowNetwork
+    words: DataFrame
+
+
+def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``word`` (key) and ``count`` of every distinct word."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            for part in _slices(batch.column(0), 1 << 23):
+                found = np.unique(np.concatenate([hasher.keys(t) for t in part]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(v) for v in found], ["word", "count"])
+
+    counted = docs.select(F.col(text).cast("string")).mapInArrow(count, "word bigint, count bigint")
+    return stored(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+
 
-    Null and empty texts teach nothing; without any word the result is the initial network.
+def train(docs: DataFrame, text: str = "text", rounds: int = ROUNDS) -> LanguageModel:
+    """A model that has counted every word of ``docs`` and learned from each ``rounds`` times.
+
+    Null and empty texts teach nothing; without any word the network is the initial one.
     """
     network = WindowNetwork.initial()
     for _ in range(rounds):
@@ -212,7 +247,7 @@ def train(docs: DataFrame, text: str = "text", rounds: int = ROUNDS) -> WindowNe
         mean = learned.groupBy("part").applyInPandas(_mean_weights, "part int, weights array<double>").toPandas()
         if len(mean):
             network = network.filled(np.concatenate(mean.sort_values("part")["weights"].tolist()))
-    return network
+    return LanguageModel(network, count_words(docs, text))
 
 
 def _mean_weights(rows: pd.DataFrame) -> pd.DataFrame:
@@ -234,31 +269,83 @@ def _slices(column: pa.Array, most: int = 1 << 20) -> Iterator[list[bytes]]:
         yield part
 
 
-def score_documents(docs: DataFrame, network: WindowNetwork, text: str = "text") -> DataFrame:
+def _other_words(docs: DataFrame, text: str, words: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """What the words outside ``frequent`` add to each text: ``hash``, ``copies`` of the text, ``added``."""
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            for hashed, value in zip(batch.column(0).to_pylist(), byte_texts(batch.column(1))):
+                keys = hasher.keys(value)
+                found, times = np.unique(keys[~_places(frequent, keys)[1]], return_counts=True)
+                if len(found):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), hashed)), pa.array(found),
+                                                      pa.array(times)], ["hash", "word", "times"])
+
+    texts = docs.select(_text_hash(text).alias("hash"), F.col(text).cast("string").alias("text"))
+    listed = texts.mapInArrow(list_words, "hash bigint, word bigint, times bigint")
+    sums = listed.join(words, "word").groupBy("hash").agg(F.sum(F.col("times") * F.log(F.col("count") + 1.0)).alias("sum"))
+    copies = texts.groupBy("hash").agg(F.count("*").alias("copies"))
+    return stored(sums.join(copies, "hash").select("hash", "copies", (F.col("sum") / F.col("copies")).alias("added")),
+                  "other-words")
+
+
+def _text_hash(text: str) -> Column:
+    return F.xxhash64(F.col(text).cast("string"))
+
+
+def _places(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key is in the sorted ``known``, and whether it is there at all."""
+    if not len(known):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    places = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return places, known[places] == keys
+
+
+def score_documents(docs: DataFrame, model: LanguageModel, text: str = "text",
+                    frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """Add ``n_words``, ``log_likelihood`` (summed over the words) and ``mean_log_likelihood``.
 
+    A word's probability is that of its bucket, times its share of the bucket's words in the
+    corpus; every count is raised by one, which leaves a share for words that never occurred.
     Texts without words have a sum of 0 and no mean.
     """
+    network = model.network
+    top = model.words.orderBy(F.desc("count"), "word").limit(frequent_words).orderBy("word").toArrow()
+    frequent = top.column("word").to_numpy()
+    gains = np.log(top.column("count").to_numpy() + 1.0)
+    bucket = (F.shiftrightunsigned("word", 33) % WORDS).alias("bucket")
+    sizes = np.ones(WORDS)
+    for number, size in model.words.groupBy(bucket).agg(F.sum(F.col("count") + 1)).collect():
+        sizes[number] += size
+    losses = np.log(sizes)
     hashers: list[WordHasher] = []
 
     def compute(column: pa.Array):
         hasher = hashers[0] if hashers else hashers.append(WordHasher()) or hashers[0]
         counts, totals = [], []
         for part in _slices(column):
-            numbers = [hasher(t) for t in part]
+            keys = [hasher.keys(t) for t in part]
+            numbers = [buckets(k) for k in keys]
             words = padded(numbers)
             scores = np.zeros(len(words))
             positions = np.flatnonzero(words != NOTHING)
             for start in range(0, len(positions), STEP_WORDS):
                 at = positions[start:start + STEP_WORDS]
                 scores[at] = network.log_probabilities(words, at)
+            places, known = _places(frequent, np.concatenate(keys))
+            scores[positions] -= losses[words[positions]]
+            scores[positions[known]] += gains[places[known]]
             sizes = np.array([len(n) for n in numbers])
             sums = np.concatenate([[0.0], np.cumsum(scores)])
             starts = np.cumsum(sizes + REACH) - sizes
             counts.append(sizes)
             totals.append(sums[starts + sizes] - sums[starts])
-        counts, totals = np.concatenate(counts), np.concatenate(totals)
-        means = np.divide(totals, counts, out=np.zeros(len(counts)), where=counts > 0)
-        return pa.array(counts), pa.array(totals), pa.array(means, mask=counts == 0)
-
-    return annotate(docs, text, compute, "n_words bigint, log_likelihood double, mean_log_likelihood double")
+        return pa.array(np.concatenate(counts)), pa.array(np.concatenate(totals))
+
+    scored = annotate(docs.withColumn("__hash", _text_hash(text)), text, compute, "n_words bigint, log_likelihood double")
+    others = _other_words(docs, text, model.words, frequent)
+    total = F.col("log_likelihood") + F.coalesce("added", F.lit(0.0))
+    kept = [F.col(f"`{c}`") for c in scored.columns if c not in ("__hash", "log_likelihood", "mean_log_likelihood")]
+    return (attach(scored, others.withColumnRenamed("hash", "__hash"), "__hash", "copies", F.monotonically_increasing_id())
+            .select(*kept, total.alias("log_likelihood"))
+            .withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))))

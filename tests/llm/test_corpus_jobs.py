@@ -219,6 +219,22 @@ def test_likelihood_prefers_familiar_order(spark, docs, empty):
         assert (r["mean_log_likelihood"] is None) == (r["n_words"] == 0)
 
 
+def test_likelihood_tells_words_of_one_bucket_apart(spark):
+    hasher, seen = pseudolikelihood.WordHasher(), {}
+    for i in range(5000):
+        common = seen.setdefault(int(hasher(b"w%d" % i)[0]), i)
+        if common != i:
+            break
+    corpus = spark.createDataFrame([(f"w{common} " * 99,), (f"w{i}",), ("other words",)], "text string")
+    model = pseudolikelihood.train(corpus)
+    tests = spark.createDataFrame([(0, f"w{common}"), (1, f"w{i}"), (2, f"w{i}"), (3, "other")], "id int, text string")
+    for frequent in (0, 1, 100):
+        scored = pseudolikelihood.score_documents(tests, model, frequent_words=frequent).orderBy("id").collect()
+        scores = [r["log_likelihood"] for r in scored]
+        assert scores[0] - scores[1] == pytest.approx(np.log(100 / 2))
+        assert scores[1] == pytest.approx(scores[2])
+
+
 def test_network_probabilities_and_gradient():
     network = pseudolikelihood.WindowNetwork.initial()
     words = pseudolikelihood.padded([np.array([5, 700, 31, 32, 5])])
