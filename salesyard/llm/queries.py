@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bm25, contamination, mixing, pii, pseudolikelihood, quality, sharding, simhash, urls, warc
+from . import (alignment, bm25, centroids, contamination, mixing, pii, pseudolikelihood, quality, sharding, simhash,
+               toxicity, urls, warc)
 
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 SHARDS = 40
+CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED, VECTOR_SIZE = 40, 5, 2, 64
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,3 +94,27 @@ def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
     """How well a language model trained on all documents predicts each one."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     return pseudolikelihood.score_documents(docs, pseudolikelihood.train(docs)).drop("text")
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forty clusters of all embeddings with 64 components, with exact distances and inertia."""
+    vectors = read_table(spark, source_dir, "embeddings").select("vec_id", "embedding")
+    found = centroids.cluster(vectors, CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED, VECTOR_SIZE)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        centroids.centroid_digest().alias("centroid_sha256"))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is toxic, by its nearest labelled examples; a fifth of the labels is held out."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    examples = toxicity.learn_examples(docs, read_table(spark, source_dir, "labels"), ~held_out)
+    return toxicity.score_toxicity(docs, examples).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary match in every document."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return alignment.align_tokenizers(docs, alignment.Tokenizers.load())

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import re
+from collections import Counter
 
 import xxhash
 
@@ -103,3 +104,49 @@ def page_records(pages):
     return {page: (len((html or "").encode()), base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode(),
                    "response" if first[html or ""] == page else "revisit",
                    None if first[html or ""] == page else first[html or ""]) for page, html in pages}
+
+
+def aligned_tokens(docs, folder):
+    """doc -> (n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256), from {doc: text}."""
+    import sentencepiece
+    from tokenizers import Tokenizer
+    first = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    first.encode_special_tokens = True
+    second = sentencepiece.SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    symbols = {chr(b): b for b in plain}
+    symbols |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+
+    def spell(i):
+        piece = second.id_to_piece(i)
+        return bytes([int(piece[3:5], 16)]) if second.is_byte(i) else piece.replace("\u2581", " ").encode()
+
+    groups, links = {}, {}
+    for doc, text in docs.items():
+        a = [(i, bytes(symbols[c] for c in first.id_to_token(i)))
+             for i in first.encode(" " + (text or ""), add_special_tokens=False).ids]
+        b = [(i, spell(i)) for i in second.encode(text or "")]
+        spelled = (" " + (text or "")).encode()
+        if not text or b"".join(t for _, t in a) != spelled or b"".join(t for _, t in b) != spelled:
+            a = b = []
+        owners = [[n for n, (_, token) in enumerate(tokens) for _ in token] for tokens in (a, b)]
+        links[doc] = [(a[m][0], b[n][0]) for m, n in sorted(set(zip(*owners)))]
+        groups[doc], m, n, at_a, at_b = [], 0, 0, 0, 0
+        while m < len(a):
+            group = ([], [])
+            while not group[0] or at_a != at_b:
+                if at_a <= at_b:
+                    group[0].append(a[m][0])
+                    at_a, m = at_a + len(a[m][1]), m + 1
+                else:
+                    group[1].append(b[n][0])
+                    at_b, n = at_b + len(b[n][1]), n + 1
+            groups[doc].append(group)
+    counts = Counter(pair for found in links.values() for pair in set(found))
+    best = {}
+    for (a, _), count in counts.items():
+        best[a] = max(count, best.get(a, 0))
+    written = {d: ";".join("|".join(",".join(map(str, side)) for side in g) for g in found) for d, found in groups.items()}
+    return {d: (sum(len(g[0]) for g in groups[d]), sum(len(g[1]) for g in groups[d]), len(groups[d]), len(links[d]),
+                sum(counts[p] == best[p[0]] for p in links[d]), sum(counts[p] for p in links[d]),
+                hashlib.sha256(written[d].encode()).hexdigest() if written[d] else "") for d in docs}
