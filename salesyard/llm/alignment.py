@@ -4,7 +4,7 @@ Two tokenizers cut a text at different bytes.  Where both cut, a group of tokens
 that share bytes are linked.  How many documents of the corpus link a pair of token ids tells
 which tokens stand for each other, for example to carry embeddings from one vocabulary to another.
 
-Texts are aligned in chunks of some megabytes, in Arrow: token lists are flattened, running sums
+Texts are aligned in chunks of about a megabyte, in Arrow: token lists are flattened, running sums
 of token sizes give the byte where each token ends, and a hash join of the two lists of ends gives
 the groups and the links.  A chunk counts its documents per linked pair; Spark adds the counts of
 all chunks and sends back to each chunk the totals of the pairs that it holds.
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from .columns import attach, stored, utf8_values
 
 # Text that one chunk holds; a longer text is a chunk of its own.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 #: How byte-level BPE splits a text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
