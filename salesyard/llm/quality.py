@@ -14,12 +14,16 @@ linear scorer over the beginnings of words, which judges every document.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from operator import eq
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +42,8 @@ START_BYTES = (4, 6, 8)
 START_BITS = 15
 # How far a word start must lean towards abusive texts to be used: its squared standard score.
 LEAST_LEANING = 20
+# How strongly the scorers' weights are kept small, and when and after how many steps fitting ends.
+RIDGE, TOLERANCE, MOST_STEPS = 1e-3, 1e-3, 25
 
 #: Words that insult people.
 INSULTS = ["clown", "idiot", "imbecile", "jerk", "loser", "moron", "scum"]
@@ -171,19 +177,15 @@ class LinearScorer:
     bias: float
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, steps: int = 300) -> LinearScorer:
-        """Logistic regression on soft ``labels``, both classes weighing the same."""
-        scale = 1 / np.maximum(rows.std(axis=0), 1e-4)
-        mean = rows.mean(axis=0)
-        x = (rows - mean) * scale
-        balance = labels / max(labels.sum(), 1e-9) + (1 - labels) / max((1 - labels).sum(), 1e-9)
-        weights, bias = np.zeros(x.shape[1], np.float32), 0.0
-        rate = 4.0 / np.sqrt(x.shape[1])
-        for _ in range(steps):
-            error = (1 / (1 + np.exp(-(x @ weights + bias))) - labels) * balance
-            weights -= rate * (x.T @ error.astype(np.float32) + 1e-3 * weights)
-            bias -= rate * float(error.sum())
-        return cls(weights * scale, bias - float((mean * scale) @ weights))
+    def fit(cls, examples: DataFrame) -> LinearScorer:
+        """Fit on texts with soft labels ``good``."""
+        def describe(column: pa.Array):
+            rows = [features(t).astype(np.float32) for t in byte_texts(column)]
+            return [pa.FixedSizeListArray.from_arrays(np.concatenate(rows), len(rows[0])).cast(pa.list_(pa.float32()))]
+
+        table = annotate(examples.select("text", "good"), "text", describe, "features array<float>")
+        return cls(*fit_logistic(table.select(array_to_vector("features").alias("features"), "good"), "good",
+                                 (1 << FEATURE_BITS) + 2))
 
     def score(self, text: bytes) -> float:
         """The probability of being good; a text under three bytes has no trigram and gets 0.5."""
@@ -207,10 +209,10 @@ def word_starts(text: bytes) -> np.ndarray:
     return np.concatenate(buckets)
 
 
-def packed_starts(text: bytes) -> bytes:
-    """A bit for each bucket of ``word_starts`` that occurs, then one for each that occurs again."""
-    counts = np.bincount(word_starts(text), minlength=1 << START_BITS)
-    return np.packbits(np.concatenate([counts > 0, counts > 1])).tobytes()
+def start_codes(text: bytes) -> np.ndarray:
+    """The buckets of ``word_starts`` that occur, then those that occur again, numbered after all others."""
+    found, counts = np.unique(word_starts(text), return_counts=True)
+    return np.concatenate([found, found[counts > 1] + (1 << START_BITS)])
 
 
 @dataclass(frozen=True)
@@ -224,35 +226,21 @@ class AbuseScorer:
     bias: float
 
     @classmethod
-    def fit(cls, rows: list[bytes], labels: np.ndarray, steps: int = 300) -> AbuseScorer:
-        """Logistic regression of soft ``labels`` (1 is abusive) on ``packed_starts``, both classes weighing the same."""
-        weights, total = np.zeros(2 << START_BITS), labels.sum()
-        nothing = cls(weights.reshape(2, -1), -np.inf)
-        if not 0 < total < len(labels):
-            return nothing
-        seen, abusive = np.zeros(len(weights)), np.zeros(len(weights))
-        for row, label in zip(rows, labels):
-            bits = np.unpackbits(np.frombuffer(row, np.uint8))
-            seen += bits
-            abusive += bits * label
-        share = total / len(labels)
-        excess = abusive - seen * share
-        spread = np.maximum(seen * share * (1 - share) * (1 - seen / len(labels)), 0.5)
-        chosen = np.flatnonzero((excess > 0) & (excess ** 2 > LEAST_LEANING * spread))
+    def fit(cls, examples: DataFrame) -> AbuseScorer:
+        """Fit on texts with soft labels ``abusive``; without two classes or leaning starts nothing is abusive."""
+        examples = examples.select("text", "abusive")
+        chosen = leaning_starts(examples)
+        weights = np.zeros(2 << START_BITS)
         if not len(chosen):
-            return nothing
-        x = np.ones((len(rows), len(chosen) + 1), np.float32)
-        for i, row in enumerate(rows):
-            x[i, :-1] = np.unpackbits(np.frombuffer(row, np.uint8))[chosen]
-        balance = (labels / total + (1 - labels) / (len(labels) - total)) / 2
-        found, past = np.zeros(x.shape[1]), np.full(x.shape[1], 1e-8)
-        for _ in range(steps):
-            error = (labels - 1 / (1 + np.exp(-np.clip(x @ found.astype(np.float32), -80, 80)))) * balance
-            change = x.T @ error.astype(np.float32) - 1e-3 * found * (np.arange(len(found)) < len(chosen))
-            past += change ** 2
-            found += 0.3 * change / np.sqrt(past)
-        weights[chosen] = found[:-1]
-        return cls(weights.reshape(2, -1), float(found[-1]))
+            return cls(weights.reshape(2, -1), -np.inf)
+
+        def describe(column: pa.Array):
+            return [[np.intersect1d(start_codes(t), chosen).astype(str).tolist() for t in byte_texts(column)]]
+
+        table = annotate(examples, "text", describe, "starts array<string>")
+        vectors = CountVectorizerModel.from_vocabulary([str(c) for c in chosen], "starts", "features")
+        weights[chosen], bias = fit_logistic(vectors.transform(table), "abusive", len(chosen))
+        return cls(weights.reshape(2, -1), bias)
 
     @cached_property
     def used(self) -> np.ndarray:
@@ -264,23 +252,61 @@ class AbuseScorer:
         used, counts = np.unique(buckets[self.used[buckets]], return_counts=True)
         return self.probability(self.weights[0, used].sum() + self.weights[1, used[counts > 1]].sum())
 
-    def score_packed(self, row: bytes) -> float:
-        """``score`` of a text from its ``packed_starts``."""
-        return self.probability(np.unpackbits(np.frombuffer(row, np.uint8)) @ self.weights.ravel())
-
     def probability(self, evidence: float) -> float:
         return float(1 / (1 + np.exp(-np.clip(evidence + self.bias, -500, 500))))
 
 
+def leaning_starts(examples: DataFrame) -> np.ndarray:
+    """The ``start_codes`` that texts with a high label ``abusive`` have much more often than others.
+
+    Tasks send sums per code, so at most one row for each of the hash's buckets reaches the driver.
+    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, abusive = np.zeros(2 << START_BITS), np.zeros(2 << START_BITS)
+        for batch in batches:
+            for text, label in zip(byte_texts(batch.column(0)), batch.column(1).to_pylist()):
+                codes = start_codes(text)
+                seen[codes] += 1
+                abusive[codes] += label
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_pydict({"code": used, "seen": seen[used], "abusive": abusive[used]})
+
+    total = examples.agg(F.count("*").alias("rows"), F.sum("abusive").alias("abusive")).first()
+    share = (total["abusive"] or 0) / max(1, total["rows"])
+    if not 0 < share < 1:
+        return np.zeros(0, np.int64)
+    sums = (examples.mapInArrow(add, "code bigint, seen double, abusive double")
+            .groupBy("code").agg(F.sum("seen").alias("seen"), F.sum("abusive").alias("abusive")))
+    excess = F.col("abusive") - F.col("seen") * share
+    spread = F.greatest(F.col("seen") * share * (1 - share) * (1 - F.col("seen") / total["rows"]), F.lit(0.5))
+    chosen = sums.where((excess > 0) & (excess * excess > LEAST_LEANING * spread)).select("code").orderBy("code")
+    return np.array([r["code"] for r in chosen.collect()], np.int64)
+
+
+def fit_logistic(rows: DataFrame, label: str, size: int) -> tuple[np.ndarray, float]:
+    """Weights of ``size`` features and the bias, from a soft ``label`` (0 to 1), both classes weighing the same.
+
+    Spark's solver keeps the rows on the executors; only sums per feature reach the driver.
+    """
+    total = rows.agg(F.count("*").alias("rows"), F.sum(label).alias("ones")).first()
+    if not total["rows"] or not 0 < total["ones"] < total["rows"]:
+        return np.zeros(size), 0.0
+    # Each row counts for both classes, as much as its label says.
+    sides = [F.struct(F.lit(float(side)).alias("side"), (share * (total["rows"] / (2 * whole))).alias("weight"))
+             for side, share, whole in ((1, F.col(label), total["ones"]),
+                                        (0, 1 - F.col(label), total["rows"] - total["ones"]))]
+    both = rows.select("features", F.explode(F.array(*sides)).alias("label")).select("features", "label.*").where("weight > 0")
+    model = LogisticRegression(labelCol="side", weightCol="weight", regParam=RIDGE, tol=TOLERANCE,
+                               maxIter=MOST_STEPS).fit(both)
+    return model.coefficients.toArray(), float(model.intercept)
+
+
 def fit_marked(docs: DataFrame, marks: DataFrame, text: str, key: str, rows: int) -> AbuseScorer:
     """Fit on the documents of the ``rows`` marks with the smallest hashes of their keys."""
     chosen = (marks.where(F.col("toxic").isNotNull()).groupBy(F.col(f"`{key}`").alias("__key"))
-              .agg(F.max("toxic").cast("double").alias("toxic")).orderBy(F.xxhash64("__key"), "__key").limit(rows))
+              .agg(F.max("toxic").cast("double").alias("abusive")).orderBy(F.xxhash64("__key"), "__key").limit(rows))
     marked = docs.select(F.col(f"`{key}`").alias("__key"), F.col(f"`{text}`").alias("text")).join(F.broadcast(chosen), "__key")
-    marked = marked.groupBy("__key", "toxic").agg(F.min("text").alias("text"))
-    table = annotate(marked, "text", lambda column: [[packed_starts(t) for t in byte_texts(column)]], "starts binary")
-    table = table.select("__key", "toxic", "starts").orderBy("__key").toArrow()
-    return AbuseScorer.fit(table.column("starts").to_pylist(), table.column("toxic").to_numpy())
+    return AbuseScorer.fit(stored(marked.groupBy("__key", "abusive").agg(F.min("text").alias("text")), "marked-texts"))
 
 
 def judge_quality(docs: DataFrame, text: str = "text", training_rows: int = TRAINING_ROWS,
@@ -303,7 +329,7 @@ def judge_quality(docs: DataFrame, text: str = "text", training_rows: int = TRAI
     fields = "noise array<int>, repetition array<int>, abuse array<int>"
     voted = stored(annotate(texts.withColumn("hash", F.xxhash64("text")), "text", vote, fields).drop("text"), "votes")
     noise, repeats, abuse = (fit_label_model(voted, kind) for kind in ("noise", "repetition", "abuse"))
-    marked = fit_marked(docs, marks, text, key, marked_rows) if marks is not None else AbuseScorer.fit([], np.zeros(0))
+    marked = fit_marked(docs, marks, text, key, marked_rows) if marks is not None else None
     scorer, abuse_scorer = _fit_scorers(texts, voted, noise, repeats, abuse, marked, training_rows)
 
     def judge(column: pa.Array):
@@ -317,30 +343,22 @@ def judge_quality(docs: DataFrame, text: str = "text", training_rows: int = TRAI
 
 
 def _fit_scorers(texts: DataFrame, voted: DataFrame, noise: LabelModel, repeats: LabelModel, abuse: LabelModel,
-                 marked: AbuseScorer, rows: int) -> tuple[LinearScorer, AbuseScorer]:
+                 marked: AbuseScorer | None, rows: int) -> tuple[LinearScorer, AbuseScorer]:
     """Fit on the distinct texts with the smallest hashes, whose votes give their labels."""
     kinds = ["noise", "repetition", "abuse"]
-    chosen = voted.groupBy("hash").agg(*[F.first(k).alias(k) for k in kinds]).orderBy("hash").limit(rows).collect()
-    if not chosen:
-        return LinearScorer(np.zeros((1 << FEATURE_BITS) + 2), 0.0), marked
-    clear, fluent, polite = (model.probability(np.array([r[k] for r in chosen]))
-                             for k, model in zip(kinds, (noise, repeats, abuse)))
-    labels = dict(zip([r["hash"] for r in chosen], zip(clear * fluent, polite)))
-
-    def hashed(column: pa.Array):
-        texts = list(byte_texts(column))
-        return [[features(t).astype(np.float32).tobytes() for t in texts], [packed_starts(t) for t in texts]]
-
-    sample = (texts.withColumn("hash", F.xxhash64("text")).where(F.col("hash") <= chosen[-1]["hash"])
-              .dropDuplicates(["hash"]))
-    table = (annotate(sample, "text", hashed, "features binary, starts binary").select("hash", "features", "starts")
-             .orderBy("hash").toArrow())
-    x = np.stack([np.frombuffer(v, np.float32) for v in table.column("features").to_pylist()])
-    good, polite = np.array([labels[h] for h in table.column("hash").to_pylist()]).T
-    starts = table.column("starts").to_pylist()
-    del table
-    # The lists and the fitted labeller each see abuse that the other misses.
-    abusive = 1 - polite * np.array([marked.score_packed(row) < 0.5 for row in starts])
-    scorer = LinearScorer.fit(x, good)
-    del x
-    return scorer, AbuseScorer.fit(starts, abusive)
+    chosen = voted.groupBy("hash").agg(*[F.first(k).alias(k) for k in kinds]).orderBy("hash").limit(rows)
+    sample = (texts.withColumn("hash", F.xxhash64("text")).join(F.broadcast(chosen), "hash")
+              .groupBy("hash", *kinds).agg(F.min("text").alias("text")))
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clear, fluent, polite = (model.probability(np.array(batch.column(i).to_pylist()))
+                                     for i, model in enumerate((noise, repeats, abuse)))
+            if marked:
+                # The lists and the fitted labeller each see abuse that the other misses.
+                polite = polite * [marked.score(t) < 0.5 for t in byte_texts(batch.column(3))]
+            yield pa.RecordBatch.from_pydict({"text": batch.column(3), "good": clear * fluent, "abusive": 1 - polite})
+
+    examples = stored(sample.select(*kinds, F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
+        label, "text string, good double, abusive double"), "labelled-texts")
+    return LinearScorer.fit(examples), AbuseScorer.fit(examples)
