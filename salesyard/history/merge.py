@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType
 
@@ -71,11 +71,11 @@ def keyless_changes(changes: DataFrame, values: Sequence[str] = IMAGE_VALUES) ->
     return changes.where(F.col(KEY).isNull()).select(KEY, SEQ, *values).dropDuplicates([SEQ])
 
 
-def _as_rows(images: DataFrame) -> DataFrame:
+def _as_rows(images: DataFrame, *more: str) -> DataFrame:
     """Images shaped as table rows, with ``date_id`` derived and the change applied."""
     return images.select(
         KEY, "customer_id", "product_id", "branch_id", date_key("sale_date").alias("date_id"),
-        "sale_date", "quantity", "total_amount", F.col(SEQ).alias(APPLIED))
+        "sale_date", "quantity", "total_amount", F.col(SEQ).alias(APPLIED), *more)
 
 
 def merge_changes(target: DataFrame, changes: DataFrame) -> MergeResult:
@@ -119,6 +119,30 @@ def merge_changes(target: DataFrame, changes: DataFrame) -> MergeResult:
     return MergeResult(table, removed, added)
 
 
+def merged_images(target: DataFrame, changes: DataFrame, by: str) -> DataFrame:
+    """The rows that ``merge_changes`` adds when each value of ``by`` is merged in turn, in ascending order.
+
+    Reads ``target`` once for all of them.  An image is written as often as the target has rows
+    of its sale, once for a new sale, and not at all if a later change of the sale came before.
+    """
+    current = with_applied(target, changes.schema[SEQ].dataType)
+    keyed = changes.where(F.col(KEY).isNotNull())
+    images = keyed.groupBy(KEY, by).agg(F.max(SEQ).alias(SEQ), *[F.max_by(v, SEQ).alias(v) for v in IMAGE_VALUES])
+    held = (current.join(keyed.select(KEY).distinct(), KEY, "left_semi").groupBy(KEY)
+            .agg(F.count("*").alias("_rows"), F.max(APPLIED).alias("_applied")))
+    # A sale has one row per batch at most.
+    before = Window.partitionBy(KEY).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+    newest = F.greatest("_applied", F.max(SEQ).over(before))
+    steps = (images.join(held, KEY, "left").withColumn("_newest", newest)
+             .where(F.col("_newest").isNull() | (F.col(SEQ) > F.col("_newest")))
+             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.coalesce("_rows", F.lit(1))))))
+    keyless = (changes.where(F.col(KEY).isNull()).groupBy(SEQ)
+               .agg(F.min(by).alias(by), *[F.first(c).alias(c) for c in (KEY, *IMAGE_VALUES)]))
+    known = current.where(F.col(KEY).isNull() & F.col(APPLIED).isNotNull()).select(F.col(APPLIED).alias(SEQ))
+    columns = [KEY, SEQ, by, *IMAGE_VALUES]
+    return _as_rows(steps.select(*columns).unionByName(keyless.join(known, SEQ, "left_anti").select(*columns)), by)
+
+
 def visible(table: DataFrame) -> DataFrame:
     """The sales columns of a merged table, without merge bookkeeping."""
     return table.select(*SALES_COLUMNS)

@@ -1,113 +1,88 @@
-"""A versioned sales table on plain Parquet.
+"""A sales table that keeps every state of every sale.
 
-Layout under the table folder::
+All changes go to one Parquet table, ``rows``, partitioned by the commit that wrote them.  An entry
+adds a row, replaces all earlier rows of its sale, or only ends them.  A row thus holds from the
+version that wrote it (``since``) until the next one that replaces or ends its sale (``until``), and
+any version of the table is a filter on these two.  Writing touches only the sales that change.
 
-    _commits/<id>/   a small Parquet file with one row per version it adds
-    parts/<id>/      immutable rows written by a version
-    changes/<id>/    immutable sale images that a version merges
-
-A version's rows are its parts with its changes applied on read.  A merge therefore writes
-only the changes, and since their order doesn't matter (see ``history.merge``) any number of
-them is applied in one join.  ``fold`` writes the merged rows as a new part when reads should
-no longer pay for that.  Nothing is rewritten or removed, so every version stays readable.
-
-A commit says what its version adds to the one before, so the log grows by one short row per
-version.  It is written only after the data is complete, and a commit that exists is never
-replaced: a replayed job that finds its ``batch_key`` committed writes nothing.  One writer
-per table is assumed.
+A second small table, ``versions``, has one row per version: what made it and which commit it reads.
+It is written after the rows are complete, so rows of an interrupted job belong to no version, and
+a replayed job that finds its ``batch_key`` there writes nothing.  One writer per table is assumed.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, fields
 from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
-from .merge import CHANGE_COLUMNS, SEQ, merge_changes
+from .merge import APPLIED, KEY, merge_changes, merged_images
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType(), False),
-    T.StructField("committed_at_us", T.LongType(), False),
-    T.StructField("operation", T.StringType(), False),
-    T.StructField("replaces", T.BooleanType(), False),
-    T.StructField("parts", T.ArrayType(T.StringType()), False),
-    T.StructField("changes", T.ArrayType(T.StringType()), False),
-    T.StructField("files_until_us", T.LongType(), True),
-    T.StructField("consumed_offset", T.LongType(), True),
-    T.StructField("batch_key", T.StringType(), True),
-    T.StructField("undone", T.ArrayType(T.StringType()), True),
-])
+SINCE, UNTIL = "since", "until"
+COMMIT, KIND = "_commit", "_kind"
+# What an entry does: adds a row, replaces its sale's earlier rows, or only ends them.
+ROW, IMAGE, END = "row", "image", "end"
+VERSION_FIELDS = ("version long, committed_at timestamp, operation string, commit string, fields string, ends boolean, "
+                  "replaces boolean, consumed_offset long, batch_key string, source string, source_version long, "
+                  "files_until timestamp")
 
 
 @dataclass(frozen=True)
-class Commit:
-    """One version: the parts and changes it adds, or starts afresh with if it ``replaces``.
+class Version:
+    """One version.  ``commit`` names its entries, ``fields`` their columns, and ``ends`` says whether
+    any of them ends earlier rows; a version that ``replaces`` starts afresh.
 
-    ``files_until`` bounds the files of its parts by modification time; it pins a folder that
-    others go on writing to.  ``undone`` lists changes of earlier versions that no longer apply.
+    The first version may read rows that are stored elsewhere: the files under ``source`` written
+    until ``files_until``, or version ``source_version`` of the table there.
     """
 
     version: int
     committed_at: datetime  # UTC
     operation: str
+    commit: str | None = None
+    fields: str | None = None
+    ends: bool = False
     replaces: bool = False
-    parts: tuple[str, ...] = ()
-    changes: tuple[str, ...] = ()
-    files_until: datetime | None = None
     consumed_offset: int | None = None
     batch_key: str | None = None
-    undone: tuple[str, ...] = ()
-
-    def row(self) -> tuple:
-        return (self.version, _to_micros(self.committed_at), self.operation, self.replaces, list(self.parts),
-                list(self.changes), None if self.files_until is None else _to_micros(self.files_until),
-                self.consumed_offset, self.batch_key, list(self.undone))
+    source: str | None = None
+    source_version: int | None = None
+    files_until: datetime | None = None
 
 
 class VersionedTable:
-    """A table whose every committed version can be read back."""
+    """A table whose every version can be read back.  Merging and deleting need a ``sale_id``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._log: list[Commit] | None = None
+        self._log: list[Version] | None = None
         self._view: str | None = None
 
-    # ---- commit log -----------------------------------------------------------------
-    @property
-    def _commits_dir(self) -> str:
-        return f"{self.path}/_commits"
-
-    def history(self) -> list[Commit]:
-        """All commits, oldest first.  The log holds one small row per version; it is read
-        once per instance and extended by this instance's own commits (one writer)."""
+    # ---- versions -------------------------------------------------------------------
+    def history(self) -> list[Version]:
+        """All versions, oldest first; read once per instance and extended by its own commits."""
         if self._log is None:
-            self._log = self._read_log()
+            names = [f.name for f in fields(Version)]
+            times = [F.unix_micros(c).alias(c) if c in ("committed_at", "files_until") else c for c in names]
+            try:
+                rows = self.spark.read.schema(VERSION_FIELDS).parquet(f"{self.path}/versions").select(*times).collect()
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                rows = []
+            self._log = sorted((Version(**{**r.asDict(), "committed_at": _instant(r["committed_at"]),
+                                           "files_until": _instant(r["files_until"])}) for r in rows),
+                               key=lambda v: v.version)
         return list(self._log)
 
-    def refresh(self) -> None:
-        """Forget the cached log, to see commits made through another instance."""
-        self._log = None
-
-    def _read_log(self) -> list[Commit]:
-        try:
-            rows = (self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self._commits_dir}/*")
-                    .orderBy("version").collect())
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
-        return [Commit(r["version"], _from_micros(r["committed_at_us"]), r["operation"], r["replaces"],
-                       tuple(r["parts"]), tuple(r["changes"]),
-                       None if r["files_until_us"] is None else _from_micros(r["files_until_us"]),
-                       r["consumed_offset"], r["batch_key"], tuple(r["undone"] or ())) for r in rows]
-
-    def latest(self) -> Commit | None:
+    def latest(self) -> Version | None:
         log = self.history()
         return log[-1] if log else None
 
@@ -116,73 +91,81 @@ class VersionedTable:
         return last.version if last else None
 
     def has_batch(self, batch_key: str) -> bool:
-        return any(c.batch_key == batch_key for c in self.history())
+        return any(v.batch_key == batch_key for v in self.history())
 
     def consumed_offset(self) -> int | None:
-        """The feed offset stored with the latest commit that recorded one."""
-        for commit in reversed(self.history()):
-            if commit.consumed_offset is not None:
-                return commit.consumed_offset
-        return None
-
-    def _commit(self, operation: str, **details) -> int:
-        """Add one version; returns its number."""
-        version = (self.version() or 0) + 1
-        self._write_log([Commit(version, datetime.now(timezone.utc), operation, **details)])
-        return version
-
-    def _write_log(self, commits: list[Commit]) -> None:
-        """Add versions in one write: either all of them exist afterwards, or none."""
-        (self.spark.createDataFrame([c.row() for c in commits], COMMIT_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").parquet(f"{self._commits_dir}/v{commits[0].version:012d}"))
-        self._log = self.history() + commits
-        if self._view:
-            self.publish(self._view)
+        """The feed offset stored with the latest version that recorded one."""
+        return next((v.consumed_offset for v in reversed(self.history()) if v.consumed_offset is not None), None)
 
-    # ---- reads ----------------------------------------------------------------------
-    def commit_at(self, version: int | None = None, as_of: datetime | None = None) -> Commit:
+    def version_at(self, version: int | None = None, as_of: datetime | None = None) -> Version:
+        """The latest version, ``version``, or the one current at instant ``as_of`` (naive: UTC)."""
         log = self.history()
         if not log:
             raise ValueError(f"table {self.path} has no versions")
         if version is not None:
-            for commit in log:
-                if commit.version == version:
-                    return commit
-            raise ValueError(f"table {self.path} has no version {version}")
-        if as_of is not None:
-            earlier = [c for c in log if c.committed_at <= _aware_utc(as_of)]
-            if not earlier:
-                raise ValueError(f"table {self.path} did not exist at {as_of}")
-            return earlier[-1]
-        return log[-1]
-
-    def _contents(self, version: int) -> list[Commit]:
-        """The commits that make up ``version``: the last that starts afresh, and all since."""
-        log = [c for c in self.history() if c.version <= version]
-        start = max((i for i, c in enumerate(log) if c.replaces), default=0)
-        return log[start:]
+            found = [v for v in log if v.version == version]
+        elif as_of is not None:
+            found = [v for v in log if v.committed_at <= _aware_utc(as_of)]
+        else:
+            found = log
+        if not found:
+            raise ValueError(f"table {self.path} has no version {as_of if version is None else version}")
+        return found[-1]
+
+    def _add_versions(self, versions: list[Version]) -> None:
+        """Add versions in one small file: either all of them exist afterwards, or none."""
+        (self.spark.createDataFrame([astuple(v) for v in versions], VERSION_FIELDS).coalesce(1)
+         .write.mode("append").parquet(f"{self.path}/versions"))
+        self._log = self.history() + versions
+        if self._view:
+            self.publish(self._view)
+
+    # ---- reads ----------------------------------------------------------------------
+    def lifetimes(self, version: int | None = None) -> DataFrame:
+        """Every row that any version up to ``version`` held, with the versions ``since`` and ``until`` it did.
+
+        ``until`` is the first version without the row, NULL if ``version`` still has it.
+        """
+        log = [v for v in self.history() if v.version <= self.version_at(version).version]
+        log = log[max((i for i, v in enumerate(log) if v.replaces), default=0):]
+        entries = self._entries(log)
+        if not any(v.ends for v in log):
+            return entries.drop(KIND).withColumn(UNTIL, F.lit(None).cast("long"))
+        # Endings are matched by sale or, without a sale_id, by the change that brought the row.
+        change = F.when(F.col(KEY).isNull(), F.col(APPLIED)) if APPLIED in entries.columns else F.lit(None).cast("long")
+        ended = (entries.where(F.col(KIND) != ROW).groupBy(F.col(KEY).alias("_ended_sale"), change.alias("_ended_change"))
+                 .agg(F.collect_set(SINCE).alias("_ends")))
+        joined = entries.where(F.col(KIND) != END).join(
+            ended, F.col(KEY).eqNullSafe(F.col("_ended_sale")) & change.eqNullSafe(F.col("_ended_change")), "left")
+        until = F.array_min(F.filter("_ends", lambda end: end > F.col(SINCE)))
+        return joined.select(*[c for c in entries.columns if c != KIND], until.alias(UNTIL))
 
     def read(self, version: int | None = None, as_of: datetime | None = None) -> DataFrame:
-        """The rows of the latest version, of ``version``, or of the version current at
-        instant ``as_of``."""
-        commits = self._contents(self.commit_at(version, as_of).version)
-        # Parts written together are read together; others with their own schema, where a
-        # column that a part lacks reads as NULL.
-        written: dict[str, list[tuple[str, datetime | None]]] = {}
-        for commit in commits:
-            for part in commit.parts:
-                written.setdefault(part.split("/_by=")[0], []).append((part, commit.files_until))
-        frames = [self._read_parts([p for p, _ in parts], parts[0][1]) for parts in written.values()]
-        result = frames[0]
-        for frame in frames[1:]:
-            result = result.unionByName(frame, allowMissingColumns=True)
-        undone = {path for commit in commits for path in commit.undone}
-        changes = [path for commit in commits for path in commit.changes if path not in undone]
-        return merge_changes(result, self.spark.read.parquet(*changes)).table if changes else result
-
-    def _read_parts(self, paths: list[str], until: datetime | None) -> DataFrame:
-        rows = self.spark.read.parquet(*paths)
-        return rows if until is None else rows.where(F.col("_metadata.file_modification_time") <= F.lit(until))
+        """The rows of the latest version, of ``version``, or of the one current at instant ``as_of``."""
+        return self.lifetimes(self.version_at(version, as_of).version).where(F.col(UNTIL).isNull()).drop(SINCE, UNTIL)
+
+    def _entries(self, log: list[Version]) -> DataFrame:
+        """All entries of the versions ``log``, with what they do and the version ``since`` which they hold."""
+        frames = []
+        if log[0].source:
+            first = log[0]
+            if first.source_version is not None:
+                rows = VersionedTable(self.spark, first.source).read(first.source_version)
+            else:
+                rows = self.spark.read.parquet(first.source).where(
+                    F.col("_metadata.file_modification_time") <= F.lit(first.files_until))
+            frames.append(rows.withColumns({KIND: F.lit(ROW), SINCE: F.lit(first.version).cast("long")}))
+        written = [v for v in log if v.commit]
+        if written:
+            columns = {f.name: f for v in written for f in StructType.fromJson(json.loads(v.fields))}
+            numbers = self.spark.createDataFrame([(v.commit, v.version) for v in written], f"{COMMIT} string, {SINCE} long")
+            rows = (self.spark.read.schema(StructType([*columns.values()]).add(COMMIT, "string")).parquet(f"{self.path}/rows")
+                    .where(F.col(COMMIT).isin([v.commit for v in written])))
+            frames.append(rows.join(F.broadcast(numbers), COMMIT).drop(COMMIT))
+        entries = frames[0]
+        for more in frames[1:]:
+            entries = entries.unionByName(more, allowMissingColumns=True)
+        return entries
 
     def publish(self, view: str) -> None:
         """Serve the latest version as the temporary view ``view``, from now on after every commit."""
@@ -190,143 +173,137 @@ class VersionedTable:
         self.read().createOrReplaceTempView(view)
 
     # ---- writes ---------------------------------------------------------------------
-    def _new_folder(self, kind: str) -> str:
-        return f"{self.path}/{kind}/{(self.version() or 0) + 1:012d}-{uuid.uuid4().hex[:12]}"
+    def _write(self, entries: DataFrame, operation: str, **details) -> int:
+        """Store ``entries`` as the next version; returns its number."""
+        commit = f"v{uuid.uuid4().hex[:12]}"
+        version = (self.version() or 0) + 1
+        self._store(entries.withColumn(COMMIT, F.lit(commit)))
+        self._add_versions([Version(version, datetime.now(timezone.utc), operation, commit, entries.schema.json(), **details)])
+        return version
+
+    def _write_each(self, entries: DataFrame, by: str, values: list[int], operation: str, ends: bool, offsets: bool) -> None:
+        """Store the entries of each of ``values`` of column ``by`` as a version of its own, all in one job."""
+        job = f"v{uuid.uuid4().hex[:12]}"
+        # Rebalancing gathers a small batch in one file and splits a large one.
+        self._store(entries.withColumn(COMMIT, F.concat_ws("-", F.lit(job), by)).hint("rebalance", COMMIT))
+        first, now = (self.version() or 0) + 1, datetime.now(timezone.utc)
+        versions = [Version(first + i, now + timedelta(microseconds=i), operation, f"{job}-{value}", entries.schema.json(),
+                            ends, consumed_offset=value if offsets else None) for i, value in enumerate(values)]
+        if versions:
+            self._add_versions(versions)
 
-    def _write_part(self, df: DataFrame) -> str:
-        part = self._new_folder("parts")
-        df.write.mode("errorifexists").parquet(part)
-        return part
+    def _store(self, entries: DataFrame) -> None:
+        entries.write.mode("append").partitionBy(COMMIT).parquet(f"{self.path}/rows")
 
-    def overwrite(self, df: DataFrame, operation: str, consumed_offset: int | None = None,
-                  batch_key: str | None = None) -> int:
+    def overwrite(self, df: DataFrame, operation: str) -> int:
         """Commit ``df`` as the whole next version."""
-        return self._commit(operation, replaces=True, parts=(self._write_part(df),),
-                            consumed_offset=consumed_offset, batch_key=batch_key)
+        return self._write(df.withColumn(KIND, F.lit(ROW)), operation, replaces=True)
 
     def append(self, df: DataFrame, operation: str = "append", batch_key: str | None = None) -> int:
-        """Commit the current rows plus ``df``; existing parts are referenced, not copied.
-
-        Merged changes are folded in first, since they must not touch the new rows.
-        """
-        if self.version() and any(c.changes for c in self._contents(self.version())):
-            self.fold()
-        return self._commit(operation, parts=(self._write_part(df),), batch_key=batch_key)
+        """Commit the current rows plus ``df``, whose missing columns are NULL; only ``df`` is written."""
+        return self._write(df.withColumn(KIND, F.lit(ROW)), operation, batch_key=batch_key)
 
     def append_each(self, df: DataFrame, by: str, operation: str = "append") -> list[int]:
         """Append the rows of each value of ``by`` as a version of its own, in ascending order.
 
         All are written in one job.  Returns the values, which must be few (batches, not rows).
         """
-        return self._write_each(df, by, operation, "parts", offsets=False)
+        values = _distinct(df, by)
+        self._write_each(df.withColumn(KIND, F.lit(ROW)), by, values, operation, ends=False, offsets=False)
+        return values
 
     def merge(self, changes: DataFrame, consumed_offset: int | None = None, batch_key: str | None = None,
               operation: str = "merge") -> int:
-        """Commit the upsert of ``changes`` (staging rows); only they are written."""
-        path = self._new_folder("changes")
-        changes.select(*CHANGE_COLUMNS).dropDuplicates([SEQ]).write.mode("errorifexists").parquet(path)
-        return self._commit(operation, changes=(path,), consumed_offset=consumed_offset, batch_key=batch_key)
+        """Commit the upsert of ``changes`` (staging rows); only the changed sales are written."""
+        return self._write(_as_images(merge_changes(self.read(), changes).added), operation, ends=True,
+                           consumed_offset=consumed_offset, batch_key=batch_key)
 
     def merge_each(self, changes: DataFrame, by: str = "batch_id") -> list[int]:
         """Merge each batch of ``changes`` as a version of its own that stores its offset; see ``append_each``."""
-        return self._write_each(changes.select(*CHANGE_COLUMNS, by).dropDuplicates([SEQ, by]), by, "merge",
-                                "changes", offsets=True)
-
-    def _write_each(self, df: DataFrame, by: str, operation: str, kind: str, offsets: bool) -> list[int]:
-        folder = self._new_folder(kind)
-        # Rebalancing gathers a small batch in one file and splits a large one.
-        df.withColumn("_by", F.col(by)).hint("rebalance", "_by").write.mode("errorifexists").partitionBy("_by").parquet(folder)
-        values = sorted(r[0] for r in self.spark.read.parquet(folder).select(by).distinct().collect())
-        first, now = (self.version() or 0) + 1, datetime.now(timezone.utc)
-        commits = [Commit(first + i, now + timedelta(microseconds=i), operation,
-                          **{kind: (f"{folder}/_by={value}",)}, consumed_offset=value if offsets else None)
-                   for i, value in enumerate(values)]
-        if commits:
-            self._write_log(commits)
+        values = _distinct(changes, by)
+        self._write_each(_as_images(merged_images(self.read(), changes, by)), by, values, "merge", ends=True, offsets=True)
         return values
 
-    def back_out(self, batch: int) -> int:
-        """Commit the rows as if the batch merged with offset ``batch`` had never come.
+    def replace(self, sales: DataFrame, rows: DataFrame, operation: str, batch_key: str | None = None) -> int:
+        """Commit ``rows`` in place of all current rows of ``sales``.
+
+        ``sales`` has a ``sale_id`` or, for rows without one, the sequence of the change that brought it.
+        """
+        return self._write(rows.withColumn(KIND, F.lit(ROW)).unionByName(sales.withColumn(KIND, F.lit(END)), True),
+                           operation, ends=True, batch_key=batch_key)
+
+    def delete_where(self, predicate: Column) -> int:
+        """Commit the rows for which ``predicate`` is not true (a NULL keeps the row).
 
-        Reads apply the remaining changes to the same parts, so only the commit is written.
-        Backing out a batch again changes nothing.  A batch that was folded in can't be
-        told apart any more and raises an error.
+        Writes an ending for each sale concerned, and those of its rows that stay.
         """
-        commits = self._contents(self.version())
-        undone = {path for commit in commits for path in commit.undone}
-        merged = [path for c in self.history() if c.consumed_offset == batch for path in c.changes]
-        if undone.issuperset(merged):
-            return self.version()
-        applied = [path for commit in commits for path in commit.changes]
-        if not set(merged) <= set(applied):
-            raise ValueError(f"batch {batch} was folded into the rows of {self.path}")
-        return self._commit("back out", undone=tuple(p for p in merged if p not in undone))
-
-    def fold(self) -> int:
-        """Write the current rows, changes applied, as the next version's only part."""
-        return self.overwrite(self.read(), "fold")
-
-    def delete_where(self, predicate) -> int:
-        """Commit the rows for which ``predicate`` is not true (a NULL keeps the row)."""
-        kept = self.read().where(~F.coalesce(predicate, F.lit(False)))
-        return self.overwrite(kept, "delete")
-
-    def restore_rows(self, before_version: int, predicate) -> int:
-        """Append the rows of ``before_version`` that match ``predicate``, as often as they
-        occurred there."""
-        rows = self.read(version=before_version).where(F.coalesce(predicate, F.lit(False)))
-        return self.append(rows, "restore")
-
-    def clone(self, path: str, version: int | None = None) -> "VersionedTable":
-        """A writable copy of ``version`` (default latest) at ``path``.
-
-        The clone lists the source's parts and changes, so nothing is copied; later
-        writes on either side create parts only that side's commits reference.
+        rows, hit = self.read(), F.coalesce(predicate, F.lit(False))
+        change = [F.when(F.col(KEY).isNull(), F.col(APPLIED)).alias(APPLIED)] if APPLIED in rows.columns else []
+        sales = rows.where(hit).select(KEY, *change).distinct()
+        same = rows[KEY].eqNullSafe(sales[KEY])
+        if change:
+            same &= F.when(rows[KEY].isNull(), rows[APPLIED]).eqNullSafe(sales[APPLIED])
+        return self.replace(sales, rows.where(~hit).join(sales, same, "left_semi"), "delete")
+
+    def restore_rows(self, before_version: int, predicate: Column) -> int:
+        """Append the rows of ``before_version`` that match ``predicate``, as often as they occurred there."""
+        return self.append(self.read(version=before_version).where(F.coalesce(predicate, F.lit(False))), "restore")
+
+    def clone(self, path: str, version: int | None = None) -> VersionedTable:
+        """A writable table at ``path`` that starts from ``version`` (default latest) of this one.
+
+        Nothing is copied: the clone reads that version here, and later writes on either side
+        show only there.
         """
-        source = self.commit_at(version)
-        target = VersionedTable(self.spark, path)
-        if target.version() is not None:
-            raise ValueError(f"{path} already holds a table")
-        operation, now = f"clone of {self.path}@{source.version}", datetime.now(timezone.utc)
-        # A clone takes over the commits that make up the version, each with its own parts.
-        target._write_log([Commit(i, now, operation, i == 1, c.parts, c.changes, c.files_until, c.consumed_offset,
-                                  undone=c.undone)
-                           for i, c in enumerate(self._contents(source.version), 1)])
-        return target
+        source = self.version_at(version)
+        return self._starting_from(self.spark, path, f"clone of {self.path}@{source.version}", source=self.path,
+                                   source_version=source.version)
 
     @classmethod
-    def adopt(cls, spark: SparkSession, path: str, source_path: str, operation: str = "adopt") -> "VersionedTable":
-        """A table whose first version is existing Parquet data, referenced in place.
+    def adopt(cls, spark: SparkSession, path: str, source_path: str, operation: str = "adopt") -> VersionedTable:
+        """A table whose first version is existing Parquet data, read in place.
 
         The version consists of the files that exist now; files added to the folder later
         don't show in it.
         """
-        table = cls(spark, path)
-        if table.version() is not None:
-            raise ValueError(f"{path} already holds a table")
         files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_path)
-        newest = files.agg(F.unix_micros(F.max("modificationTime"))).first()[0]
-        table._commit(operation, replaces=True, parts=(source_path,), files_until=_from_micros(newest))
+        newest = _instant(files.agg(F.unix_micros(F.max("modificationTime"))).first()[0])
+        return cls._starting_from(spark, path, operation, source=source_path, files_until=newest)
+
+    @classmethod
+    def create(cls, spark: SparkSession, path: str, df: DataFrame, operation: str = "create") -> VersionedTable:
+        """A table whose first version is ``df``."""
+        table = cls._new(spark, path)
+        table.overwrite(df, operation)
         return table
 
     @classmethod
-    def create(cls, spark: SparkSession, path: str, df: DataFrame, operation: str = "create") -> "VersionedTable":
+    def _new(cls, spark: SparkSession, path: str) -> VersionedTable:
         table = cls(spark, path)
         if table.version() is not None:
             raise ValueError(f"{path} already holds a table")
-        table.overwrite(df, operation)
+        return table
+
+    @classmethod
+    def _starting_from(cls, spark: SparkSession, path: str, operation: str, **source) -> VersionedTable:
+        table = cls._new(spark, path)
+        table._add_versions([Version(1, datetime.now(timezone.utc), operation, replaces=True, **source)])
         return table
 
 
+def _as_images(rows: DataFrame) -> DataFrame:
+    """Merged rows as entries: one without a ``sale_id`` can't replace any other."""
+    return rows.withColumn(KIND, F.when(F.col(KEY).isNull(), ROW).otherwise(IMAGE))
+
+
+def _distinct(df: DataFrame, column: str) -> list[int]:
+    return sorted(r[0] for r in df.select(column).distinct().collect())
+
+
 def _aware_utc(instant: datetime) -> datetime:
     """A naive instant is taken as UTC."""
     return instant.replace(tzinfo=timezone.utc) if instant.tzinfo is None else instant
 
 
-def _to_micros(instant: datetime) -> int:
-    delta = _aware_utc(instant) - datetime(1970, 1, 1, tzinfo=timezone.utc)
-    return (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
-
-
-def _from_micros(micros: int) -> datetime:
-    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+def _instant(micros: int | None) -> datetime | None:
+    return None if micros is None else datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)

@@ -7,9 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..history.materialized import AMOUNTS, ROWS, present
-from ..history.merge import IMAGE_VALUES, KEY, SEQ, visible
-from ..history.table import VersionedTable
+from ..history.materialized import AMOUNTS, ROWS, MaterializedAggregate
+from ..history.merge import APPLIED, IMAGE_VALUES, KEY, SEQ, merge_changes, visible
+from ..history.table import SINCE, UNTIL, VersionedTable
 from ..session import new_work_dir
 from ..sources.tables import SALES_COLUMNS, Warehouse
 from .incremental import maintain_branch_revenue, merged_sales_sql, sales_table
@@ -41,29 +41,60 @@ def sales_version_diff(spark: SparkSession, source_dir: str, earlier: int = EARL
                        later: int = LATER_BATCH) -> DataFrame:
     """Rows that the sales table gained and lost between two batches.
 
-    Only sales with a change in between can differ, so all others are left out before rows
-    are compared.
+    Only rows that one of the two versions has and the other hasn't are compared.
     """
-    feed = Warehouse(spark, source_dir).staging
     table = sales_table(spark, source_dir, "sales-diff")
-    table.merge_each(feed)
-    changed = feed.where(F.col("batch_id").between(earlier + 1, later)).select(KEY).where(F.col(KEY).isNotNull()).distinct()
+    table.merge_each(Warehouse(spark, source_dir).staging)
+    held = [(F.col(SINCE) <= v) & (F.col(UNTIL).isNull() | (F.col(UNTIL) > v))
+            for v in (version_after(table, earlier), version_after(table, later))]
+    changed = table.lifetimes().where(held[0] != held[1]).withColumn("_later", held[1])
+    return row_difference(visible(changed.where("NOT _later")), visible(changed.where("_later")))
 
-    def touched(batch: int) -> DataFrame:
-        rows = visible(table.read(version=version_after(table, batch)))
-        return rows.join(changed, KEY, "left_semi").unionByName(rows.where(F.col(KEY).isNull()))
 
-    return row_difference(touched(earlier), touched(later)).select(*SALES_COLUMNS, "change", "copies")
+def back_out(table: VersionedTable, feed: DataFrame, batch: int) -> int:
+    """Commit the sales ``table``, into which all of ``feed`` was merged, as if ``batch`` had never come.
+
+    Only the sales that the batch names are written: they are merged anew from the table's first
+    version and the other batches.  Backing out a batch again changes nothing.
+    """
+    name = f"back out {batch}"
+    if table.has_batch(name):
+        return table.version()
+    faulty, others = feed.where(F.col("batch_id") == batch), feed.where(F.col("batch_id") != batch)
+    sales = faulty.where(F.col(KEY).isNotNull()).select(KEY).distinct()
+    rebuilt = merge_changes(table.read(version=1).join(sales, KEY, "left_semi"), others.join(sales, KEY, "left_semi")).table
+    # Rows without a sale_id go unless another batch brought them too.
+    keyless = faulty.where(F.col(KEY).isNull()).join(others.where(F.col(KEY).isNull()), SEQ, "left_anti").select(SEQ).distinct()
+    ended = sales.unionByName(keyless.withColumnRenamed(SEQ, APPLIED), allowMissingColumns=True)
+    return table.replace(ended, rebuilt, "back out", batch_key=name)
 
 
 def sales_batch_backout(spark: SparkSession, source_dir: str, batch: int = FAULTY_BATCH) -> DataFrame:
     """Take one batch out of the merged table again; the version with it stays readable."""
+    feed = Warehouse(spark, source_dir).staging
     table = sales_table(spark, source_dir, "sales-backout")
-    table.merge_each(Warehouse(spark, source_dir).staging)
-    table.back_out(batch)
+    table.merge(feed)
+    back_out(table, feed, batch)
     return visible(table.read())
 
 
+def sale_validity_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every row the sales table ever held, with the batch that wrote it and the one that replaced it.
+
+    NULL stands for the stored sales before the first batch, and for rows that are still current.
+    """
+    table = sales_table(spark, source_dir, "sales-validity")
+    table.merge_each(Warehouse(spark, source_dir).staging)
+    # One row per version.
+    batches = F.broadcast(spark.createDataFrame([(v.version, v.consumed_offset) for v in table.history()],
+                                                "version long, batch long"))
+    rows = table.lifetimes()
+    for column in (SINCE, UNTIL):
+        names = batches.withColumnsRenamed({"version": column, "batch": f"{column}_batch"})
+        rows = rows.join(names, column, "left")
+    return rows.select(*SALES_COLUMNS, f"{SINCE}_batch", f"{UNTIL}_batch")
+
+
 def staged_sales_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append every staged row to a clone of the sales table by column name.
 
@@ -105,8 +136,6 @@ def validated_sales_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
     table = sales_table(spark, source_dir, "sales-validate")
     table.merge(w.staging)
-    # The rows are read twice below, so they are merged once beforehand.
-    table.fold()
     published, quarantine = publish_valid(with_issues(visible(table.read()), w.shoppers, w.products),
                                           new_work_dir(spark, "sales-published"))
     return published.unionByName(quarantine)
@@ -114,62 +143,52 @@ def validated_sales_publish(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- audit of the stored aggregate ------------------------------------------------------------
 
-def row_lifetimes(sales: DataFrame, feed: DataFrame) -> DataFrame:
-    """Revenue of all rows that the merged table ever held, by branch and lifetime.
+def audit_refreshes(table: VersionedTable, aggregate: MaterializedAggregate) -> DataFrame:
+    """For each version, whether the stored revenue per branch equals the sum over the table's rows.
 
-    A row is in the table from batch ``since`` (NULL: from the start) until before batch
-    ``until`` (NULL: to this day).
+    Both have one version per batch.  Each row counts from the version that wrote it until the
+    one that ended it, so running sums per branch give every version's revenue in one pass.
     """
-    image = F.struct(SEQ, "branch_id", "total_amount")
-    by_batch = Window.partitionBy(KEY).orderBy("batch_id")
-    images = (feed.where(F.col(KEY).isNotNull()).groupBy(KEY, "batch_id").agg(F.max(image).alias("image"))
-              .withColumn("before", F.max(f"image.{SEQ}").over(by_batch.rowsBetween(Window.unboundedPreceding, -1)))
-              .where(F.col("before").isNull() | (F.col(f"image.{SEQ}") > F.col("before")))
-              .withColumn("until", F.lead("batch_id").over(by_batch)))
-    copies = sales.join(images.select(KEY).distinct(), KEY, "left_semi").groupBy(KEY).agg(F.count("*").alias("times"))
-    updated = images.join(copies, KEY, "left").select(
-        "image.branch_id", "image.total_amount", F.coalesce("times", F.lit(1)).alias("times"),
-        F.col("batch_id").alias("since"), "until")
-    first = images.groupBy(KEY).agg(F.min("batch_id").alias("until"))
-    once, start = F.lit(1).cast("bigint").alias("times"), F.lit(None).cast("bigint").alias("since")
-    original = sales.join(first, KEY, "left").select("branch_id", "total_amount", once, start, "until")
-    keyless = feed.where(F.col(KEY).isNull()).dropDuplicates([SEQ]).select(
-        "branch_id", "total_amount", once, F.col("batch_id").alias("since"), F.lit(None).cast("bigint").alias("until"))
-    amount = F.col("total_amount")
-    return updated.unionByName(original).unionByName(keyless).groupBy("branch_id", "since", "until").agg(
-        F.coalesce(F.sum(amount * F.col("times")), F.lit(0)).alias("total_revenue"), F.sum("times").alias(ROWS),
-        F.coalesce(F.sum(F.when(amount.isNotNull(), F.col("times"))), F.lit(0)).alias(AMOUNTS))
-
-
-def after_each_batch(state: DataFrame, batches: list[int]) -> DataFrame:
-    """Revenue per branch right after each of ``batches``, summed over the rows alive then."""
-    alive = F.filter(F.array(*[F.lit(b).cast("bigint") for b in batches]), lambda b: (
-        (F.col("since").isNull() | (F.col("since") <= b)) & (F.col("until").isNull() | (b < F.col("until")))))
-    sums = state.withColumn("batch", F.explode(alive)).groupBy("batch", "branch_id").agg(
-        *[F.sum(c).alias(c) for c in ("total_revenue", ROWS, AMOUNTS)]).where(F.col(ROWS) > 0)
-    return present(sums, ["batch", "branch_id"], "total_revenue")
+    sums = ["total_revenue", ROWS, AMOUNTS]
+    alive = table.lifetimes().groupBy("branch_id", SINCE, UNTIL).agg(
+        F.coalesce(F.sum("total_amount"), F.lit(0)).alias(sums[0]), F.count("*").alias(ROWS),
+        F.count("total_amount").alias(AMOUNTS))
+    events = F.explode(F.array(F.struct(F.col(SINCE).alias("version"), F.lit(1).alias("sign")),
+                               F.struct(F.col(UNTIL).alias("version"), F.lit(-1).alias("sign"))))
+    fresh = alive.withColumn("event", events).where("event.version IS NOT NULL").select(
+        "branch_id", "event.version", *[(F.col(c) * F.col("event.sign")).alias(f"fresh_{c}") for c in sums])
+    stored = aggregate.table.lifetimes().select(
+        "branch_id", F.col(SINCE).alias("version"), *[F.col(c).alias(f"stored_{c}") for c in sums])
+    columns = [f"{side}_{c}" for side in ("stored", "fresh") for c in sums]
+    steps = stored.unionByName(fresh, allowMissingColumns=True).groupBy("branch_id", "version").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns])
+    # A branch has one row per version at most.
+    by_version = Window.partitionBy("branch_id").orderBy("version")
+    state = steps.select("branch_id", "version", *[F.sum(c).over(by_version).alias(c) for c in columns])
+
+    def shown(side: str):
+        return F.col(f"{side}_{ROWS}") > 0, F.when(F.col(f"{side}_{AMOUNTS}") > 0, F.col(f"{side}_total_revenue"))
+
+    (here, total), (expected_here, expected) = shown("stored"), shown("fresh")
+    equal = (here == expected_here) & (~here | total.eqNullSafe(expected))
+    facts = {"branches": here.cast("int"), "revenue": F.when(here, F.coalesce(total, F.lit(0))).otherwise(0),
+             "amounts": (here & total.isNotNull()).cast("int"), "wrong": (~equal).cast("int")}
+    state = state.select("branch_id", "version", *[v.alias(n) for n, v in facts.items()])
+    changes = state.select("version", *[(F.col(n) - F.coalesce(F.lag(n).over(by_version), F.lit(0))).alias(n) for n in facts])
+    # One row per version from here on.
+    numbers = table.spark.createDataFrame([(v.version, v.consumed_offset) for v in table.history()], "version long, batch_id long")
+    versions = numbers.join(changes.groupBy("version").agg(*[F.sum(n).alias(n) for n in facts]), "version", "left")
+    so_far = Window.orderBy("version")
+    return versions.select("version", "batch_id", *[F.coalesce(F.sum(n).over(so_far), F.lit(0)).alias(n) for n in facts]).select(
+        "version", "batch_id", F.col("branches").cast("bigint").alias("branch_count"),
+        F.when(F.col("amounts") > 0, F.col("revenue")).cast("decimal(30,2)").alias("total_revenue"),
+        (F.col("wrong") == 0).alias("matches"))
 
 
 def materialized_refresh_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether the stored revenue per branch equalled a recompute after every merged batch.
-
-    The recompute sums the rows that were in the table after each batch, for all batches in
-    one pass over the sales; it doesn't use the changes that the refreshes stored.
-    """
-    w = Warehouse(spark, source_dir)
-    table, aggregate = maintain_branch_revenue(spark, source_dir)
-    batches = [c.consumed_offset for c in table.history() if c.consumed_offset is not None]
-    refreshes = aggregate.table.read().withColumnsRenamed({"batch_id": "since"}).withColumn(
-        "until", F.lit(None).cast("bigint"))
-    stored = after_each_batch(refreshes, batches).withColumn("_stored", F.lit(1))
-    fresh = after_each_batch(row_lifetimes(w.sales, w.staging), batches).withColumn("_stored", F.lit(0))
-    is_stored, revenue = F.col("_stored") == 1, F.col("total_revenue")
-    branches = stored.unionByName(fresh).groupBy("batch", "branch_id").agg(
-        F.count_if(is_stored).alias("stored"), F.count_if(~is_stored).alias("fresh"),
-        F.max(F.when(is_stored, revenue)).alias("total"), F.max(F.when(~is_stored, revenue)).alias("expected"))
-    return branches.groupBy(F.col("batch").alias("batch_id")).agg(
-        F.sum("stored").alias("branch_count"), F.sum("total").cast("decimal(30,2)").alias("total_revenue"),
-        F.bool_and((F.col("stored") == F.col("fresh")) & F.col("total").eqNullSafe(F.col("expected"))).alias("matches"))
+    """Whether the stored revenue per branch equalled a recompute over the merged table after every batch."""
+    audit = audit_refreshes(*maintain_branch_revenue(spark, source_dir))
+    return audit.where("batch_id IS NOT NULL").drop("version")
 
 
 # ---- reference SQL (DuckDB) over the same tables, used by the tests ----------------------

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.calendar import month_start
@@ -21,9 +21,9 @@ from ..operators.joins import missing_from
 from ..operators.ordering import running_total
 from ..history.feed import pending_changes, sales_as_of_batch as replay_to_batch
 from ..history.feed import sales_as_of_instant
-from ..history.materialized import ROWS, MaterializedAggregate, merge_deltas
+from ..history.materialized import MaterializedAggregate
 from ..history.merge import merge_changes, visible
-from ..history.table import VersionedTable
+from ..history.table import SINCE, UNTIL, VersionedTable
 from ..session import new_work_dir
 from ..sources.tables import SALES, Warehouse
 from .retail import ranked_names
@@ -162,18 +162,14 @@ def sales_table_history(spark: SparkSession, source_dir: str) -> DataFrame:
     made it, the batch it consumed, and its number of rows."""
     w = Warehouse(spark, source_dir)
     table = sales_table(spark, source_dir, "sales-history")
-    before = table.read()
     table.merge_each(w.staging)
-    log = spark.createDataFrame([(c.version, c.operation, c.consumed_offset) for c in table.history()],
+    log = spark.createDataFrame([(v.version, v.operation, v.consumed_offset) for v in table.history()],
                                 "version bigint, operation string, consumed_batch bigint")
-    grown = merge_deltas(before, w.staging, [], "total_amount", "total").select(
-        F.col("batch_id").alias("consumed_batch"), F.col(ROWS).alias("rows"))
-    created = before.agg(F.count("*")).scalar()
-    # One row per version, so one task holds them.
-    running = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
-    return log.join(grown, "consumed_batch", "left").select(
-        "version", "operation", "consumed_batch",
-        (created + F.coalesce(F.sum("rows").over(running), F.lit(0))).alias("row_count"))
+    # Rows by the versions between which they were there: a few per pair of versions.
+    held = table.lifetimes().groupBy(SINCE, UNTIL).count()
+    there = (F.col(SINCE) <= F.col("version")) & (F.col(UNTIL).isNull() | (F.col(UNTIL) > F.col("version")))
+    return log.join(F.broadcast(held), there, "left").groupBy("version", "operation", "consumed_batch").agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"))
 
 
 def branch_revenue_materialized(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,13 +6,13 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from salesyard.history.feed import sales_as_of_batch
+from salesyard.history.materialized import MaterializedAggregate
 from salesyard.history.merge import visible
 from salesyard.history.table import VersionedTable
-from salesyard.plans.corrections import materialized_refresh_audit
+from salesyard.plans.corrections import audit_refreshes, back_out, materialized_refresh_audit, sale_validity_history
 from salesyard.plans.landing import merge_loaded_files
 from salesyard.sources.landed_csv import SalesStagingLoader, arrival_folder
 from salesyard.sources.master_csv import load_master, load_report
@@ -47,16 +47,13 @@ def test_a_batch_is_taken_back_and_the_others_stay(spark, scratch):
                                   _change(4, 2, None, "5"), _change(5, 2, 7, "7"), _change(6, 3, 8, "8")], CHANGES)
     table.merge_each(feed)
     with_batch, before = table.version(), _amounts(table)
-    table.back_out(2)
+    back_out(table, feed, 2)
     assert _amounts(table) == as_bag([(1, Decimal("1.00")), (1, Decimal("1.50")), (2, Decimal("20.00")), (8, Decimal("8.00"))])
     version = table.version()
-    assert table.back_out(2) == version
+    assert back_out(table, feed, 2) == version
     assert as_bag((r["sale_id"], r["total_amount"]) for r in table.read(version=with_batch).collect()) == before
     # A second reader of the stored log sees the same rows.
     assert _amounts(VersionedTable(spark, table.path)) == _amounts(table)
-    table.fold()
-    with pytest.raises(ValueError):
-        table.back_out(3)
 
 
 def test_audit_agrees_with_the_table_after_single_batches(spark, small_dir):
@@ -70,6 +67,40 @@ def test_audit_agrees_with_the_table_after_single_batches(spark, small_dir):
         assert (audit[batch]["total_revenue"], audit[batch]["branch_count"]) == (total, branches)
 
 
+def test_audit_notices_a_wrong_merge(spark, scratch):
+    feed = spark.createDataFrame([_change(1, 1, 2, "20"), _change(2, 2, 1, "10"), _change(3, 3, 8, "8")], CHANGES)
+    wrong = feed.withColumn("total_amount", F.when(F.col("batch_id") == 2, F.lit(11)).otherwise(F.col("total_amount")).cast("decimal(10,2)"))
+    sales = spark.createDataFrame([_sale(1, "1"), _sale(2, None)], SALES)
+    for number, (changes, expected) in enumerate([(feed, [True] * 4), (wrong, [True, True, False, False])]):
+        table = VersionedTable.create(spark, os.path.join(scratch, f"t{number}"), sales)
+        stored = MaterializedAggregate.create(spark, os.path.join(scratch, f"a{number}"), sales, ["branch_id"], "total_amount", "total_revenue")
+        table.merge_each(changes)
+        stored.refresh_each(sales, feed)
+        rows = audit_refreshes(table, stored).orderBy("version").collect()
+        assert [r["matches"] for r in rows] == expected
+        assert [r["total_revenue"] for r in rows] == [Decimal(1), Decimal(21), Decimal(30), Decimal(38)]
+
+
+def test_validity_tells_the_table_after_every_batch(spark, small_dir):
+    history = sale_validity_history(spark, small_dir).cache()
+    sales, feed = (spark.read.parquet(f"{small_dir}/{n}.parquet") for n in ("store_sales", "sales_staging"))
+    batches = sorted(r[0] for r in feed.select("batch_id").distinct().collect())
+    for batch in (batches[0], batches[len(batches) // 2], batches[-1]):
+        then = history.where((F.coalesce("since_batch", F.lit(0)) <= batch) & (F.coalesce("until_batch", F.lit(batch + 1)) > batch))
+        assert as_bag(then.drop("since_batch", "until_batch").collect()) == as_bag(sales_as_of_batch(sales, feed, batch).collect())
+
+
+def test_deleting_a_sale_writes_only_that_sale(spark, scratch):
+    rows = [_sale(i, "1") for i in range(2000)] + [_sale(7, "2")]
+    table = VersionedTable.create(spark, os.path.join(scratch, "t"), spark.createDataFrame(rows, SALES))
+    stored = spark.read.parquet(f"{table.path}/rows").count()
+    table.delete_where((F.col("sale_id") == 7) & (F.col("total_amount") == 2))
+    assert table.read().count() == 2000 and table.read().where("sale_id = 7").count() == 1
+    table.restore_rows(1, (F.col("sale_id") == 7) & (F.col("total_amount") == 2))
+    assert as_bag(table.read().collect()) == as_bag(table.read(version=1).collect())
+    assert spark.read.parquet(f"{table.path}/rows").count() == stored + 3
+
+
 def _write(root, stamp, name, lines):
     folder = os.path.join(root, arrival_folder(stamp))
     os.makedirs(folder, exist_ok=True)

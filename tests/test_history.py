@@ -159,9 +159,6 @@ def test_each_batch_refreshes_the_aggregate_to_a_recompute(spark, scratch):
         stored, merged = agg.read(version), table.read(version)
         assert as_bag(stored.collect()) == as_bag(agg.recompute(merged).collect())
     assert bag(table.read(4)) == bag(sales_as_of_batch(sales_rows(spark), changes, 20251003))
-    folded = bag(table.read())
-    table.fold()
-    assert bag(table.read()) == folded
 
 
 def test_adopted_files_are_pinned(spark, scratch):
