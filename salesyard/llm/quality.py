@@ -44,6 +44,8 @@ START_BITS = 15
 LEAST_LEANING = 20
 # How strongly the scorers' weights are kept small, and when and after how many steps fitting ends.
 RIDGE, TOLERANCE, MOST_STEPS = 1e-3, 1e-3, 25
+# Each step reads the bounded sample again, in so many tasks.
+FIT_TASKS = 16
 
 #: Words that insult people.
 INSULTS = ["clown", "idiot", "imbecile", "jerk", "loser", "moron", "scum"]
@@ -295,7 +297,7 @@ def fit_logistic(rows: DataFrame, label: str, size: int) -> tuple[np.ndarray, fl
     sides = [F.struct(F.lit(float(side)).alias("side"), (share * (total["rows"] / (2 * whole))).alias("weight"))
              for side, share, whole in ((1, F.col(label), total["ones"]),
                                         (0, 1 - F.col(label), total["rows"] - total["ones"]))]
-    both = rows.select("features", F.explode(F.array(*sides)).alias("label")).select("features", "label.*").where("weight > 0")
+    both = rows.select("features", F.explode(F.array(*sides)).alias("label")).select("features", "label.*").where("weight > 0").coalesce(FIT_TASKS)
     model = LogisticRegression(labelCol="side", weightCol="weight", regParam=RIDGE, tol=TOLERANCE,
                                maxIter=MOST_STEPS).fit(both)
     return model.coefficients.toArray(), float(model.intercept)
