@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key with at least one row in this many counts as frequent.
+HOT_SHARE = 1000
+
 
 def not_in(df: DataFrame, column: str, other: DataFrame, other_column: str) -> DataFrame:
     """Rows of ``df`` where ``column NOT IN (SELECT other_column FROM other)`` is true.
@@ -23,6 +26,27 @@ def not_in(df: DataFrame, column: str, other: DataFrame, other_column: str) -> D
                            | ((facts.getField("nulls") == 0) & F.col(column).isNotNull()))
 
 
+def mark_known(df: DataFrame, column: str, other: DataFrame, mark: str) -> DataFrame:
+    """Add the boolean ``mark``: whether ``column`` equals one in ``other``; a NULL never does.
+
+    No task gets all rows of a frequent key.  Keys with at least one row in ``HOT_SHARE`` are few by
+    arithmetic, so a broadcast answers them.  Their rows and those with a NULL key are then spread by
+    content, while all others meet their key in a shuffle.
+    """
+    keys = other.select(F.col(column).alias("_k")).where("_k is not null").distinct()
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_hot")).count()
+    total = df.agg(F.count("*")).scalar()
+    hot = counts.where(F.col("count") * HOT_SHARE >= total).join(keys, F.col("_hot") == F.col("_k"), "left").select(
+        "_hot", F.col("_k").isNotNull().alias("_hot_known"))
+    marked = df.join(F.broadcast(hot), df[column] == F.col("_hot"), "left")
+    answered = F.col("_hot").isNotNull() | F.col(column).isNull()
+    marked = marked.withColumns({"_answered": answered, "_key": F.when(
+        answered, F.xxhash64(*df.columns).cast(df.schema[column].dataType)).otherwise(F.col(column))})
+    found = marked.join(keys.withColumn("_cold", F.lit(False)),
+                        (F.col("_answered") == F.col("_cold")) & (F.col("_key") == F.col("_k")), "left")
+    return found.select(*df.columns, F.coalesce("_hot_known", F.col("_k").isNotNull()).alias(mark))
+
+
 def missing_from(df: DataFrame, column: str, other: DataFrame, other_column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` is NULL or equals no ``other_column`` value.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..history.materialized import AMOUNTS, ROWS, MaterializedAggregate
 from ..history.merge import APPLIED, IMAGE_VALUES, KEY, SEQ, merge_changes, visible
 from ..history.table import SINCE, UNTIL, VersionedTable
+from ..operators.joins import mark_known
 from ..session import new_work_dir
 from ..sources.tables import SALES_COLUMNS, Warehouse
 from .incremental import maintain_branch_revenue, merged_sales_sql, sales_table
@@ -110,16 +111,15 @@ def staged_sales_append(spark: SparkSession, source_dir: str) -> DataFrame:
 def with_issues(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """``sales`` with ``issues``, the checks that a row fails (empty if none).
 
-    Keys are made distinct before the joins, so no row is repeated.
+    No row is repeated, and no task gets all rows of a frequent or missing customer or product.
     """
-    repeated = sales.where(F.col(KEY).isNotNull()).groupBy(KEY).count().where("count > 1").select(
-        KEY, F.lit(True).alias("_repeated"))
-    checked = (sales.join(repeated, KEY, "left")
-               .join(customers.select("customer_id").distinct().withColumn("_customer", F.lit(True)), "customer_id", "left")
-               .join(products.select("product_id").distinct().withColumn("_product", F.lit(True)), "product_id", "left"))
+    repeated = sales.where(F.col(KEY).isNotNull()).groupBy(KEY).count().where("count > 1")
+    checked = mark_known(sales, KEY, repeated, "_repeated")
+    checked = mark_known(checked, "customer_id", customers, "_customer")
+    checked = mark_known(checked, "product_id", products, "_product")
     failed = F.array_compact(F.array(F.when(F.col("_repeated"), "duplicate_sale_id"),
-                                     F.when(F.col("_customer").isNull(), "missing_customer"),
-                                     F.when(F.col("_product").isNull(), "missing_product")))
+                                     F.when(~F.col("_customer"), "missing_customer"),
+                                     F.when(~F.col("_product"), "missing_product")))
     return checked.select(*sales.columns, failed.alias(ISSUES))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesyard.functions.measures import mean_half_up
 from salesyard.operators.aggregate import DISTINCT, MEAN, MONEY, COUNT, UNITS, measure, summarize_through
-from salesyard.operators.joins import missing_from, not_in
+from salesyard.operators.joins import mark_known, missing_from, not_in
 from salesyard.operators.ordering import dense_ids, dense_rank_desc, in_ranges, running_total
 from salesyard.operators.quality import duplicate_keys_detail, profile, unmatched_counts
 
@@ -142,3 +142,22 @@ def test_profile_and_unmatched_counts(spark):
     master = spark.createDataFrame([(10,), (10,), (11,)], "k bigint")
     assert profile(fact, [("k", "keys")], "rows").collect()[0] == (4, 2)
     assert unmatched_counts(fact, [("k", master, "k", "missing")]).collect()[0] == (2,)
+
+
+def test_frequent_and_missing_keys_are_spread(spark):
+    """Half of the rows have one key and a quarter none, yet no task of the shuffle gets more than a fraction."""
+    rows = [(i, 1 if i % 2 else None if i % 4 else i) for i in range(8000)]
+    df = spark.createDataFrame(rows, "id bigint, k bigint")
+    known = spark.createDataFrame([(1,), (1,), (8,), (None,)], "k bigint")
+    marked = mark_known(df, "k", known, "known")
+    assert {(r["id"], r["known"]) for r in marked.collect()} == {(i, k in (1, 8)) for i, k in rows}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = mark_known(df, "k", known, "known").groupBy(F.spark_partition_id()).agg(F.count("known").alias("rows"),
+                                                                                        F.count_if("known").alias("known"))
+        sizes = [r["rows"] for r in tasks.collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(sizes) == 8000 and len(sizes) == 8 and max(sizes) < 2000
