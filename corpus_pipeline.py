@@ -7,6 +7,8 @@ of earlier ones.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,20 @@ from salesyard.sources.tables import read_table
 SHARDS = 40
 
 
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``docs`` with all but the ``used`` columns under names that no operator has, and a way back.
+
+    The results of an operator thus never take the place of an input column.
+    """
+    names = {c: c if c in used else f"__input_{i}" for i, c in enumerate(docs.columns)}
+    renamed = docs.select(*[F.col(f"`{c}`").alias(name) for c, name in names.items()])
+    return renamed, lambda result: result.select(*[F.col(name).alias(c) for c, name in names.items()])
+
+
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that the quality classifier rejects."""
-    judged = quality.judge_quality(docs, marks=read_table(spark, sf_dir, "labels"))
-    return judged.where("accepted").select(*docs.columns)
+    rows, restored = set_aside(docs, "doc_id", "text")
+    return restored(quality.judge_quality(rows, marks=read_table(spark, sf_dir, "labels")).where("accepted"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,14 +42,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents of which a twentieth or more is benchmark text."""
-    found = contamination.benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where(~contamination.contaminated()).select(*docs.columns)
+    rows, restored = set_aside(docs, "text")
+    found = contamination.benchmark_overlap(rows, read_table(spark, sf_dir, "benchmark"))
+    return restored(found.where(~contamination.contaminated()))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Order the documents so that every stretch of them has its sources in the target shares."""
-    mixed = mixing.mix_sources(docs, mixing.source_weights(docs))
-    return mixed.orderBy("mix_block", "mix_offset").select(*docs.columns)
+    rows, restored = set_aside(docs, "doc_id", "source")
+    return restored(mixing.mix_sources(rows, mixing.source_weights(rows)).orderBy("mix_block", "mix_offset"))
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
