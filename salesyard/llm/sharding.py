@@ -31,11 +31,13 @@ def in_order(rows: DataFrame, *order: str) -> DataFrame:
 def in_read_order(docs: DataFrame) -> DataFrame:
     """``docs`` with its place in the files it is read from: ``__part`` (file) and ``__row``.
 
-    Files sort by name, which is the order in which Spark wrote them.  Rows that don't come from
+    Files sort by the number in their name, which is the order in which Spark wrote them.  Rows that don't come from
     files are ordered by all their columns.
     """
     try:
-        return docs.select("*", F.col("_metadata.file_path").alias("__part"), F.col("_metadata.row_index").alias("__row"))
+        path = F.col("_metadata.file_path")
+        number = F.lpad(F.regexp_extract(path, r"part-(\d+)[^/]*$", 1), 12, "0")
+        return docs.select("*", F.concat(number, path).alias("__part"), F.col("_metadata.row_index").alias("__row"))
     except AnalysisException:
         ordered = in_order(docs.withColumn("__row", F.struct(*docs.columns)), "__row")
         return ordered.withColumnRenamed("part", "__part")
