@@ -1,13 +1,15 @@
 """Loading source tables into typed target tables, rejecting rows with over-long text.
 
-Each target gets its good rows, cast to the declared types, and a reject table with the
-whole rejected row plus ``reject_column`` (the first column that is too long).  Repeated
-rows and keys load as they are; NULLs always pass.  The summary reads the written
-tables back, so it reports what was actually stored.
+Each source is read and written once.  Its table has a ``reject_column``, the first column
+whose text is too long: rows where it is NULL are loaded, all others are rejected, kept whole and
+stored in partitions of their own.  Repeated rows and keys load as they are; NULLs always pass.  The summary reads
+the written tables back, so it reports what was actually stored.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,32 +20,25 @@ from .specs import FOOD_SPECS, RETAIL_SPECS, STAR_SPECS, TableSpec
 REJECT_COLUMN = "reject_column"
 
 
-def split_rows(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """(good rows typed as declared, rejected rows with ``reject_column``)."""
+def load_table(df: DataFrame, spec: TableSpec, path: str) -> DataFrame:
+    """Write ``df``, typed as ``spec`` declares, to the new folder ``path``, and return what is
+    stored: every row, with ``reject_column``."""
     flagged = spec.typed(df).withColumn(REJECT_COLUMN, spec.too_long())
-    good = flagged.where(F.col(REJECT_COLUMN).isNull()).drop(REJECT_COLUMN)
-    rejected = flagged.where(F.col(REJECT_COLUMN).isNotNull())
-    return good, rejected
+    # Partitioning sorts the rows, in vain where no text can be too long.
+    partitions = [REJECT_COLUMN] if spec.widths else []
+    flagged.write.mode("errorifexists").partitionBy(*partitions).parquet(path)
+    return df.sparkSession.read.schema(flagged.schema).parquet(path)
 
 
 def load_tables(spark: SparkSession, sources: dict[str, tuple[DataFrame, TableSpec]],
                 target_dir: str) -> DataFrame:
-    """Write each source's good and rejected rows under ``target_dir``; return one summary
+    """Load each source into a table of its name under ``target_dir``; return one summary
     row per target: ``table_name``, ``rows_loaded``, ``rows_rejected``."""
-    summaries = []
-    for name, (df, spec) in sources.items():
-        good, rejected = split_rows(df, spec)
-        good_path, reject_path = f"{target_dir}/{name}", f"{target_dir}/_rejects/{name}"
-        good.write.mode("errorifexists").parquet(good_path)
-        rejected.write.mode("errorifexists").parquet(reject_path)
-        loaded = spark.read.parquet(good_path).agg(F.count(F.lit(1)).cast("bigint").alias("rows_loaded"))
-        refused = spark.read.parquet(reject_path).agg(F.count(F.lit(1)).cast("bigint"))
-        summaries.append(loaded.select(F.lit(name).alias("table_name"), "rows_loaded",
-                                       refused.scalar().alias("rows_rejected")))
-    result = summaries[0]
-    for s in summaries[1:]:
-        result = result.unionByName(s)
-    return result
+    loaded = F.col(REJECT_COLUMN).isNull()
+    summaries = [load_table(df, spec, f"{target_dir}/{name}").agg(
+        F.count_if(loaded).alias("rows_loaded"), F.count_if(~loaded).alias("rows_rejected")).select(
+        F.lit(name).alias("table_name"), "rows_loaded", "rows_rejected") for name, (df, spec) in sources.items()]
+    return reduce(DataFrame.unionByName, summaries)
 
 
 def star_schema_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
