@@ -188,6 +188,15 @@ def test_search_equals_scoring_everything(docs, empty):
     assert bm25.search(empty, asked).count() == bm25.search(docs, empty).count() == 0
 
 
+def test_index_segments_and_files_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(bm25, "SEGMENT_BYTES", 1_000)
+    docs = spark.createDataFrame([(i, prose(i)) for i in range(60)], "doc_id bigint, text string").coalesce(1)
+    index = bm25.build_index(docs)
+    assert sum(len(r["docs"]) for r in index.select("docs").collect()) == 60
+    assert index.where(F.size("docs") > 4).count() == 0
+    assert index.groupBy(F.input_file_name()).count().where(F.col("count") > bm25.FILE_SEGMENTS).count() == 0
+
+
 def test_shards_are_contiguous_and_even(docs, empty):
     rows = docs.withColumn("size", sharding.text_bytes()).where("size < 5000").drop("part")
     placed = sharding.with_slots(sharding.cut_shards(sharding.in_order(rows, "doc_id"), 6, "size", "part", "doc_id"))
