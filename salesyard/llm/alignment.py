@@ -7,7 +7,7 @@ which tokens stand for each other, for example to carry embeddings from one voca
 Texts are aligned in chunks of about a megabyte, in Arrow: token lists are flattened, running sums
 of token sizes give the byte where each token ends, and a hash join of the two lists of ends gives
 the groups and the links.  A chunk counts its documents per linked pair; Spark adds the counts of
-all chunks and sends back to each chunk the totals of the pairs that it holds.
+all chunks and brings the totals of the pairs that a chunk holds together with it, one chunk at a time.
 """
 
 from __future__ import annotations
@@ -25,10 +25,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .columns import attach, stored, utf8_values
+from .columns import attach, stored, text_chunks, utf8_values
 
 # Text that one chunk holds; a longer text is a chunk of its own.
 CHUNK_BYTES = 1 << 20
+# A chunk's row takes some ten times its text.
+FILE_CHUNKS = 4
 #: How byte-level BPE splits a text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -202,30 +204,21 @@ def align_tokenizers(docs: DataFrame, tokenizers: Tokenizers, key: str = "doc_id
                 chunk += 1
 
     rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text"))
-    chunks = stored(rows.mapInArrow(run, f"chunk bigint, keys array<{key_type}>, {_CHUNK_FIELDS}"), "aligned-texts")
+    chunks = stored(rows.mapInArrow(run, f"chunk bigint, keys array<{key_type}>, {_CHUNK_FIELDS}"), "aligned-texts", FILE_CHUNKS)
     answers = _corpus_counts(chunks, len(tokenizers.second_tokens))
 
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                yield _chunk_results({name: batch.column(name)[i].values for name in batch.schema.names}, key)
+    def total(chunk: pa.Table, told: pa.Table) -> pa.Table:
+        row = {name: chunk[name].combine_chunks()[0].values for name in chunk.column_names if name != "chunk"}
+        told = told.sort_by("slot").combine_chunks()
+        row |= {name: _plain_array(told[name]) for name in ("documents", "best")}
+        return pa.Table.from_batches([_chunk_results(row, key)])
 
-    joined = chunks.select("chunk", "keys", *_PER_TEXT, "groups_sha256", "texts", "slots", "times").join(answers, "chunk", "left")
-    return joined.drop("chunk").mapInArrow(
+    kept = chunks.select("chunk", "keys", *_PER_TEXT, "groups_sha256", "texts", "slots", "times")
+    return kept.groupBy("chunk").cogroup(answers.groupBy("asker")).applyInArrow(
         total, f"`{key}` {key_type}, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, "
                "n_best bigint, count_sum bigint, groups_sha256 string")
 
 
-def text_chunks(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``size`` bytes of text, one row at least."""
-    _, offsets = utf8_values(batch.column(1))
-    start = 0
-    while start < batch.num_rows:
-        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
-        yield batch.slice(start, end - start)
-        start = end
-
-
 def _aligned_chunk(batch: pa.RecordBatch, chunk: int, tokenizers: Tokenizers) -> pa.RecordBatch:
     texts = pc.fill_null(batch.column(1), "").to_pylist()
     found, links, pairs = align(tokenizers.encode(texts), tokenizers)
@@ -246,7 +239,7 @@ def _plain_array(values) -> pa.Array:
 
 
 def _corpus_counts(chunks: DataFrame, second_size: int) -> DataFrame:
-    """For each chunk, by slot: how many documents hold the pair, and whether it is its first id's most frequent."""
+    """For each chunk and slot: how many documents hold the pair, and whether it is its first id's most frequent."""
     asked = chunks.select("chunk", F.posexplode(F.arrays_zip("pairs", "holders")).alias("slot", "held")).select(
         "chunk", "slot", F.col("held.pairs").alias("pair"), F.col("held.holders").alias("holders"))
     counts = (asked.groupBy("pair").agg(F.sum("holders").alias("documents"), F.count("*").alias("askers"))
@@ -254,14 +247,12 @@ def _corpus_counts(chunks: DataFrame, second_size: int) -> DataFrame:
     # One row per id of the first vocabulary at most.
     best = F.broadcast(counts.groupBy("first_id").agg(F.max("documents").alias("most")))
     counts = stored(counts.join(best, "first_id").select(
-        "pair", "documents", "askers", (F.col("documents") == F.col("most")).alias("best")), "pair-counts")
+        "pair", "documents", "askers", (F.col("documents") == F.col("most")).cast("bigint").alias("best")), "pair-counts")
     told = attach(asked, counts, "pair", "askers", spread=F.hash("chunk", "slot"))
-    by_slot = F.array_sort(F.collect_list(F.struct("slot", "documents", "best")))
-    return told.groupBy("chunk").agg(by_slot.alias("told")).select(
-        "chunk", F.col("told.documents").alias("documents"), F.col("told.best").alias("best"))
+    return told.select(F.col("chunk").alias("asker"), "slot", "documents", "best")
 
 
-def _chunk_results(row: dict[str, pa.Array | None], key: str) -> pa.RecordBatch:
+def _chunk_results(row: dict[str, pa.Array], key: str) -> pa.RecordBatch:
     """One row per text of a chunk, from its links and the corpus-wide counts of their pairs."""
     count = len(row["keys"])
     sums = {"count_sum": np.zeros(count, np.int64), "n_best": np.zeros(count, np.int64)}
@@ -269,7 +260,7 @@ def _chunk_results(row: dict[str, pa.Array | None], key: str) -> pa.RecordBatch:
         times = row["times"]
         links = pa.table({
             "text": row["texts"], "count_sum": pc.multiply(times, row["documents"].take(row["slots"])),
-            "n_best": pc.multiply(times, row["best"].take(row["slots"]).cast(pa.int64()))})
+            "n_best": pc.multiply(times, row["best"].take(row["slots"]))})
         added = links.group_by("text", use_threads=False).aggregate([("count_sum", "sum"), ("n_best", "sum")])
         for name, values in sums.items():
             values[added["text"].to_numpy()] = added[f"{name}_sum"].to_numpy()

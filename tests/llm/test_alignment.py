@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesyard.llm import alignment
 
@@ -35,3 +36,17 @@ def test_repeated_and_missing_keys_are_documents(spark, tokenizers):
 
 def test_no_documents(spark, tokenizers):
     assert alignment.align_tokenizers(spark.createDataFrame([], "doc_id bigint, text string"), tokenizers).collect() == []
+
+
+def test_files_of_aligned_chunks_stay_small(spark, tokenizers, monkeypatch):
+    tables, store = {}, alignment.stored
+
+    def kept(df, label, *options):
+        tables[label] = store(df, label, *options)
+        return tables[label]
+
+    monkeypatch.setattr(alignment, "stored", kept)
+    docs = spark.createDataFrame([(i, prose(i)) for i in range(30)], "doc_id bigint, text string").coalesce(1)
+    assert alignment.align_tokenizers(docs, tokenizers, chunk_bytes=300).count() == 30
+    chunks = tables["aligned-texts"].groupBy(F.input_file_name()).count()
+    assert chunks.count() > 1 and chunks.where(F.col("count") > alignment.FILE_CHUNKS).count() == 0
