@@ -63,7 +63,8 @@ def back_out(table: VersionedTable, feed: DataFrame, batch: int) -> int:
         return table.version()
     faulty, others = feed.where(F.col("batch_id") == batch), feed.where(F.col("batch_id") != batch)
     sales = faulty.where(F.col(KEY).isNotNull()).select(KEY).distinct()
-    rebuilt = merge_changes(table.read(version=1).join(sales, KEY, "left_semi"), others.join(sales, KEY, "left_semi")).table
+    rebuilt = merge_changes(table.read(version=1).join(sales, KEY, "left_semi"), others.join(sales, KEY, "left_semi"),
+                            few=False).table
     # Rows without a sale_id go unless another batch brought them too.
     keyless = faulty.where(F.col(KEY).isNull()).join(others.where(F.col(KEY).isNull()), SEQ, "left_anti").select(SEQ).distinct()
     ended = sales.unionByName(keyless.withColumnRenamed(SEQ, APPLIED), allowMissingColumns=True)

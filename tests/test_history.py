@@ -11,6 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from salesyard.history import merge, table
 from salesyard.history.feed import pending_changes, sales_as_of_batch
 from salesyard.history.materialized import MaterializedAggregate
 from salesyard.history.merge import merge_changes, visible
@@ -90,6 +91,32 @@ def test_merge_reports_replaced_and_added_rows(spark):
     assert sorted(r["sale_id"] for r in result.added.collect()) == [1, 1, 9]
 
 
+def test_large_feed_merges_alike_without_sorting_the_table(spark, monkeypatch):
+    changes = feed(spark, [change(1, 20251001, 1, "11.00"), change(2, 20251002, 9, "9.00"), change(3, 20251002, 1, None),
+                           change(4, 20251002, None, "1.00")])
+    few = bag(merge_changes(sales_rows(spark), changes).table)
+    monkeypatch.setattr(merge, "SMALL_FEED", 0)
+    merged = merge_changes(sales_rows(spark), changes.where("sale_id IS NOT NULL")).table
+    joins = merged._jdf.queryExecution().executedPlan().toString()
+    assert joins.count("ShuffledHashJoin") >= 3
+    assert bag(merge_changes(sales_rows(spark), changes).table) == few
+
+
+def test_merges_of_large_feeds_end_earlier_rows(spark, scratch, monkeypatch):
+    changes = feed(spark, [change(1, 20251001, 1, "11.00"), change(2, 20251002, 9, "9.00"), change(3, 20251002, None, "1.00")])
+    later = feed(spark, [change(7, 20251004, 1, "12.00"), change(3, 20251002, None, "1.00"), change(1, 20251001, 9, "0.00")])
+    expected = bag(merge_changes(merge_changes(sales_rows(spark), changes).table, later).table)
+    for limit in (100_000, 0):
+        monkeypatch.setattr(merge, "SMALL_FEED", limit)
+        monkeypatch.setattr(table, "SMALL_FEED", limit)
+        sales = VersionedTable.create(spark, f"{scratch}/{limit}", sales_rows(spark))
+        sales.merge(changes)
+        sales.merge(later)
+        assert bag(sales.read()) == expected
+    joins = sales.read()._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in joins and "SortMergeJoin" not in joins
+
+
 def test_pending_changes_do_not_consume(spark):
     changes = feed(spark, [change(1, 20251001, 1, "1.00"), change(2, 20251002, 1, "2.00"),
                            change(2, 20251002, 1, "2.00")])
