@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.measures import MONEY_TOTAL
-from .merge import APPLIED, KEY, SEQ, with_applied
+from .merge import APPLIED, KEY, SEQ, SMALL_FEED, looked_up, with_applied
 from .table import VersionedTable
 
 ROWS = "_rows"
@@ -41,7 +41,8 @@ def merge_deltas(target: DataFrame, feed: DataFrame, keys: Sequence[str], value:
     current = with_applied(target)
     image = F.struct(F.col(SEQ), *[F.col(c) for c in columns])
     images = feed.where(F.col(KEY).isNotNull()).groupBy(KEY, "batch_id").agg(F.max(image).alias("image"))
-    changed = current.join(images.select(KEY).distinct(), KEY, "left_semi")
+    few = feed.count() <= SMALL_FEED
+    changed = current.join(looked_up(images.select(KEY).distinct(), few), KEY, "left_semi")
     copies = changed.groupBy(KEY).agg(F.count("*").alias("copies"), F.max(APPLIED).alias("applied"))
     before = Window.partitionBy(KEY).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     steps = (images.join(copies, KEY, "left")
