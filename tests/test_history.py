@@ -117,6 +117,17 @@ def test_merges_of_large_feeds_end_earlier_rows(spark, scratch, monkeypatch):
     assert "ShuffledHashJoin" in joins and "SortMergeJoin" not in joins
 
 
+def test_lifetimes_of_some_sales_leave_out_all_others(spark, scratch, monkeypatch):
+    changes = feed(spark, [change(1, 20251001, 1, "11.00"), change(2, 20251002, 9, "9.00"), change(3, 20251002, None, "1.00")])
+    sales = VersionedTable.create(spark, os.path.join(scratch, "sales"), sales_rows(spark))
+    sales.merge(changes)
+    rows = sales.lifetimes().where("sale_id IN (1, 9) OR sale_id IS NULL")
+    wanted = changes.where("sale_id = 1").unionByName(changes.where("sale_id = 9"))
+    for limit in (100_000, 0):
+        monkeypatch.setattr(merge, "SMALL_FEED", limit)
+        assert bag(sales.lifetimes(sales=wanted)) == bag(rows)
+
+
 def test_pending_changes_do_not_consume(spark):
     changes = feed(spark, [change(1, 20251001, 1, "1.00"), change(2, 20251002, 1, "2.00"),
                            change(2, 20251002, 1, "2.00")])
