@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..history.materialized import AMOUNTS, ROWS, MaterializedAggregate
-from ..history.merge import APPLIED, IMAGE_VALUES, KEY, SEQ, merge_changes, visible
+from ..history.merge import APPLIED, IMAGE_VALUES, KEY, SEQ, merge_changes, of_sales, visible
 from ..history.table import SINCE, UNTIL, VersionedTable
 from ..operators.joins import mark_known
 from ..session import new_work_dir
@@ -63,8 +63,7 @@ def back_out(table: VersionedTable, feed: DataFrame, batch: int) -> int:
         return table.version()
     faulty, others = feed.where(F.col("batch_id") == batch), feed.where(F.col("batch_id") != batch)
     sales = faulty.where(F.col(KEY).isNotNull()).select(KEY).distinct()
-    rebuilt = merge_changes(table.read(version=1).join(sales, KEY, "left_semi"), others.join(sales, KEY, "left_semi"),
-                            few=False).table
+    rebuilt = merge_changes(of_sales(table.read(version=1), sales), of_sales(others, sales), few=False).table
     # Rows without a sale_id go unless another batch brought them too.
     keyless = faulty.where(F.col(KEY).isNull()).join(others.where(F.col(KEY).isNull()), SEQ, "left_anti").select(SEQ).distinct()
     ended = sales.unionByName(keyless.withColumnRenamed(SEQ, APPLIED), allowMissingColumns=True)

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from salesyard.history import merge
 from salesyard.history.feed import sales_as_of_batch
 from salesyard.history.materialized import MaterializedAggregate
 from salesyard.history.merge import visible
@@ -56,6 +57,16 @@ def test_a_batch_is_taken_back_and_the_others_stay(spark, scratch):
     assert _amounts(VersionedTable(spark, table.path)) == _amounts(table)
 
 
+def test_few_sales_are_found_without_shuffling_the_table(spark, monkeypatch):
+    rows = spark.createDataFrame([_sale(1, "1"), _sale(1, "1.50"), _sale(2, "2"), _sale(None, "3")], SALES)
+    sales = spark.createDataFrame([(1,), (1,), (None,)], "sale_id bigint")
+    for limit, join in ((merge.SMALL_FEED, "BroadcastHashJoin"), (0, "ShuffledHashJoin")):
+        monkeypatch.setattr(merge, "SMALL_FEED", limit)
+        found = merge.of_sales(rows, sales)
+        assert join in found._jdf.queryExecution().executedPlan().toString()
+        assert [r["total_amount"] for r in found.orderBy("total_amount").collect()] == [Decimal("1.00"), Decimal("1.50")]
+
+
 def test_audit_agrees_with_the_table_after_single_batches(spark, small_dir):
     audit = {r["batch_id"]: r for r in materialized_refresh_audit(spark, small_dir).collect()}
     sales, feed = (spark.read.parquet(f"{small_dir}/{n}.parquet") for n in ("store_sales", "sales_staging"))
