@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 # A key with at least one row in this many counts as frequent.
 HOT_SHARE = 1000
+# At most so many keys are sent to every task, so that rows needn't be shuffled to meet them.
+FEW_KEYS = 4_000_000
 
 
 def not_in(df: DataFrame, column: str, other: DataFrame, other_column: str) -> DataFrame:
@@ -47,6 +51,19 @@ def mark_known(df: DataFrame, column: str, other: DataFrame, mark: str) -> DataF
     return found.select(*df.columns, F.coalesce("_hot_known", F.col("_k").isNotNull()).alias(mark))
 
 
+def mark_listed(df: DataFrame, column: str, listed: DataFrame, mark: str) -> DataFrame:
+    """``mark_known`` for keys that are mostly few: up to ``FEW_KEYS`` are broadcast, so ``df`` isn't shuffled.
+
+    The keys are saved first, since finding them may take a pass over a large table.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = listed.select(column).where(F.col(column).isNotNull()).distinct().checkpoint()
+    if keys.count() > FEW_KEYS:
+        return mark_known(df, column, keys, mark)
+    marked = df.join(F.broadcast(keys.select(F.col(column).alias("_k"))), df[column] == F.col("_k"), "left")
+    return marked.select(*df.columns, F.col("_k").isNotNull().alias(mark))
+
+
 def missing_from(df: DataFrame, column: str, other: DataFrame, other_column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` is NULL or equals no ``other_column`` value.
 

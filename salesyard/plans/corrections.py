@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..history.materialized import AMOUNTS, ROWS, MaterializedAggregate
 from ..history.merge import APPLIED, IMAGE_VALUES, KEY, SEQ, merge_changes, of_sales, visible
 from ..history.table import SINCE, UNTIL, VersionedTable
-from ..operators.joins import mark_known
+from ..operators.joins import mark_listed, missing_from
 from ..session import new_work_dir
 from ..sources.tables import SALES_COLUMNS, Warehouse
 from .incremental import maintain_branch_revenue, merged_sales_sql, sales_table
@@ -112,14 +112,18 @@ def with_issues(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
     """``sales`` with ``issues``, the checks that a row fails (empty if none).
 
     No row is repeated, and no task gets all rows of a frequent or missing customer or product.
+    Rows are looked up among the ids that fail a check, which are far fewer than all customers.
     """
+    def unmatched(column: str, master: DataFrame) -> DataFrame:
+        return missing_from(sales.where(F.col(column).isNotNull()).select(column).distinct(), column, master, column)
+
     repeated = sales.where(F.col(KEY).isNotNull()).groupBy(KEY).count().where("count > 1")
-    checked = mark_known(sales, KEY, repeated, "_repeated")
-    checked = mark_known(checked, "customer_id", customers, "_customer")
-    checked = mark_known(checked, "product_id", products, "_product")
+    checked = mark_listed(sales, KEY, repeated, "_repeated")
+    checked = mark_listed(checked, "customer_id", unmatched("customer_id", customers), "_no_customer")
+    checked = mark_listed(checked, "product_id", unmatched("product_id", products), "_no_product")
     failed = F.array_compact(F.array(F.when(F.col("_repeated"), "duplicate_sale_id"),
-                                     F.when(~F.col("_customer"), "missing_customer"),
-                                     F.when(~F.col("_product"), "missing_product")))
+                                     F.when(F.col("customer_id").isNull() | F.col("_no_customer"), "missing_customer"),
+                                     F.when(F.col("product_id").isNull() | F.col("_no_product"), "missing_product")))
     return checked.select(*sales.columns, failed.alias(ISSUES))
 
 
@@ -136,7 +140,10 @@ def validated_sales_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
     table = sales_table(spark, source_dir, "sales-validate")
     table.merge(w.staging)
-    published, quarantine = publish_valid(with_issues(visible(table.read()), w.shoppers, w.products),
+    # Each check reads the merged rows, so they are saved once.
+    merged_dir = new_work_dir(spark, "sales-merged")
+    visible(table.read()).write.parquet(merged_dir)
+    published, quarantine = publish_valid(with_issues(spark.read.parquet(merged_dir), w.shoppers, w.products),
                                           new_work_dir(spark, "sales-published"))
     return published.unionByName(quarantine)
 

@@ -13,7 +13,9 @@ from salesyard.history.feed import sales_as_of_batch
 from salesyard.history.materialized import MaterializedAggregate
 from salesyard.history.merge import visible
 from salesyard.history.table import VersionedTable
-from salesyard.plans.corrections import audit_refreshes, back_out, materialized_refresh_audit, sale_validity_history
+from salesyard.operators import joins
+from salesyard.plans.corrections import (audit_refreshes, back_out, materialized_refresh_audit, sale_validity_history,
+                                         with_issues)
 from salesyard.plans.landing import merge_loaded_files
 from salesyard.sources.landed_csv import SalesStagingLoader, arrival_folder
 from salesyard.sources.master_csv import load_master, load_report
@@ -67,6 +69,21 @@ def test_few_sales_are_found_without_shuffling_the_table(spark, monkeypatch):
         assert [r["total_amount"] for r in found.orderBy("total_amount").collect()] == [Decimal("1.00"), Decimal("1.50")]
 
 
+def test_rows_are_validated_without_a_shuffle(spark, monkeypatch):
+    sales = spark.createDataFrame([(1, 1, 1), (1, 2, 1), (2, 3, None), (3, None, 9), (None, 1, 1), (None, 1, 1)],
+                                  "sale_id bigint, customer_id bigint, product_id bigint")
+    customers = spark.createDataFrame([(1,), (1,), (2,), (None,)], "customer_id bigint")
+    products = spark.createDataFrame([(1,), (5,)], "product_id bigint")
+    expected = as_bag([(1, 1, 1, ["duplicate_sale_id"]), (1, 2, 1, ["duplicate_sale_id"]),
+                       (2, 3, None, ["missing_customer", "missing_product"]),
+                       (3, None, 9, ["missing_customer", "missing_product"]), (None, 1, 1, []), (None, 1, 1, [])])
+    checked = with_issues(sales, customers, products)
+    assert "hashpartitioning" not in checked._jdf.queryExecution().executedPlan().toString()
+    assert as_bag(checked.collect()) == expected
+    monkeypatch.setattr(joins, "FEW_KEYS", 0)
+    assert as_bag(with_issues(sales, customers, products).collect()) == expected
+
+
 def test_audit_agrees_with_the_table_after_single_batches(spark, small_dir):
     audit = {r["batch_id"]: r for r in materialized_refresh_audit(spark, small_dir).collect()}
     sales, feed = (spark.read.parquet(f"{small_dir}/{n}.parquet") for n in ("store_sales", "sales_staging"))
