@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from salesyard.functions.measures import mean_half_up
+from salesyard.operators import ordering
 from salesyard.operators.aggregate import DISTINCT, MEAN, MONEY, COUNT, UNITS, measure, summarize_through
 from salesyard.operators.joins import mark_known, missing_from, not_in
 from salesyard.operators.ordering import dense_ids, dense_rank_desc, in_ranges, running_total
@@ -74,6 +75,24 @@ def test_a_day_with_most_rows_is_spread_over_ranges(spark, many_ranges):
     assert _rows(running_total(rows, "amount", ["sale_date", "sale_id"], "run")) == _rows(expected)
 
 
+def test_running_total_sorts_a_bounded_number_of_rows_per_task(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 60)
+    # Most rows share one key, which thus spans several ranges; some of its amounts are NULL.
+    same = spark.range(500).selectExpr("CAST(7 AS BIGINT) AS sale_id", "date'2024-01-05' AS sale_date",
+                                       "CAST(IF(id % 3 = 0, NULL, id) AS DECIMAL(10,2)) AS amount")
+    rows = same.unionByName(_sales(spark))
+    literal = Window.orderBy(F.col("sale_date").asc_nulls_first(), F.col("sale_id").asc_nulls_first())
+    expected = rows.withColumn("run", F.sum("amount").over(literal).cast("decimal(20,2)"))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        got = running_total(rows, "amount", ["sale_date", "sale_id"], "run")
+        assert _rows(got) == _rows(expected)
+        assert got.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 400
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 def test_running_total_all_null_amounts_stay_null(spark):
     rows = spark.createDataFrame([(1, None, None), (2, None, None)], SALES_SCHEMA)
     got = running_total(rows, "amount", ["sale_date", "sale_id"], "run")
