@@ -39,27 +39,29 @@ def merge_deltas(target: DataFrame, feed: DataFrame, keys: Sequence[str], value:
     """
     columns = [*keys, value]
     current = with_applied(target)
-    image = F.struct(F.col(SEQ), *[F.col(c) for c in columns])
-    images = feed.where(F.col(KEY).isNotNull()).groupBy(KEY, "batch_id").agg(F.max(image).alias("image"))
+    # One aggregate per column, rather than one of a struct, lets Spark aggregate by hash.
+    latest = feed.where(F.col(KEY).isNotNull()).groupBy(KEY, "batch_id").agg(
+        F.max(SEQ).alias(SEQ), *[F.max_by(c, SEQ).alias(c) for c in columns])
+    images = latest.select(KEY, "batch_id", F.struct(SEQ, *columns).alias("image"))
     few = feed.count() <= SMALL_FEED
     changed = current.join(looked_up(images.select(KEY).distinct(), few), KEY, "left_semi")
     copies = changed.groupBy(KEY).agg(F.count("*").alias("copies"), F.max(APPLIED).alias("applied"))
     before = Window.partitionBy(KEY).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    steps = (images.join(copies, KEY, "left")
+    steps = (images.join(looked_up(copies, few), KEY, "left")
              .where(F.col("applied").isNull() | (F.col(f"image.{SEQ}") > F.col("applied")))
              .withColumn("earlier", F.max("image").over(before))
              .where(F.col("earlier").isNull() | (F.col(f"image.{SEQ}") > F.col(f"earlier.{SEQ}")))
              .withColumn("times", F.coalesce("copies", F.lit(1))))
     fresh = feed.where(F.col(KEY).isNull()).groupBy(SEQ).agg(F.min("batch_id").alias("batch_id"),
-                                                             F.first(F.struct(*columns)).alias("row"))
+                                                             *[F.first(c).alias(c) for c in columns])
     known = current.where(F.col(KEY).isNull() & F.col(APPLIED).isNotNull()).select(F.col(APPLIED).alias(SEQ))
     events = [
         steps.select("batch_id", "times", *[F.col(f"image.{c}").alias(c) for c in columns]),
         steps.where("earlier is not null").select(
             "batch_id", (-F.col("times")).alias("times"), *[F.col(f"earlier.{c}").alias(c) for c in columns]),
-        changed.join(steps.where("earlier is null").select(KEY, "batch_id"), KEY).select(
+        changed.join(looked_up(steps.where("earlier is null").select(KEY, "batch_id"), few), KEY).select(
             "batch_id", F.lit(-1).cast("bigint").alias("times"), *columns),
-        fresh.join(known, SEQ, "left_anti").select("batch_id", F.lit(1).cast("bigint").alias("times"), "row.*"),
+        fresh.join(known, SEQ, "left_anti").select("batch_id", F.lit(1).cast("bigint").alias("times"), *columns),
     ]
     rows = events[0]
     for more in events[1:]:

@@ -11,9 +11,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from salesyard.history import merge, table
+from salesyard.history import materialized, merge, table
 from salesyard.history.feed import pending_changes, sales_as_of_batch
-from salesyard.history.materialized import MaterializedAggregate
+from salesyard.history.materialized import MaterializedAggregate, merge_deltas
 from salesyard.history.merge import merge_changes, visible
 from salesyard.history.table import VersionedTable
 
@@ -199,6 +199,18 @@ def test_each_batch_refreshes_the_aggregate_to_a_recompute(spark, scratch):
     assert bag(table.read(4)) == bag(sales_as_of_batch(sales_rows(spark), changes, 20251003))
 
 
+def test_large_feeds_refresh_the_aggregate_alike_without_sorting_to_aggregate(spark, monkeypatch):
+    changes = feed(spark, [change(1, 20251001, 1, "11.00"), change(2, 20251002, 1, "12.00"), change(3, 20251002, 9, "9.00"),
+                           change(4, 20251002, None, "1.00"), change(4, 20251002, None, "1.00")])
+    found = []
+    for limit in (100_000, 0):
+        monkeypatch.setattr(materialized, "SMALL_FEED", limit)
+        deltas = merge_deltas(sales_rows(spark), changes, ["branch_id"], "total_amount", "total_revenue")
+        assert "SortAggregate" not in deltas._jdf.queryExecution().executedPlan().toString()
+        found.append(as_bag(tuple(r) for r in deltas.collect()))
+    assert found[0] == found[1]
+
+
 def test_adopted_files_are_pinned(spark, scratch):
     folder = os.path.join(scratch, "store_sales")
     sales_rows(spark).write.parquet(folder)
